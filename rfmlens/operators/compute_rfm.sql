@@ -1,6 +1,6 @@
 -- Per customer: floored days since the last dated purchase to one day after the
 -- latest clean invoice time, distinct invoices and exact total spend.
-WITH clean AS ({clean_transactions}),
+WITH clean AS {clean_transactions},
 activity AS (
   SELECT customer_id, max(invoice_date) AS last_purchase,
          count(DISTINCT invoice) AS frequency, sum(total_price) AS monetary

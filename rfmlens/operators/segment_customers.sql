@@ -1,6 +1,6 @@
 -- The customer segment table: rank-quantile scores (ties split by customer id),
 -- half-even FM score, segment rules, spend clipped at 0 and ln(1 + x) features.
-WITH rfm AS ({compute_rfm}),
+WITH rfm AS {compute_rfm},
 rr AS (
   SELECT customer_id, row_number() OVER (ORDER BY recency, customer_id) AS rk,
          count(*) OVER () AS n
