@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.operators import chart_data, cleaning, profiling, ranking, reports, rfm, segments
+from rfmlens.operators import chart_data, cleaning, features, metrics, profiling, ranking, reports, rfm, segments
 from rfmlens.sources import tables
 
 
@@ -220,3 +220,42 @@ def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_data.rfm_scatter_points(segment_customer_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- features and labelling scores
+
+
+def scaled_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(segment table, z table, fitted scaler statistics), the first two persisted."""
+    seg = persisted_segment_table(spark, data_dir)
+    z, stats = features.scale_features(seg)
+    return seg, z.persist(StorageLevel.MEMORY_AND_DISK), stats
+
+
+def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scaled_features(spark, data_dir)[1]
+
+
+def _segment_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    seg, z, _ = scaled_features(spark, data_dir)
+    return z.join(seg.select("customer_id", F.col("segment").alias("label")), "customer_id")
+
+
+def inertia(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.inertia(_segment_labelled(spark, data_dir), features.z_columns())
+
+
+def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.silhouette(_segment_labelled(spark, data_dir), features.z_columns())
+
+
+def calinski_harabasz(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.calinski_harabasz(_segment_labelled(spark, data_dir), features.z_columns())
+
+
+def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.davies_bouldin(_segment_labelled(spark, data_dir), features.z_columns())
+
+
+def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.approx_silhouette(_segment_labelled(spark, data_dir), features.z_columns())
