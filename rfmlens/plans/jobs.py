@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.operators import chart_data, cleaning, features, metrics, profiling, ranking, reports, rfm, segments
+from rfmlens.operators import dbscan as dbscan_ops
 from rfmlens.sources import tables
 
 
@@ -259,3 +260,16 @@ def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_silhouette(_segment_labelled(spark, data_dir), features.z_columns())
+
+
+# ---------------------------------------------------------------- density clustering
+
+
+def dbscan_core_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, z, _ = scaled_features(spark, data_dir)
+    return dbscan_ops.core_points(z, features.z_columns(), eps=0.7, min_samples=5)
+
+
+def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, z, _ = scaled_features(spark, data_dir)
+    return dbscan_ops.dbscan(z, features.z_columns(), eps=0.7, min_samples=5)
