@@ -4,11 +4,12 @@ Neighbour search uses a grid of cells of side eps / sqrt(d) (Gan and Tao,
 SIGMOD 2015): every point of a cell lies within eps of every other, and a
 neighbour of a point lies at most ceil(sqrt(d)) cells away on each axis.
 
-1. Points are keyed by cell; a cell with many points is split into chunks of
-   at most ``CHUNK_ROWS`` points by a hash of the customer number.
-2. Every (cell chunk, candidate chunk) pair is one pandas group, where the
-   candidates are the points of the cells within reach; a group holds at most
-   two chunks. NumPy computes its distances and returns only per-point
+1. Cells are gathered into blocks of ``BLOCK_CELLS`` cells per axis. The
+   candidates of a block are the points of the block widened by the neighbour
+   reach, so a point is copied to at most 2^d blocks. Both sides are split into
+   chunks of at most ``CHUNK_ROWS`` points by a hash of the customer number.
+2. Every (block chunk, candidate chunk) pair is one pandas group holding at
+   most two chunks. NumPy computes its distances and returns only per-point
    neighbour counts, so no pair of points is ever a row.
 3. A second pass over the same groups, with counts attached, returns for each
    pair of neighbouring cells the best core level of a linking pair (the
@@ -39,7 +40,8 @@ from rfmlens.session import ensure_checkpoint_dir
 
 EPS_GRID = [0.3, 0.5, 0.7, 1.0, 1.5]
 MIN_SAMPLES_GRID = [3, 5, 10, 15]
-CHUNK_ROWS = 4096
+CHUNK_ROWS = 2048
+BLOCK_CELLS = 4
 CELL_BITS = 21
 MAX_ITERATIONS = 200
 
@@ -75,60 +77,62 @@ def _points_per_eps(z: DataFrame, features: list[str], eps_list: list[float], id
     return out.withColumn("_cell", _pack([F.col(f"_c{i}") for i in range(d)]))
 
 
-def _cell_info(points: DataFrame, d: int) -> DataFrame:
-    info = points.groupBy("e", "_cell", *[f"_c{i}" for i in range(d)]).agg(F.count(F.lit(1)).alias("_cnt"))
-    return info.withColumn("_chunks", F.greatest(F.lit(1), F.ceil(F.col("_cnt") / F.lit(CHUNK_ROWS))).cast("int"))
-
-
-def _offset_array(d: int) -> F.Column:
-    return F.array(*[F.struct(*[F.lit(o[j]).alias(f"o{j}") for j in range(d)]) for o in _offsets(d)])
+def _reach(d: int) -> int:
+    """Cells a neighbour can be away on one axis."""
+    return math.ceil(math.sqrt(d))
 
 
 def _pair_groups(points: DataFrame, d: int, extra: list[str]) -> DataFrame:
-    """Rows of every group: side 0 = points of one cell chunk, 1 = candidates from its neighbour cells.
+    """Rows of every group: side 0 = points of a block of cells, 1 = candidates around it.
 
-    Group key (e, _gcell, _ga, _gb): eps index, cell, chunk of the cell's own
-    points, chunk of the candidates. The candidates of a cell are the points
-    of all cells within reach, split into chunks of at most ``CHUNK_ROWS``.
+    A block is ``BLOCK_CELLS`` cells per axis; its candidates are the points
+    of the block widened by the neighbour reach on every side, so each point
+    is a candidate of at most 2^d blocks. Both sides are split into chunks of
+    at most ``CHUNK_ROWS`` points. Group key (e, _gblock, _ga, _gb).
     """
-    offs = _offset_array(d)
-    info = _cell_info(points, d).persist(StorageLevel.MEMORY_AND_DISK)
-    # Candidates per target cell: the populations of all cells within reach of it.
-    reach_cnt = info.select("e", "_cnt", *[f"_c{i}" for i in range(d)], F.explode(offs).alias("_o")).select(
-        "e", "_cnt", _pack([F.col(f"_c{j}") - F.col(f"_o.o{j}") for j in range(d)]).alias("_cell")
-    ).groupBy("e", "_cell").agg(F.sum("_cnt").alias("_m"))
-    targets = info.join(reach_cnt, ["e", "_cell"]).select(
-        "e", "_cell", "_chunks",
-        F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(CHUNK_ROWS))).cast("int").alias("_cchunks"),
+    r = _reach(d)
+    g = BLOCK_CELLS
+    block = [F.floor(F.col(f"_c{i}") / g).cast("long") for i in range(d)]
+    keyed = points.withColumn("_block", _pack(block))
+    own_cnt = keyed.groupBy("e", "_block").agg(F.count(F.lit(1)).alias("_n_own"))
+    spans = []
+    for i in range(d):
+        lo = F.ceil((F.col(f"_c{i}") - (g - 1) - r) / g).cast("long")
+        hi = F.floor((F.col(f"_c{i}") + r) / g).cast("long")
+        spans.append(F.sequence(lo, hi))
+    cand = points
+    for i in range(d):
+        cand = cand.withColumn(f"_b{i}", F.explode(spans[i]))
+    cand = cand.withColumn("_block", _pack([F.col(f"_b{i}") for i in range(d)]))
+    cand_cnt = cand.groupBy("e", "_block").agg(F.count(F.lit(1)).alias("_n_cand"))
+    chunks = own_cnt.join(cand_cnt, ["e", "_block"]).select(
+        "e", "_block",
+        F.greatest(F.lit(1), F.ceil(F.col("_n_own") / F.lit(CHUNK_ROWS))).cast("int").alias("_chunks"),
+        F.greatest(F.lit(1), F.ceil(F.col("_n_cand") / F.lit(CHUNK_ROWS))).cast("int").alias("_cchunks"),
     )
-    targets = small_side(targets, 2_000_000)
-    carried = ["_id", *[f"_x{i}" for i in range(d)], *extra]
-    own = points.join(targets, ["e", "_cell"]).select(
-        "e", F.col("_cell").alias("_gcell"),
+    chunks = small_side(chunks, 2_000_000)
+    carried = ["_id", "_cell", *[f"_x{i}" for i in range(d)], *extra]
+    own = keyed.join(chunks, ["e", "_block"]).select(
+        "e", F.col("_block").alias("_gblock"),
         F.pmod(F.xxhash64("_id"), F.col("_chunks")).cast("int").alias("_ga"),
         F.explode(F.sequence(F.lit(0), F.col("_cchunks") - 1)).alias("_gb"),
-        F.lit(0).alias("_side"), *carried, F.col("_cell").alias("_ocell"),
+        F.lit(0).alias("_side"), *carried,
     )
-    tg = _pack([F.col(f"_c{j}") - F.col(f"_o.o{j}") for j in range(d)])
-    cand = points.select(*carried, "e", "_cell", *[f"_c{i}" for i in range(d)], F.explode(offs).alias("_o")) \
-        .select(*carried, "e", F.col("_cell").alias("_ocell"), tg.alias("_cell")) \
-        .join(targets, ["e", "_cell"]) \
-        .select(
-            "e", F.col("_cell").alias("_gcell"),
-            F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_ga"),
-            F.pmod(F.xxhash64("_id"), F.col("_cchunks")).cast("int").alias("_gb"),
-            F.lit(1).alias("_side"), *carried, "_ocell",
-        )
-    return own.unionByName(cand)
-
-
-def _near_blocks(xo: np.ndarray, xc: np.ndarray, eps: float, step: int = 512):
-    for s in range(0, len(xo), step):
-        diff = xo[s:s + step, None, :] - xc[None, :, :]
-        yield s, np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)) <= eps
+    cands = cand.join(chunks, ["e", "_block"]).select(
+        "e", F.col("_block").alias("_gblock"),
+        F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_ga"),
+        F.pmod(F.xxhash64("_id"), F.col("_cchunks")).cast("int").alias("_gb"),
+        F.lit(1).alias("_side"), *carried,
+    )
+    return own.unionByName(cands)
 
 
 def _count_fn(d: int, eps_list: list[float]):
+    def near_blocks(xo, xc, eps, step=512):
+        for s in range(0, len(xo), step):
+            diff = xo[s:s + step, None, :] - xc[None, :, :]
+            yield s, np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)) <= eps
+
     def count(pdf: pd.DataFrame) -> pd.DataFrame:
         own = pdf[pdf["_side"] == 0]
         cand = pdf[pdf["_side"] == 1]
@@ -139,7 +143,7 @@ def _count_fn(d: int, eps_list: list[float]):
         xo = own[[f"_x{i}" for i in range(d)]].to_numpy(np.float64)
         xc = cand[[f"_x{i}" for i in range(d)]].to_numpy(np.float64)
         counts = np.zeros(len(xo), dtype=np.int64)
-        for s, near in _near_blocks(xo, xc, eps):
+        for s, near in near_blocks(xo, xc, eps):
             counts[s:s + near.shape[0]] = near.sum(axis=1)
         return pd.DataFrame({"e": own["e"].to_numpy(np.int32), "_id": own["_id"].to_numpy(np.int64), "_n": counts})
 
@@ -147,6 +151,11 @@ def _count_fn(d: int, eps_list: list[float]):
 
 
 def _link_fn(d: int, eps_list: list[float], max_min_samples: int):
+    def near_blocks(xo, xc, eps, step=512):
+        for s in range(0, len(xo), step):
+            diff = xo[s:s + step, None, :] - xc[None, :, :]
+            yield s, np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)) <= eps
+
     empty = {"_kind": pd.Series([], dtype="int32"), "e": pd.Series([], dtype="int32"),
              "_key": pd.Series([], dtype="int64"), "_other": pd.Series([], dtype="int64"),
              "_level": pd.Series([], dtype="int64")}
@@ -158,28 +167,34 @@ def _link_fn(d: int, eps_list: list[float], max_min_samples: int):
             return pd.DataFrame(empty)
         e = int(pdf["e"].iloc[0])
         eps = eps_list[e]
-        own_cell = int(own["_gcell"].iloc[0])
         xo = own[[f"_x{i}" for i in range(d)]].to_numpy(np.float64)
         xc = cand[[f"_x{i}" for i in range(d)]].to_numpy(np.float64)
         no = own["_n"].to_numpy(np.int64)
         nc = cand["_n"].to_numpy(np.int64)
         ids = own["_id"].to_numpy(np.int64)
-        cells = cand["_ocell"].to_numpy(np.int64)
-        parts = []
-        for s, near in _near_blocks(xo, xc, eps):
+        own_cells = own["_cell"].to_numpy(np.int64)
+        cand_cells = cand["_cell"].to_numpy(np.int64)
+        reach_parts, edge_parts = [], []
+        for s, near in near_blocks(xo, xc, eps):
             ii, jj = np.nonzero(near)
             ii = ii + s
-            parts.append(pd.DataFrame({"i": ii, "cell": cells[jj], "nc": nc[jj], "pair": np.minimum(no[ii], nc[jj])}))
-        pairs = pd.concat(parts, ignore_index=True)
-        if pairs.empty:
-            return pd.DataFrame(empty)
-        border = pairs[no[pairs["i"].to_numpy()] < max_min_samples]
-        reach = border.groupby(["i", "cell"], sort=False)["nc"].max().reset_index()
-        edges = pairs[pairs["cell"] != own_cell].groupby("cell", sort=False)["pair"].max().reset_index()
+            if len(ii) == 0:
+                continue
+            pairs = pd.DataFrame({"i": ii, "oc": own_cells[ii], "cc": cand_cells[jj], "nc": nc[jj],
+                                  "lvl": np.minimum(no[ii], nc[jj])})
+            border = pairs[no[ii] < max_min_samples]
+            if len(border):
+                reach_parts.append(border.groupby(["i", "cc"], sort=False)["nc"].max().reset_index())
+            cross = pairs[pairs["oc"] != pairs["cc"]]
+            if len(cross):
+                edge_parts.append(cross.groupby(["oc", "cc"], sort=False)["lvl"].max().reset_index())
+        reach = pd.concat(reach_parts, ignore_index=True) if reach_parts else pd.DataFrame({"i": [], "cc": [], "nc": []})
+        edges = (pd.concat(edge_parts, ignore_index=True).groupby(["oc", "cc"], sort=False)["lvl"].max().reset_index()
+                 if edge_parts else pd.DataFrame({"oc": [], "cc": [], "lvl": []}))
         kind = np.concatenate([np.ones(len(reach), np.int32), np.zeros(len(edges), np.int32)])
-        key = np.concatenate([ids[reach["i"].to_numpy()], np.full(len(edges), own_cell, np.int64)])
-        other = np.concatenate([reach["cell"].to_numpy(np.int64), edges["cell"].to_numpy(np.int64)])
-        level = np.concatenate([reach["nc"].to_numpy(np.int64), edges["pair"].to_numpy(np.int64)])
+        key = np.concatenate([ids[reach["i"].to_numpy(np.int64)], edges["oc"].to_numpy(np.int64)])
+        other = np.concatenate([reach["cc"].to_numpy(np.int64), edges["cc"].to_numpy(np.int64)])
+        level = np.concatenate([reach["nc"].to_numpy(np.int64), edges["lvl"].to_numpy(np.int64)])
         return pd.DataFrame({"_kind": kind, "e": np.full(len(kind), e, np.int32), "_key": key,
                              "_other": other, "_level": level})
 
@@ -193,7 +208,7 @@ LINK_SCHEMA = T.StructType([
     T.StructField("_kind", T.IntegerType()), T.StructField("e", T.IntegerType()),
     T.StructField("_key", T.LongType()), T.StructField("_other", T.LongType()), T.StructField("_level", T.LongType()),
 ])
-GROUP_KEY = ["e", "_gcell", "_ga", "_gb"]
+GROUP_KEY = ["e", "_gblock", "_ga", "_gb"]
 
 
 def neighbour_counts(z: DataFrame, features: list[str], eps_list: list[float],

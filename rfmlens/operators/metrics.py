@@ -112,17 +112,25 @@ def davies_bouldin(df: DataFrame, features: list[str], label_col: str = "label")
 
 
 def encode_labels(df: DataFrame, label_cols: list[str]) -> tuple[DataFrame, list[int]]:
-    """Replace each label column by dense integer codes 0..k-1; returns the k of each."""
+    """Add dense integer codes 0..k-1 (``_code<i>``) of each label column; returns the k of each.
+
+    The distinct labels of all columns are found in one pass; they are few
+    (checked), so the code table returns as a literal map per column.
+    """
+    stack = ", ".join(f"{i}, cast(`{c}` as string)" for i, c in enumerate(label_cols))
+    distinct = df.selectExpr(f"stack({len(label_cols)}, {stack}) as (_i, _lab)").where(
+        F.col("_lab").isNotNull()).distinct()
+    rows = distinct.limit(MAX_LABELS_AS_LITERALS + 1).collect()
+    if len(rows) > MAX_LABELS_AS_LITERALS:
+        raise ValueError("too many distinct labels to score")
     out = df
     ks = []
     for i, c in enumerate(label_cols):
-        distinct = out.select(F.col(c).alias("_lab")).where(F.col("_lab").isNotNull()).distinct()
-        coded = distinct.select(
-            "_lab", (F.row_number().over(Window.orderBy("_lab")) - 1).cast("int").alias(f"_code{i}")
-        )
-        coded = small_side(coded).persist()
-        ks.append(coded.count())
-        out = out.join(coded, out[c] == coded["_lab"], "left").drop("_lab")
+        values = sorted(r["_lab"] for r in rows if r["_i"] == i)
+        ks.append(len(values))
+        mapping = F.create_map(*[x for code, v in enumerate(values) for x in (F.lit(v), F.lit(code))]) \
+            if values else F.create_map()
+        out = out.withColumn(f"_code{i}", F.element_at(mapping, F.col(c).cast("string")).cast("int"))
     return out, ks
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.operators import chart_data, cleaning, features, metrics, profiling, ranking, reports, rfm, segments
 from rfmlens.operators import dbscan as dbscan_ops
+from rfmlens.plans import clustering
 from rfmlens.sources import tables
 
 
@@ -273,3 +274,70 @@ def dbscan_core_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
     _, z, _ = scaled_features(spark, data_dir)
     return dbscan_ops.dbscan(z, features.z_columns(), eps=0.7, min_samples=5)
+
+
+def _density(spark: SparkSession, data_dir: str) -> clustering.DensitySearch:
+    _, z, _ = scaled_features(spark, data_dir)
+    return clustering.density_search(z)
+
+
+def _sweep(spark: SparkSession, data_dir: str) -> clustering.KMeansSweep:
+    _, z, _ = scaled_features(spark, data_dir)
+    return clustering.kmeans_sweep(z)
+
+
+def dbscan_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _density(spark, data_dir).grid
+
+
+def best_dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _density(spark, data_dir).best
+
+
+def _default_dbscan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, z, _ = scaled_features(spark, data_dir)
+    return dbscan_ops.dbscan(z, features.z_columns(), eps=0.7, min_samples=5)
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    seg = persisted_segment_table(spark, data_dir)
+    return clustering.cluster_profiles(seg, _default_dbscan_labels(spark, data_dir))
+
+
+def cluster_radar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustering.cluster_radar(cluster_profiles(spark, data_dir))
+
+
+def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    seg = persisted_segment_table(spark, data_dir)
+    return clustering.label_clusters(seg, _default_dbscan_labels(spark, data_dir))
+
+
+# ---------------------------------------------------------------- K-Means
+
+
+def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sweep(spark, data_dir).elbow
+
+
+def optimal_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sweep(spark, data_dir).best
+
+
+def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sweep(spark, data_dir).fit.labels
+
+
+def attach_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    seg, z, _ = scaled_features(spark, data_dir)
+    sweep = clustering.kmeans_sweep(z)
+    return clustering.attach_clusters(seg, sweep.fit.labels)
+
+
+def segments_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attach_clusters(spark, data_dir).orderBy("customer_id").limit(50)
+
+
+def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, z, _ = scaled_features(spark, data_dir)
+    return clustering.compare_methods(clustering.kmeans_sweep(z), clustering.density_search(z))
