@@ -21,7 +21,7 @@ from rfmlens.operators import metrics
 K_RANGE = list(range(2, 11))
 SEED = 42
 MAX_ITER = 300
-TOLERANCE = 1e-7
+TOLERANCE = 1e-4
 MAX_ATTEMPTS = 5
 
 
@@ -72,22 +72,17 @@ def elbow(z: DataFrame, features: list[str], k_range: list[int] | None = None, s
     k_range = k_range or K_RANGE
     z = z.persist(StorageLevel.MEMORY_AND_DISK)
     fits = {k: fit_kmeans(z, k, features, seed, id_col) for k in k_range}
-    wide = z
+    long_labels = None
     for k, fit in fits.items():
-        wide = wide.join(fit.labels.withColumnRenamed("cluster", f"k{k}"), id_col)
-    wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
+        part = fit.labels.select(F.lit(k).alias("k"), id_col, "cluster")
+        long_labels = part if long_labels is None else long_labels.unionByName(part)
+    long_labels = long_labels.persist(StorageLevel.MEMORY_AND_DISK)
+    scores = metrics.inertia_and_ch_by_group(z, long_labels, features, "k", id_col)
+    wide = long_labels.groupBy(id_col).pivot("k", k_range).agg(F.first("cluster"))
+    wide = z.join(wide.select(id_col, *[F.col(str(k)).alias(f"k{k}") for k in k_range]), id_col)
     sil = metrics.silhouettes(wide, features, [f"k{k}" for k in k_range], id_col)
-    rows = []
-    for k in k_range:
-        lab = wide.select(id_col, *features, F.col(f"k{k}").alias("label"))
-        inertia = metrics.inertia(lab, features).select(F.lit(k).alias("k"), "inertia")
-        ch = metrics.calinski_harabasz(lab, features).select(F.lit(k).alias("k"), "calinski_harabasz")
-        rows.append(inertia.join(ch, "k"))
-    table = rows[0]
-    for r in rows[1:]:
-        table = table.unionByName(r)
     sil_k = sil.select(F.substring("labelling", 2, 10).cast("int").alias("k"), "silhouette")
-    out = table.join(sil_k, "k").select(
+    out = scores.join(sil_k, "k").select(
         F.col("k").cast("int"), "inertia", "silhouette", "calinski_harabasz"
     )
     return out, fits

@@ -58,11 +58,12 @@ def inertia(df: DataFrame, features: list[str], label_col: str = "label") -> Dat
 def calinski_harabasz(df: DataFrame, features: list[str], label_col: str = "label") -> DataFrame:
     """(B / (k - 1)) / (W / (n - k)); 1.0 when W = 0; null unless 2 <= k <= n - 1."""
     cents = label_centroids(df, features, label_col)
-    overall = df.agg(*[F.avg(f).alias(f"_o_{f}") for f in features])
+    overall = df.agg(*[F.avg(f).alias(f"_o_{f}") for f in features]).first()
     w = df.join(small_side(cents), label_col).agg(F.sum(_sqdist(features, "_c_")).alias("w")).select("w").scalar()
     b_terms = None
     for f in features:
-        d = F.col(f"_c_{f}") - overall.select(f"_o_{f}").scalar()
+        mean = overall[f"_o_{f}"]
+        d = F.col(f"_c_{f}") - F.lit(mean if mean is not None else 0.0)
         b_terms = d * d if b_terms is None else b_terms + d * d
     stats = cents.agg(
         F.count(F.lit(1)).alias("k"),
@@ -76,6 +77,33 @@ def calinski_harabasz(df: DataFrame, features: list[str], label_col: str = "labe
     return stats.select(k.alias("n_labels"), score.cast("double").alias("calinski_harabasz"))
 
 
+def inertia_and_ch_by_group(points: DataFrame, labels: DataFrame, features: list[str], group_col: str,
+                            id_col: str = "customer_id") -> DataFrame:
+    """(group, n_labels, inertia, calinski_harabasz) for many labellings of the same points at once.
+
+    ``labels`` is long: (group, id, cluster). One grouped aggregate gives all
+    centroids; one join and aggregate gives every within-cluster sum.
+    """
+    overall = points.agg(*[F.avg(f).alias(f"_o_{f}") for f in features], F.count(F.lit(1)).alias("_n")).first()
+    n = overall["_n"]
+    joined = labels.join(points.select(id_col, *features), id_col)
+    cents = joined.groupBy(group_col, "cluster").agg(
+        F.count(F.lit(1)).alias("_size"), *[F.avg(f).alias(f"_c_{f}") for f in features]
+    )
+    w = joined.join(small_side(cents), [group_col, "cluster"]).groupBy(group_col).agg(
+        F.sum(_sqdist(features, "_c_")).alias("inertia"))
+    b_terms = None
+    for f in features:
+        d = F.col(f"_c_{f}") - F.lit(overall[f"_o_{f}"])
+        b_terms = d * d if b_terms is None else b_terms + d * d
+    b = cents.groupBy(group_col).agg(F.count(F.lit(1)).alias("n_labels"), F.sum(F.col("_size") * b_terms).alias("_b"))
+    k, wc = F.col("n_labels"), F.col("inertia")
+    score = F.when((k < 2) | (k > n - 1), None).when(wc == 0, F.lit(1.0)).otherwise(
+        (F.col("_b") / (k - 1)) / (wc / (F.lit(n) - k)))
+    return b.join(w, group_col).select(group_col, "n_labels", F.col("inertia").cast("double"),
+                                       score.cast("double").alias("calinski_harabasz"))
+
+
 def davies_bouldin(df: DataFrame, features: list[str], label_col: str = "label") -> DataFrame:
     """Mean over labels of max_j (s_i + s_j) / d(c_i, c_j); coincident centroids give 0."""
     cents = label_centroids(df, features, label_col)
