@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmlens.operators import metrics
+from rfmlens.session import ensure_checkpoint_dir
 
 K_RANGE = list(range(2, 11))
 SEED = 42
@@ -54,7 +55,7 @@ def fit_kmeans(z: DataFrame, k: int, features: list[str], seed: int = SEED, id_c
             break
     model, pred, mapping = last
     labels = pred.join(F.broadcast(mapping), "_raw").select(id_col, "cluster")
-    labels = labels.persist(StorageLevel.MEMORY_AND_DISK)
+    labels = labels.checkpoint()
     centers = model.clusterCenters()
     spark = z.sparkSession
     raw_rows = [(int(i), *[float(v) for v in c]) for i, c in enumerate(centers)]
@@ -70,16 +71,17 @@ def elbow(z: DataFrame, features: list[str], k_range: list[int] | None = None, s
     The labellings of all fits are scored in one silhouette distance pass.
     """
     k_range = k_range or K_RANGE
+    ensure_checkpoint_dir(z.sparkSession)
     z = z.persist(StorageLevel.MEMORY_AND_DISK)
     fits = {k: fit_kmeans(z, k, features, seed, id_col) for k in k_range}
     long_labels = None
     for k, fit in fits.items():
         part = fit.labels.select(F.lit(k).alias("k"), id_col, "cluster")
         long_labels = part if long_labels is None else long_labels.unionByName(part)
-    long_labels = long_labels.persist(StorageLevel.MEMORY_AND_DISK)
+    long_labels = long_labels.checkpoint()
     scores = metrics.inertia_and_ch_by_group(z, long_labels, features, "k", id_col)
     wide = long_labels.groupBy(id_col).pivot("k", k_range).agg(F.first("cluster"))
-    wide = z.join(wide.select(id_col, *[F.col(str(k)).alias(f"k{k}") for k in k_range]), id_col)
+    wide = z.join(wide.select(id_col, *[F.col(str(k)).alias(f"k{k}") for k in k_range]), id_col).checkpoint()
     sil = metrics.silhouettes(wide, features, [f"k{k}" for k in k_range], id_col)
     sil_k = sil.select(F.substring("labelling", 2, 10).cast("int").alias("k"), "silhouette")
     out = scores.join(sil_k, "k").select(

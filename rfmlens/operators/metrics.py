@@ -17,6 +17,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -217,6 +218,7 @@ def silhouettes(df: DataFrame, features: list[str], label_cols: list[str], id_co
     Returns (labelling, n_labels, silhouette) with labelling the column name.
     """
     coded, ks = encode_labels(df.select(id_col, *features, *label_cols), label_cols)
+    coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
     n = coded.count()
     n_blocks = max(1, math.ceil(n / block_rows))
     points = coded.select(

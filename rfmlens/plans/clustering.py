@@ -50,7 +50,7 @@ def density_search(z: DataFrame, feats: list[str] | None = None, eps_list: list[
                    ms_list: list[int] | None = None) -> DensitySearch:
     """All grid settings in one pass; the settings with two or more clusters are scored together."""
     feats = feats or features.z_columns()
-    labels = dbscan_ops.dbscan_grid_labels(z, feats, eps_list, ms_list).persist(StorageLevel.MEMORY_AND_DISK)
+    labels = dbscan_ops.dbscan_grid_labels(z, feats, eps_list, ms_list).checkpoint()
     summary = dbscan_ops.grid_summary(labels).persist(StorageLevel.MEMORY_AND_DISK)
     kept = [int(r["grid_pos"]) for r in summary.where(F.col("n_clusters") >= 2).select("grid_pos").collect()]
     spark = z.sparkSession
@@ -58,7 +58,7 @@ def density_search(z: DataFrame, feats: list[str] | None = None, eps_list: list[
         wide = labels.where(F.col("setting").isin(kept)).groupBy("customer_id").pivot("setting", kept) \
             .agg(F.first("cluster"))
         wide = wide.select("customer_id", *[F.col(str(s)).alias(f"s{s}") for s in kept])
-        points = z.join(wide, "customer_id")
+        points = z.join(wide, "customer_id").checkpoint()
         sil = metrics.silhouettes(points, feats, [f"s{s}" for s in kept]).select(
             F.substring("labelling", 2, 10).cast("int").alias("grid_pos"), "silhouette"
         )

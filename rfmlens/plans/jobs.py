@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rfmlens.operators import chart_data, cleaning, features, metrics, profiling, ranking, reports, rfm, segments
 from rfmlens.operators import dbscan as dbscan_ops
 from rfmlens.plans import clustering
+from rfmlens.session import ensure_checkpoint_dir
 from rfmlens.sources import tables
 
 
@@ -228,10 +229,16 @@ def rfm_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(segment table, z table, fitted scaler statistics), the first two persisted."""
-    seg = persisted_segment_table(spark, data_dir)
+    """(segment table, z table, fitted scaler statistics).
+
+    The segment table and the z table are checkpointed: clustering runs many
+    actions over them, and a short lineage keeps each one cheap to plan and
+    safe to recompute after a lost executor.
+    """
+    ensure_checkpoint_dir(spark)
+    seg = segment_customer_table(spark, data_dir).checkpoint()
     z, stats = features.scale_features(seg)
-    return seg, z.persist(StorageLevel.MEMORY_AND_DISK), stats
+    return seg, z.checkpoint(), stats
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
