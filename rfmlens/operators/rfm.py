@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +67,15 @@ def rfm_from_activity(activity: DataFrame, snapshot: dt.datetime | str | None =
 
 
 def compute_rfm(clean: DataFrame, snapshot: dt.datetime | str | None = None) -> DataFrame:
-    """One row per customer: recency (floored days), frequency, monetary (decimal)."""
-    return rfm_from_activity(per_customer_activity(clean), snapshot)
+    """One row per customer: recency (floored days), frequency, monetary (decimal).
+
+    The per-customer activity is persisted so that the default snapshot (a
+    scalar subquery over it) and the result read one aggregation of the lines.
+    """
+    activity = per_customer_activity(clean)
+    if snapshot is None:
+        activity = activity.persist(StorageLevel.MEMORY_AND_DISK)
+    return rfm_from_activity(activity, snapshot)
 
 
 def log1p_or_null(c: Column) -> Column:
