@@ -18,7 +18,7 @@ mr AS (
 ),
 scored AS (
   SELECT rfm.*,
-         CAST(6 - CASE WHEN rr.n > 1 THEN greatest(1, ((rr.rk - 1) * 5 + rr.n - 2) // (rr.n - 1)) ELSE 1 END AS INTEGER) AS r_score,
+         CAST(6 - CASE WHEN rr.rk IS NULL THEN NULL WHEN rr.n > 1 THEN greatest(1, ((rr.rk - 1) * 5 + rr.n - 2) // (rr.n - 1)) ELSE 1 END AS INTEGER) AS r_score,
          CAST(CASE WHEN fr.n > 1 THEN greatest(1, ((fr.rk - 1) * 5 + fr.n - 2) // (fr.n - 1)) ELSE 1 END AS INTEGER) AS f_score,
          CAST(CASE WHEN mr.n > 1 THEN greatest(1, ((mr.rk - 1) * 5 + mr.n - 2) // (mr.n - 1)) ELSE 1 END AS INTEGER) AS m_score
   FROM rfm

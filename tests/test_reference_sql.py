@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from rfmlens.operators.reference_sql import available, reference_sql
-from rfmlens.plans import jobs
+from rfmlens.plans import jobs, runs
 
 TABLES = ["invoice_lines", "late_lines", "feature_snapshots", "lookup_requests", "segment_catalog"]
 HELPERS = {"segment_points"}
@@ -51,5 +51,6 @@ def duck(data_root):
 def test_query_matches_reference_sql(spark, duck, name):
     for folder, con in duck.items():
         expected = _rows(con.sql(reference_sql(name)).fetchall())
-        got = _rows(getattr(jobs, name)(spark, folder).collect())
+        query = getattr(jobs, name, None) or getattr(runs, name)
+        got = _rows(query(spark, folder).collect())
         assert got == expected, f"{name} differs on {folder}"
