@@ -52,3 +52,17 @@ def test_approx_distinct_counts_close(spark, small_dir):
     for c in ("unique_customers", "unique_invoices", "countries"):
         assert est[c] == pytest.approx(exact[c], rel=0.05)
     assert est["n_rows"] == exact["n_rows"]
+
+
+def test_incremental_merge_twice_changes_nothing(spark, small_dir):
+    from rfmlens.plans import runs
+    from rfmlens.sources import schemas, stages
+
+    first = _sorted(runs.rfm_incremental_merge(spark, small_dir))
+    root = runs._root(spark, small_dir, "customer_table", "invoice_lines")
+    stored_once = _sorted(stages.read_latest(spark, root, schemas.SEGMENT_TABLE))
+    second = _sorted(runs.rfm_incremental_merge(spark, small_dir))
+    stored_twice = _sorted(stages.read_latest(spark, root, schemas.SEGMENT_TABLE))
+    assert first == second
+    assert stored_once == stored_twice
+    assert {r[0] for r in first} <= {r[0] for r in stored_twice}
