@@ -43,6 +43,27 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
         yield batch.slice(start)
 
 
+def grouped_rows(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Gather the rows of each key from batches sorted by ``keys``; one group is held at a time."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [batch[key].to_pylist() for key in keys]
+        start = 0
+        for i, key in enumerate(zip(*columns)):
+            if key != last:
+                if i > start:
+                    held.append(batch.slice(start, i - start))
+                if held:
+                    yield pa.Table.from_batches(held)
+                held, start, last = [], i, key
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node it can reach.
 
