@@ -13,7 +13,7 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHED_WORDS = 400_000
 #: Longer pre-tokens are merged with a heap instead of a matrix row.
 LONGEST_ROW = 1024
+#: Texts cut into words at a time.
+ENCODED_TEXTS = 512
 NO_RANK = np.iinfo(np.int32).max
 
 _SPACE_THEN_SPACE = re.compile(r" (?:\s|$)")
@@ -289,21 +291,15 @@ def compiled_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def _in_slices(values: pa.Array, work: Callable[[list], pa.Array], step: int) -> pa.Array:
-    return pa.concat_arrays([work(values.slice(i, step).to_pylist()) for i in range(0, max(1, len(values)), step)])
-
-
 def encode_column(text: Column, vocabulary: str) -> Column:
     """Token ids (ARRAY<INT>) of a text column; a null text counts as empty and gives no ids."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        def work(part: list) -> pa.Array:
-            ids = encoder(vocabulary).encode([t or "" for t in part])
-            offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-
-        return _in_slices(texts, work, 512)
+        tokens = encoder(vocabulary)
+        ids = [x for at in range(0, len(texts), ENCODED_TEXTS) for x in tokens.encode([t or "" for t in texts.slice(at, ENCODED_TEXTS).to_pylist()])]
+        offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
     return encode(text)
 
@@ -314,9 +310,11 @@ def decode_column(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         tokens = encoder(vocabulary)
-        return _in_slices(
-            rows, lambda part: pa.array([None if ids is None else tokens.decode(ids) for ids in part], pa.binary()), 512
-        )
+        values, at, decoded = rows.flatten().to_numpy(), 0, []
+        for length in rows.value_lengths().to_pylist():
+            decoded.append(None if length is None else tokens.decode(values[at : at + length].tolist()))
+            at += length or 0
+        return pa.array(decoded, pa.binary())
 
     return decode(ids)
 
