@@ -61,7 +61,6 @@ def _shared(places: DataFrame) -> DataFrame:
     return places.distinct().join(groups.where("first < last").drop("last"), ["run", "check"])
 
 
-@F.arrow_udf("struct<text: string, removed: int>")
 def _without_runs(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
     kept, removed = [], []
     for text, start, length in zip(texts, starts, lengths):
@@ -92,7 +91,8 @@ def without_repeated_lines(docs: DataFrame, least_characters: int = LEAST_CHARAC
     listed = runs.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "n_lines")).alias("runs"))
     rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("version"))
     joined = rows.join(listed.hint("shuffle_hash"), ["doc_id", "version"], "left")
-    new = joined.withColumn("new", _without_runs(F.col("document.text"), F.col("runs.at"), F.col("runs.n_lines")))
+    shorten = F.arrow_udf(_without_runs, "struct<text: string, removed: int>")
+    new = joined.withColumn("new", shorten(F.col("document.text"), F.col("runs.at"), F.col("runs.n_lines")))
     return new.select(F.col("document").withField("text", F.col("new.text")).alias("document"), F.col("new.removed").alias("removed_lines"))
 
 
