@@ -43,7 +43,8 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     strings of the vocabulary count as one token; other columns are ignored.
     """
     frequencies = docs.select("doc_id", "text").mapInArrow(lambda b: _tally(b, vocabulary), FREQUENCIES)
-    by_pretoken = frequencies.repartition(F.coalesce("pretoken", F.col("block").cast("string"))).sortWithinPartitions("pretoken")
+    # Hashes bring equal pre-tokens together and sort faster than strings with common beginnings.
+    by_pretoken = frequencies.repartition(F.coalesce("pretoken", F.col("block").cast("string"))).sortWithinPartitions(F.xxhash64("pretoken"))
     sums = by_pretoken.mapInArrow(lambda b: _count_pieces(b, vocabulary), FREQUENCIES)
     by_block = sums.repartition("block").sortWithinPartitions("block")
     return by_block.mapInArrow(_add_up, "doc_id bigint, n_bytes bigint, n_tokens bigint")
