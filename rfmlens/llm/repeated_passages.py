@@ -23,7 +23,7 @@ from rfmlens.llm.common import read_table, slices, stored
 from rfmlens.llm.shingles import mix, run_hashes, word_hashes
 
 PASSAGE_WORDS = 50
-SEED_WORDS = 10
+SEED_WORDS = 25
 
 
 def edge_seeds(words: np.ndarray, length: int) -> np.ndarray:
