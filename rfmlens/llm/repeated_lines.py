@@ -23,24 +23,26 @@ _PLACE = ["doc_id", "version", "at"]
 
 
 def repeated_line_runs(docs: DataFrame, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
-    """Runs of 1, 2, 4, 8, ... lines that also begin at an earlier place (smaller ``doc_id``, then line).
+    """Maximal runs of lines that stood together at an earlier place (smaller ``doc_id``, then line).
 
-    Only runs of at least ``least_characters`` characters count. Returns ``doc_id``, ``version``
-    (a hash of the text, which tells rows with a repeated ``doc_id`` apart), ``at``, ``n_lines``.
+    Among the runs of 1, 2, 4, 8, ... lines that begin at an earlier place too, neighbours whose
+    first places are neighbours as well join into one run. Joined runs of fewer than
+    ``least_characters`` characters are left out. Returns ``doc_id``, ``version`` (a hash of the
+    text, which tells rows with a repeated ``doc_id`` apart), ``at`` and ``n_lines``.
     """
     line = F.col("line")
     places = docs.where("doc_id is not null").select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line")
     )
+    characters = F.length(line).cast("long")
     places = places.select(
-        *_PLACE, F.xxhash64(line).alias("run"), F.hash(line).alias("check"), F.length(line).cast("long").alias("characters")
+        *_PLACE, F.xxhash64(line).alias("run"), F.hash(line).alias("check"), characters.alias("first_line"), characters.alias("characters")
     )
     found, length = None, 1
     while True:
         shared = stored(_shared(places))
-        later = shared.where((F.struct(*_PLACE) > F.col("first")) & (F.col("characters") >= least_characters))
-        later = later.select(*_PLACE, F.lit(length).alias("n_lines"))
-        found = later if found is None else found.unionByName(later)
+        later = _joined(shared.where(F.struct(*_PLACE) > F.col("first")), length).where(F.col("characters") >= least_characters)
+        found = later.drop("characters") if found is None else found.unionByName(later.drop("characters"))
         if shared.isEmpty():
             return found
         ahead = Window.partitionBy("doc_id", "version").orderBy("at").rangeBetween(length, length)
@@ -50,11 +52,29 @@ def repeated_line_runs(docs: DataFrame, least_characters: int = LEAST_CHARACTERS
             *_PLACE,
             F.xxhash64("run", "second.run").alias("run"),
             F.hash("check", "second.check").alias("check"),
+            "first_line",
             (F.col("characters") + F.col("second.characters")).alias("characters"),
         )
         length *= 2
 
 
+def _joined(later: DataFrame, length: int) -> DataFrame:
+    """Join runs of ``length`` lines while both they and their first places move on line by line."""
+    in_order = Window.partitionBy("doc_id", "version").orderBy("at")
+    before = F.lag(F.struct("at", "first")).over(in_order)
+    follows = (
+        (before["at"] == F.col("at") - 1)
+        & (before["first"]["at"] == F.col("first.at") - 1)
+        & (before["first"]["doc_id"] == F.col("first.doc_id"))
+        & (before["first"]["version"] == F.col("first.version"))
+    )
+    marked = later.withColumn("starts", F.when(follows, 0).otherwise(1)).withColumn("number", F.sum("starts").over(in_order))
+    rest = F.max_by(F.col("characters") - F.col("first_line"), "at")
+    return marked.groupBy("doc_id", "version", "number").agg(
+        F.min("at").alias("at"), (F.count("*") + length - 1).cast("int").alias("n_lines"), (F.sum("first_line") + rest).alias("characters")
+    ).drop("number")
+
+
 def _shared(places: DataFrame) -> DataFrame:
     """Places whose run begins elsewhere too, with the first of those places."""
     groups = places.groupBy("run", "check").agg(F.min(F.struct(*_PLACE)).alias("first"), F.max(F.struct(*_PLACE)).alias("last"))
