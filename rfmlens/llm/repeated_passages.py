@@ -1,7 +1,7 @@
 """Remove long word passages that an earlier document already holds, by de Bruijn compaction.
 
-Every run of 50 words is an edge between its first and its last 49 words. Edges that several
-documents share are joined to their source, the first place they occur at. While a document
+Every run of 50 words is an edge between its first and its last 49 words. Equal edges
+meet in one partition, where each learns its source, the first place it occurs at. While a document
 follows a path without branches, the source moves on word by word, so such edges compact into
 one span that names where its words came from.
 
@@ -79,13 +79,9 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
     edges = docs.join(suspects.hint("shuffle_hash"), "doc_id").mapInArrow(
         lambda b: _edges(b, length), "edge bigint, check int, doc_id bigint, at int"
     )
-    sources = (
-        edges.groupBy("edge", "check")
-        .agg(F.min(F.struct("doc_id", "at")).alias("source"), F.max("doc_id").alias("last"))
-        .where("source.doc_id < last")
-        .select("edge", "check", F.col("source.doc_id").alias("source_doc"), F.col("source.at").alias("source_at"))
-    )
-    repeats = edges.join(sources, ["edge", "check"]).where("source_doc < doc_id").select("doc_id", "at", "source_doc", "source_at")
+    places = Window.partitionBy("edge", "check").orderBy("doc_id", "at").rowsBetween(Window.unboundedPreceding, 0)
+    repeats = edges.withColumn("source", F.first(F.struct("doc_id", "at")).over(places)).where("source.doc_id < doc_id")
+    repeats = repeats.select("doc_id", "at", F.col("source.doc_id").alias("source_doc"), F.col("source.at").alias("source_at"))
     in_order = Window.partitionBy("doc_id").orderBy("at", "source_doc", "source_at")
     follows = (
         (F.col("at") == F.lag("at").over(in_order) + 1)
