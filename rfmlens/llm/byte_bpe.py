@@ -13,7 +13,7 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm.common import read_table
+from rfmlens.llm.common import read_table, slices
 
 #: The pattern that byte-level vocabularies split text by before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,8 +31,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHED_WORDS = 400_000
 #: Longer pre-tokens are merged with a heap instead of a matrix row.
 LONGEST_ROW = 1024
-#: Texts cut into words at a time.
-ENCODED_TEXTS = 512
 NO_RANK = np.iinfo(np.int32).max
 
 _SPACE_THEN_SPACE = re.compile(r" (?:\s|$)")
@@ -291,19 +289,6 @@ def compiled_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode_column(text: Column, vocabulary: str) -> Column:
-    """Token ids (ARRAY<INT>) of a text column; a null text counts as empty and gives no ids."""
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        tokens = encoder(vocabulary)
-        ids = [x for at in range(0, len(texts), ENCODED_TEXTS) for x in tokens.encode([t or "" for t in texts.slice(at, ENCODED_TEXTS).to_pylist()])]
-        offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-
-    return encode(text)
-
-
 def decode_column(ids: Column, vocabulary: str) -> Column:
     """The bytes (BINARY) that a column of token ids stands for; null ids give null."""
 
@@ -320,12 +305,21 @@ def decode_column(ids: Column, vocabulary: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Encode whole texts and decode them again.
+    """Token ids of whole texts, and the bytes that those ids decode to.
 
-    Adds ``token_ids`` and ``decoded`` to ``doc_id``. Null and empty texts give no ids
-    and empty bytes; repeated rows are encoded each; other columns are ignored.
+    Returns ``doc_id``, ``token_ids`` and ``decoded`` for every input row. Null and empty texts
+    give no ids and empty bytes; repeated rows are encoded each; other columns are ignored.
     """
-    encoded = docs.select("doc_id", encode_column(F.col("text"), vocabulary).alias("token_ids"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                ids = encoder(vocabulary).encode([t or "" for t in part["text"].to_pylist()])
+                offsets = pa.array(np.cumsum([0, *(len(x) // 4 for x in ids)]), pa.int32())
+                lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), lists], ["doc_id", "token_ids"])
+
+    encoded = docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, token_ids array<int>")
     return encoded.withColumn("decoded", decode_column(F.col("token_ids"), vocabulary))
 
 
