@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Invoice times are stored as text; only this exact layout is a valid time.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # A typed customer number: sign, digits with single underscores between them,
 # optional fraction and optional exponent (the text accepted by ``float``,
@@ -34,12 +34,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def is_missing(c: str | Column, is_double: bool) -> Column:
-    """True where a value is null, or NaN for floating-point columns."""
-    c = col_of(c)
-    return (c.isNull() | F.isnan(c)) if is_double else c.isNull()
-
-
 def parse_invoice_time(c: str | Column) -> Column:
     """Strict ``YYYY-MM-DD HH:MM:SS`` text to TIMESTAMP_NTZ, else null.
 
@@ -62,10 +56,6 @@ def floor_days_between(start: Column, end: Column) -> Column:
     return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
 
 
-def round_half_even(c: Column, scale: int = 0) -> Column:
-    return F.bround(c, scale)
-
-
 @lru_cache(maxsize=1)
 def _unicode_digit_map() -> tuple[str, str]:
     """Every Unicode decimal digit (category Nd) and its ASCII digit.

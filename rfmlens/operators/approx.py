@@ -1,7 +1,7 @@
 """Approximate profiles, quartiles and scores for tables too large for exact methods.
 
 They avoid exact distinct counting, exact percentiles and global ranks: distinct
-counts use HyperLogLog++ (``approx_count_distinct``), quartiles use Spark's
+counts use theta sketches, quartiles use Spark's
 quantile summaries (``percentile_approx``), and scores compare each customer
 with cut points drawn from a deterministic hash sample of (value, customer)
 keys, so no task ever sorts the whole table.
@@ -9,41 +9,35 @@ keys, so no task ever sorts the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmlens.functions.columns import nan_to_null, parse_invoice_time
-from rfmlens.operators.ranking import _tuple_ge
 
-HLL_RSD = 0.01
-EXACT_BELOW = 2_000
+# Sketches keep up to 2^14 hashes: exact below that many distinct values, within about 1% beyond.
+SKETCH_LOG2_ENTRIES = 14
 QUANTILE_ACCURACY = 10_000
 SCORE_SAMPLE = 200_000
 
 
 def approx_data_info(raw: DataFrame) -> DataFrame:
-    """data_info with estimated distinct counts; small estimates are replaced by exact counts."""
+    """data_info with distinct counts estimated from theta sketches, which are exact while they are small."""
     dates = parse_invoice_time("invoice_date")
     distinct_cols = {
         "unique_customers": nan_to_null("customer_id"),
         "unique_invoices": F.col("invoice"),
         "countries": F.col("country"),
     }
-    est = raw.agg(
+    return raw.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.lit(len(raw.columns)).cast("int").alias("n_columns"),
         F.min(dates).alias("date_min"),
         F.max(dates).alias("date_max"),
-        *[F.approx_count_distinct(c, HLL_RSD).alias(name) for name, c in distinct_cols.items()],
-    ).persist()
-    row = est.first()
-    out = est
-    for name, c in distinct_cols.items():
-        if row[name] < EXACT_BELOW:
-            exact = raw.select(c.alias("_v")).where(F.col("_v").isNotNull()).distinct().select(F.count(F.lit(1)))
-            out = out.withColumn(name, exact.scalar())
-    return out.select("n_rows", "n_columns", "date_min", "date_max",
-                      *[F.col(n).cast("bigint") for n in distinct_cols])
+        *[
+            F.theta_sketch_estimate(F.theta_sketch_agg(c, SKETCH_LOG2_ENTRIES)).cast("bigint").alias(name)
+            for name, c in distinct_cols.items()
+        ],
+    )
 
 
 def approx_quartiles(rfm_df: DataFrame, metrics: list[str] | None = None) -> DataFrame:
@@ -83,7 +77,7 @@ def approx_rfm_scores(rfm_df: DataFrame, q: int = 5, sample_rows: int = SCORE_SA
     metric = {"r": "recency", "f": "frequency", "m": "monetary"}
     stack = ", ".join(f"'{k}', cast(`{c}` as decimal(38,4))" for k, c in metric.items())
     long_df = rfm_df.selectExpr("customer_id", f"stack(3, {stack}) as (_metric, _value)").where(
-        F.col("_value").isNotNull()).persist()
+        F.col("_value").isNotNull())
     cuts = _cut_points(long_df, q, sample_rows)
     cols = {}
     for k, c in metric.items():
@@ -101,6 +95,6 @@ def approx_rfm_scores(rfm_df: DataFrame, q: int = 5, sample_rows: int = SCORE_SA
     return scored
 
 
-def _tuple_gt(keys: list, cut: tuple) -> F.Column:
-    equal = (keys[0] == F.lit(cut[0])) & (keys[1] == F.lit(cut[1]))
-    return _tuple_ge(keys, cut) & ~equal
+def _tuple_gt(keys: list[Column], cut: tuple) -> Column:
+    """Whether (value, id) comes after the cut point."""
+    return (keys[0] > F.lit(cut[0])) | ((keys[0] == F.lit(cut[0])) & (keys[1] > F.lit(cut[1])))

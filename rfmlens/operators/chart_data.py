@@ -68,10 +68,9 @@ def rfm_heatmap(segment_table: DataFrame) -> DataFrame:
     """Counts per (r_score, fm_score) over observed values of each, zeros filled."""
     scored = segment_table.where(F.col("r_score").isNotNull())
     counts = scored.groupBy("r_score", "fm_score").agg(F.count(F.lit(1)).alias("customers"))
-    fm_values = sorted(r[0] for r in scored.select("fm_score").distinct().collect())
-    wide = counts.groupBy("r_score").pivot("fm_score", fm_values).agg(F.first("customers"))
-    longer = wide.unpivot("r_score", [str(v) for v in fm_values], "fm_score", "customers")
-    return longer.select(
+    observed = counts.select(F.collect_set("fm_score")).scalar()
+    pairs = counts.select("r_score").distinct().select("r_score", F.explode(observed).alias("fm_score"))
+    return pairs.join(counts, ["r_score", "fm_score"], "left").select(
         F.col("r_score").cast("int"),
         F.col("fm_score").cast("int"),
         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),

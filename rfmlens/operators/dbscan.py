@@ -30,20 +30,17 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rfmlens.operators.reports import small_side
-from rfmlens.session import ensure_checkpoint_dir
+from rfmlens.session import ensure_checkpoint_dir, settled
 
 EPS_GRID = [0.3, 0.5, 0.7, 1.0, 1.5]
 MIN_SAMPLES_GRID = [3, 5, 10, 15]
 CHUNK_ROWS = 2048
 BLOCK_CELLS = 4
 CELL_BITS = 21
-MAX_ITERATIONS = 200
 
 
 def _offsets(d: int) -> list[tuple[int, ...]]:
@@ -110,7 +107,6 @@ def _pair_groups(points: DataFrame, d: int, extra: list[str]) -> DataFrame:
         F.greatest(F.lit(1), F.ceil(F.col("_n_own") / F.lit(CHUNK_ROWS))).cast("int").alias("_chunks"),
         F.greatest(F.lit(1), F.ceil(F.col("_n_cand") / F.lit(CHUNK_ROWS))).cast("int").alias("_cchunks"),
     )
-    chunks = small_side(chunks, 2_000_000)
     carried = ["_id", "_cell", *[f"_x{i}" for i in range(d)], *extra]
     own = keyed.join(chunks, ["e", "_block"]).select(
         "e", F.col("_block").alias("_gblock"),
@@ -215,7 +211,7 @@ def neighbour_counts(z: DataFrame, features: list[str], eps_list: list[float],
                      id_col: str = "customer_id") -> DataFrame:
     """(e, _id, _cell, coordinates..., _n): neighbours within eps_list[e], the point itself included."""
     d = len(features)
-    points = _points_per_eps(z, features, eps_list, id_col).persist(StorageLevel.MEMORY_AND_DISK)
+    points = settled(_points_per_eps(z, features, eps_list, id_col))
     groups = _pair_groups(points, d, [])
     counts = groups.groupBy(*GROUP_KEY).applyInPandas(_count_fn(d, eps_list), COUNT_SCHEMA) \
         .groupBy("e", "_id").agg(F.sum("_n").alias("_n"))
@@ -227,8 +223,7 @@ def _components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
     labels = vertices.select("setting", "v", F.col("v").alias("comp")).checkpoint()
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    for _ in range(MAX_ITERATIONS):
+    while True:
         nbr = edges.join(labels.withColumnRenamed("v", "dst").withColumnRenamed("comp", "_nc"), ["setting", "dst"]) \
             .groupBy("setting", F.col("src").alias("v")).agg(F.min("_nc").alias("_nmin"))
         step = labels.join(nbr, ["setting", "v"], "left").select(
@@ -242,7 +237,6 @@ def _components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         labels = jump
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def dbscan_grid_labels(z: DataFrame, features: list[str], eps_list: list[float] | None = None,

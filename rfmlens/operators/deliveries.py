@@ -18,18 +18,12 @@ def _same_row(left: DataFrame, right: DataFrame) -> F.Column:
 def new_lines(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Rows of ``later`` equal to no row of ``earlier``; repeats inside ``later`` are kept.
 
-    The earlier delivery is reduced to its distinct rows first, then an
-    anti-join on all eight columns (a hash join with null-safe keys) removes
-    re-sent rows.
+    An anti-join on all eight columns, with null-safe keys, removes re-sent rows.
     """
-    known = earlier.select(*RAW_COLUMNS).distinct()
+    known = earlier.select(*RAW_COLUMNS)
     return later.join(known, _same_row(later, known), "left_anti").select(*RAW_COLUMNS)
 
 
-def combined_lines(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    return earlier.select(*RAW_COLUMNS).unionByName(new_lines(earlier, later))
-
-
 def upsert_by_key(current: DataFrame | None, changed: DataFrame, key: str = "customer_id") -> DataFrame:
     """Changed rows replace rows with the same key; other current rows stay; nothing is deleted."""
     if current is None:

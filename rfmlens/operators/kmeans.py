@@ -1,67 +1,156 @@
-"""K-Means over the standardised features with MLlib, and the k sweep.
+"""K-Means over the standardised features, for several k at once.
 
-Lloyd iterations run in MLlib (one distributed job per iteration). Clusters
-are renumbered by their smallest customer number so that numbering does not
-depend on the initialisation order. The fitted centroids form a small model
+One job per round moves the centroids of every k together: tasks return sums per cluster, never
+points. When the means stand still, single customers whose change of cluster would still lower
+the cost are moved, until no such customer is left. The fitted centroids form a small model
 table that later runs reuse to assign new customers without refitting.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmlens.operators import metrics
-from rfmlens.session import ensure_checkpoint_dir
+from rfmlens.session import settled
 
 K_RANGE = list(range(2, 11))
 SEED = 42
-MAX_ITER = 300
+# No customer can lower the cost by more than this by changing its cluster.
 TOLERANCE = 1e-4
-MAX_ATTEMPTS = 5
+# Means that moved less than this stand still.
+STILL = 1e-6
+# Customers, by smallest hash, among which the first centroids are chosen.
+START_SAMPLE = 10_000
 
 
 @dataclass
 class KMeansFit:
+    """Labels (id, cluster), centroids (cluster, features...) and cost; ``cluster`` labels any point by its features."""
+
     k: int
     labels: DataFrame
     centroids: DataFrame
     inertia: float
-
-
-def _assembled(z: DataFrame, features: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=features, outputCol="_features").transform(z)
+    cluster: Column
+
+
+def spread_start(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k starting points, each drawn with a chance that grows with its distance from those before it."""
+    draw = np.random.default_rng(seed)
+    chosen = [points[draw.integers(len(points))]]
+    for _ in range(k - 1):
+        gap = np.min([((points - c) ** 2).sum(axis=1) for c in chosen], axis=0)
+        chosen.append(points[draw.choice(len(points), p=gap / gap.sum())] if gap.sum() > 0 else chosen[0])
+    return np.array(chosen)
+
+
+def _round_sums(centroids: dict[int, np.ndarray], held: dict[int, np.ndarray], features: list[str]):
+    """Per k and cluster of a partition: sums, cost, the farthest point, and the best change of cluster."""
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, rows = batch[features].to_numpy(float), []
+            for k, centres in centroids.items():
+                gap = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2)
+                own = gap.argmin(axis=1)
+                near = gap[np.arange(len(x)), own]
+                n = held[k]
+                leave = np.where(n[own] > 1, near * n[own] / np.maximum(n[own] - 1, 1), 0)
+                join = gap * n / (n + 1)
+                join[np.arange(len(x)), own] = np.inf
+                gain = leave - join.min(axis=1)
+                for c in np.unique(own).tolist():
+                    mine = np.flatnonzero(own == c)
+                    far, mover = mine[near[mine].argmax()], mine[gain[mine].argmax()]
+                    rows.append((
+                        k, c, len(mine), x[mine].sum(axis=0).tolist(), float(near[mine].sum()),
+                        {"gap": float(near[far]), "point": x[far].tolist()},
+                        {"gain": float(gain[mover]), "point": x[mover].tolist(), "target": int(join[mover].argmin())},
+                    ))
+            yield pd.DataFrame(rows, columns=["k", "cluster", "n", "total", "cost", "far", "mover"])
+
+    return measure
+
+
+_SUMS = """k int, cluster int, n bigint, total array<double>, cost double,
+    far struct<gap: double, point: array<double>>, mover struct<gain: double, point: array<double>, target: int>"""
+
+
+def fit_centroids(z: DataFrame, k_range: list[int], features: list[str], seed: int = SEED) -> dict[int, tuple[np.ndarray, float]]:
+    """Converged centroids and cost of every k; fewer than k only if there are fewer distinct points."""
+    points = z.select(*features)
+    distinct = points.distinct().limit(max(k_range)).count()
+    if distinct == 0:
+        return {k: (np.zeros((0, len(features))), 0.0) for k in k_range}
+    sample = points.orderBy(F.xxhash64(*features), *features).limit(START_SAMPLE).toPandas().to_numpy(float)
+    current = {k: spread_start(sample, min(k, distinct), seed) for k in k_range}
+    held = {k: np.ones(len(c)) for k, c in current.items()}
+    done: dict[int, tuple[np.ndarray, float]] = {}
+    totals = [F.sum(F.col("total")[i]).alias(f"t{i}") for i in range(len(features))]
+    while len(done) < len(k_range):
+        moving = {k: c for k, c in current.items() if k not in done}
+        sums = points.mapInPandas(_round_sums(moving, held, features), _SUMS).groupBy("k", "cluster")
+        found = sums.agg(F.sum("n").alias("n"), *totals, F.sum("cost").alias("cost"), F.max("far").alias("far"), F.max("mover").alias("mover"))
+        rows = found.collect()
+        for k, before in moving.items():
+            own = sorted((r for r in rows if r["k"] == k), key=lambda r: r["cluster"])
+            centres, n = before.copy(), np.zeros(len(before))
+            for r in own:
+                n[r["cluster"]] = r["n"]
+                centres[r["cluster"]] = np.array([r[f"t{i}"] for i in range(len(features))]) / r["n"]
+            far = sorted((r["far"] for r in own), reverse=True)
+            for c, r in zip(np.flatnonzero(n == 0), far):
+                centres[c] = r["point"]
+            still = np.abs(centres - before).max() < STILL and (n == held[k]).all()
+            if still:
+                best = max((r for r in own), key=lambda r: r["mover"]["gain"])
+                gain, point, target = best["mover"]
+                if gain <= TOLERANCE:
+                    done[k] = centres, sum(r["cost"] for r in own)
+                    continue
+                a, point = best["cluster"], np.array(point)
+                centres[a] = (centres[a] * n[a] - point) / (n[a] - 1)
+                centres[target] = (centres[target] * n[target] + point) / (n[target] + 1)
+            current[k], held[k] = centres, n
+    return done
+
+
+def nearest_cluster(centroids: np.ndarray, features: list[str]) -> Column:
+    """Number of the closest centroid; ties go to the lower number."""
+    gaps = [
+        F.struct(sum((F.col(f) - F.lit(float(v))) ** 2 for f, v in zip(features, centre)).alias("gap"), F.lit(c).alias("cluster"))
+        for c, centre in enumerate(centroids)
+    ]
+    return F.array_min(F.array(*gaps))["cluster"].cast("int") if gaps else F.lit(None).cast("int")
+
+
+def fit_all(z: DataFrame, k_range: list[int], features: list[str], seed: int = SEED, id_col: str = "customer_id") -> dict[int, KMeansFit]:
+    """Fit every k; clusters are numbered by their smallest customer."""
+    fitted = fit_centroids(z, k_range, features, seed)
+    raw = z.select(id_col, F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), nearest_cluster(c, features).alias("cluster")) for k, (c, _) in fitted.items()
+    ])).alias("at"))
+    first = {(r["k"], r["cluster"]): r["first"] for r in raw.groupBy("at.k", "at.cluster").agg(F.min(id_col).alias("first")).collect()}
+    fits = {}
+    for k, (centres, cost) in fitted.items():
+        centres = centres[sorted(range(len(centres)), key=lambda c: first.get((k, c), float("inf")))]
+        cluster = nearest_cluster(centres, features)
+        table = [(c, *map(float, centre)) for c, centre in enumerate(centres)]
+        columns = ", ".join(["cluster int", *(f"{f} double" for f in features)])
+        labels = z.select(id_col, cluster.alias("cluster"))
+        fits[k] = KMeansFit(k, labels, z.sparkSession.createDataFrame(table, columns), cost, cluster)
+    return fits
 
 
 def fit_kmeans(z: DataFrame, k: int, features: list[str], seed: int = SEED, id_col: str = "customer_id") -> KMeansFit:
     """Fit K-Means with k clusters; labels (id, cluster) and centroids (cluster, features...)."""
-    data = _assembled(z.select(id_col, *features), features)
-    last = None
-    for attempt in range(MAX_ATTEMPTS):
-        model = KMeans(k=k, seed=seed + attempt, maxIter=MAX_ITER, tol=TOLERANCE, featuresCol="_features",
-                       predictionCol="_raw").fit(data)
-        pred = model.transform(data).select(id_col, "_raw", *features)
-        order = pred.groupBy("_raw").agg(F.min(id_col).alias("_first"))
-        mapping = order.select(
-            "_raw", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("cluster")
-        ).persist()
-        last = (model, pred, mapping)
-        if mapping.count() == k:
-            break
-    model, pred, mapping = last
-    labels = pred.join(F.broadcast(mapping), "_raw").select(id_col, "cluster")
-    labels = labels.checkpoint()
-    centers = model.clusterCenters()
-    spark = z.sparkSession
-    raw_rows = [(int(i), *[float(v) for v in c]) for i, c in enumerate(centers)]
-    cent_raw = spark.createDataFrame(raw_rows, ["_raw", *features])
-    centroids = cent_raw.join(F.broadcast(mapping), "_raw").select("cluster", *features).orderBy("cluster")
-    return KMeansFit(k=k, labels=labels, centroids=centroids, inertia=float(model.summary.trainingCost))
+    return fit_all(z, [k], features, seed, id_col)[k]
 
 
 def elbow(z: DataFrame, features: list[str], k_range: list[int] | None = None, seed: int = SEED,
@@ -71,23 +160,13 @@ def elbow(z: DataFrame, features: list[str], k_range: list[int] | None = None, s
     The labellings of all fits are scored in one silhouette distance pass.
     """
     k_range = k_range or K_RANGE
-    ensure_checkpoint_dir(z.sparkSession)
-    z = z.persist(StorageLevel.MEMORY_AND_DISK)
-    fits = {k: fit_kmeans(z, k, features, seed, id_col) for k in k_range}
-    long_labels = None
-    for k, fit in fits.items():
-        part = fit.labels.select(F.lit(k).alias("k"), id_col, "cluster")
-        long_labels = part if long_labels is None else long_labels.unionByName(part)
-    long_labels = long_labels.checkpoint()
-    scores = metrics.inertia_and_ch_by_group(z, long_labels, features, "k", id_col)
-    wide = long_labels.groupBy(id_col).pivot("k", k_range).agg(F.first("cluster"))
-    wide = z.join(wide.select(id_col, *[F.col(str(k)).alias(f"k{k}") for k in k_range]), id_col).checkpoint()
+    fits = fit_all(z, k_range, features, seed, id_col)
+    wide = settled(z.select("*", *[fit.cluster.alias(f"k{k}") for k, fit in fits.items()]))
+    labels = wide.select(id_col, F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"k{k}").alias("cluster")) for k in k_range])).alias("at"))
+    scores = metrics.inertia_and_ch_by_group(z, labels.select(id_col, "at.*"), features, "k", id_col)
     sil = metrics.silhouettes(wide, features, [f"k{k}" for k in k_range], id_col)
     sil_k = sil.select(F.substring("labelling", 2, 10).cast("int").alias("k"), "silhouette")
-    out = scores.join(sil_k, "k").select(
-        F.col("k").cast("int"), "inertia", "silhouette", "calinski_harabasz"
-    )
-    return out, fits
+    return scores.join(sil_k, "k").select(F.col("k").cast("int"), "inertia", "silhouette", "calinski_harabasz"), fits
 
 
 def optimal_k(elbow_table: DataFrame) -> DataFrame:
@@ -99,19 +178,5 @@ def optimal_k(elbow_table: DataFrame) -> DataFrame:
 
 def assign_nearest(z: DataFrame, centroids: DataFrame, features: list[str], id_col: str = "customer_id") -> DataFrame:
     """Nearest centroid (Euclidean) per point; ties go to the lower cluster number."""
-    cents = centroids.orderBy("cluster").collect()
-    arr = F.array(*[
-        F.struct(F.lit(int(r["cluster"])).alias("cluster"), *[F.lit(float(r[f])).alias(f"c{i}")
-                                                              for i, f in enumerate(features)])
-        for r in cents
-    ])
-
-    def dist(e):
-        total = None
-        for i, f in enumerate(features):
-            d = F.col(f) - e[f"c{i}"]
-            total = d * d if total is None else total + d * d
-        return F.struct(total.alias("d"), e["cluster"].alias("cluster"))
-
-    best = F.array_min(F.transform(arr, dist))
-    return z.select(id_col, best["cluster"].cast("int").alias("cluster"))
+    centres = np.array([[r[f] for f in features] for r in centroids.orderBy("cluster").collect()])
+    return z.select(id_col, nearest_cluster(centres, features).alias("cluster"))

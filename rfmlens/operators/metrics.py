@@ -17,15 +17,14 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rfmlens.operators.reports import small_side
+from rfmlens.session import settled
 
-BLOCK_ROWS = 2048
-MAX_LABELS_AS_LITERALS = 10_000
+BLOCK_ROWS = 16_384
+#: Distances held at a time inside a block.
+STEP_ROWS = 128
 
 
 def _sqdist(features: list[str], prefix: str) -> F.Column:
@@ -44,7 +43,7 @@ def label_centroids(df: DataFrame, features: list[str], label_col: str = "label"
 
 def _with_centroids(df: DataFrame, features: list[str], label_col: str) -> DataFrame:
     cents = label_centroids(df, features, label_col)
-    return df.join(small_side(cents), label_col)
+    return df.join(cents, label_col)
 
 
 def inertia(df: DataFrame, features: list[str], label_col: str = "label") -> DataFrame:
@@ -60,7 +59,7 @@ def calinski_harabasz(df: DataFrame, features: list[str], label_col: str = "labe
     """(B / (k - 1)) / (W / (n - k)); 1.0 when W = 0; null unless 2 <= k <= n - 1."""
     cents = label_centroids(df, features, label_col)
     overall = df.agg(*[F.avg(f).alias(f"_o_{f}") for f in features]).first()
-    w = df.join(small_side(cents), label_col).agg(F.sum(_sqdist(features, "_c_")).alias("w")).select("w").scalar()
+    w = df.join(cents, label_col).agg(F.sum(_sqdist(features, "_c_")).alias("w")).select("w").scalar()
     b_terms = None
     for f in features:
         mean = overall[f"_o_{f}"]
@@ -91,7 +90,7 @@ def inertia_and_ch_by_group(points: DataFrame, labels: DataFrame, features: list
     cents = joined.groupBy(group_col, "cluster").agg(
         F.count(F.lit(1)).alias("_size"), *[F.avg(f).alias(f"_c_{f}") for f in features]
     )
-    w = joined.join(small_side(cents), [group_col, "cluster"]).groupBy(group_col).agg(
+    w = joined.join(cents, [group_col, "cluster"]).groupBy(group_col).agg(
         F.sum(_sqdist(features, "_c_")).alias("inertia"))
     b_terms = None
     for f in features:
@@ -106,32 +105,32 @@ def inertia_and_ch_by_group(points: DataFrame, labels: DataFrame, features: list
 
 
 def davies_bouldin(df: DataFrame, features: list[str], label_col: str = "label") -> DataFrame:
-    """Mean over labels of max_j (s_i + s_j) / d(c_i, c_j); coincident centroids give 0."""
+    """Mean over labels of max_j (s_i + s_j) / d(c_i, c_j); coincident centroids give 0.
+
+    Centroids are paired in blocks of bounded size, so any number of labels can be scored.
+    """
     cents = label_centroids(df, features, label_col)
-    scatter = df.join(small_side(cents), label_col).groupBy(label_col).agg(
-        F.avg(F.sqrt(_sqdist(features, "_c_"))).alias("_s")
-    )
-    table = cents.join(scatter, label_col).persist()
+    scatter = df.join(cents, label_col).groupBy(label_col).agg(F.avg(F.sqrt(_sqdist(features, "_c_"))).alias("_s"))
+    table = settled(cents.join(scatter, label_col).withColumn("_id", F.xxhash64(label_col)))
     n = df.select(F.count(F.lit(1))).scalar()
-    rows = table.limit(MAX_LABELS_AS_LITERALS + 1).collect()
-    if len(rows) > MAX_LABELS_AS_LITERALS:
-        raise ValueError("too many labels for the Davies-Bouldin score")
-    others = F.array(*[
-        F.struct(F.lit(r[label_col]).alias("l"), F.lit(r["_s"]).alias("s"),
-                 *[F.lit(r[f"_c_{f}"]).alias(f"c{i}") for i, f in enumerate(features)])
-        for r in rows
-    ]) if rows else F.array()
-
-    def ratio(e):
-        d2 = None
-        for i, f in enumerate(features):
-            d = e[f"c{i}"] - F.col(f"_c_{f}")
-            d2 = d * d if d2 is None else d2 + d * d
-        return F.when(d2 == 0, F.lit(0.0)).otherwise((F.col("_s") + e["s"]) / F.sqrt(d2))
-
-    worst = F.array_max(F.transform(F.filter(others, lambda e: e["l"] != F.col(label_col)), ratio))
+    blocks = max(1, math.ceil(table.count() / BLOCK_ROWS))
+    centres = [f"_c_{f}" for f in features]
+
+    def worst(pdf: pd.DataFrame) -> pd.DataFrame:
+        left, right = pdf[pdf["_side"] == 0], pdf[pdf["_side"] == 1]
+        found = np.full(len(left), -np.inf)
+        for at in range(0, len(left), STEP_ROWS):
+            part = left.iloc[at : at + STEP_ROWS]
+            gap = np.sqrt(sum(np.subtract.outer(part[c].to_numpy(), right[c].to_numpy()) ** 2 for c in centres))
+            ratio = np.divide(np.add.outer(part["_s"].to_numpy(), right["_s"].to_numpy()), gap, out=np.zeros_like(gap), where=gap > 0)
+            ratio[np.equal.outer(part["_id"].to_numpy(), right["_id"].to_numpy())] = -np.inf
+            found[at : at + STEP_ROWS] = ratio.max(axis=1, initial=-np.inf)
+        return pd.DataFrame({"_id": left["_id"], "_worst": found})
+
+    pairs = _block_pairs(table.select("_id", "_s", *centres), blocks)
+    per_label = pairs.groupBy("_bl", "_br").applyInPandas(worst, "_id bigint, _worst double").groupBy("_id").agg(F.max("_worst").alias("_worst"))
     k = F.count(F.lit(1))
-    return table.select(worst.alias("_worst")).agg(
+    return per_label.agg(
         k.alias("n_labels"),
         F.when((k < 2) | (k > n - 1), None).otherwise(F.avg("_worst")).cast("double").alias("davies_bouldin"),
     )
@@ -140,134 +139,91 @@ def davies_bouldin(df: DataFrame, features: list[str], label_col: str = "label")
 # ------------------------------------------------------------------ silhouette
 
 
-def encode_labels(df: DataFrame, label_cols: list[str]) -> tuple[DataFrame, list[int]]:
-    """Add dense integer codes 0..k-1 (``_code<i>``) of each label column; returns the k of each.
+def _block_pairs(points: DataFrame, blocks: int, sampled: F.Column | None = None) -> DataFrame:
+    """Every point once for each block it is compared with, on the left (``_side`` 0) and on the right.
 
-    The distinct labels of all columns are found in one pass; they are few
-    (checked), so the code table returns as a literal map per column.
+    ``points`` has an ``_id``; only ``sampled`` points stand on the left.
     """
-    stack = ", ".join(f"{i}, cast(`{c}` as string)" for i, c in enumerate(label_cols))
-    distinct = df.selectExpr(f"stack({len(label_cols)}, {stack}) as (_i, _lab)").where(
-        F.col("_lab").isNotNull()).distinct()
-    rows = distinct.limit(MAX_LABELS_AS_LITERALS + 1).collect()
-    if len(rows) > MAX_LABELS_AS_LITERALS:
-        raise ValueError("too many distinct labels to score")
-    out = df
-    ks = []
-    for i, c in enumerate(label_cols):
-        values = sorted(r["_lab"] for r in rows if r["_i"] == i)
-        ks.append(len(values))
-        mapping = F.create_map(*[x for code, v in enumerate(values) for x in (F.lit(v), F.lit(code))]) \
-            if values else F.create_map()
-        out = out.withColumn(f"_code{i}", F.element_at(mapping, F.col(c).cast("string")).cast("int"))
-    return out, ks
-
-
-def _block_sums_schema(n_labellings: int) -> T.StructType:
-    return T.StructType([
-        T.StructField("_id", T.LongType()),
-        T.StructField("_lab", T.IntegerType()),
-        T.StructField("_cluster", T.IntegerType()),
-        T.StructField("_sum", T.DoubleType()),
-    ])
-
-
-def _make_block_fn(n_feat: int, ks: list[int]):
+    placed = points.withColumn("_own", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(blocks)).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = placed if sampled is None else placed.where(sampled)
+    left = left.select("*", F.lit(0).alias("_side"), F.col("_own").alias("_bl"), other.alias("_br"))
+    right = placed.select("*", F.lit(1).alias("_side"), other.alias("_bl"), F.col("_own").alias("_br"))
+    return left.unionByName(right).drop("_own")
+
+
+def _distance_sums(n_features: int, n_labellings: int):
+    """Per left point, labelling and cluster in the right block: the sum of its distances to that cluster."""
+
     def block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["_side"] == 0]
-        right = pdf[pdf["_side"] == 1]
-        if left.empty or right.empty:
-            return pd.DataFrame({"_id": [], "_lab": [], "_cluster": [], "_sum": []})
-        xl = left[[f"_f{i}" for i in range(n_feat)]].to_numpy(dtype=np.float64)
-        xr = right[[f"_f{i}" for i in range(n_feat)]].to_numpy(dtype=np.float64)
-        ids = left["_id"].to_numpy(dtype=np.int64)
-        out_ids, out_lab, out_cl, out_sum = [], [], [], []
-        onehots = []
-        for li, k in enumerate(ks):
-            codes = right[f"_l{li}"].to_numpy(dtype=np.int64)
-            oh = np.zeros((len(codes), k), dtype=np.float64)
-            oh[np.arange(len(codes)), codes] = 1.0
-            onehots.append(oh)
-        step = 512
-        for start in range(0, len(xl), step):
-            chunk = xl[start:start + step]
-            diff = chunk[:, None, :] - xr[None, :, :]
-            dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-            cid = ids[start:start + step]
-            for li, oh in enumerate(onehots):
-                sums = dist @ oh
-                k = oh.shape[1]
-                out_ids.append(np.repeat(cid, k))
-                out_lab.append(np.full(len(cid) * k, li, dtype=np.int32))
-                out_cl.append(np.tile(np.arange(k, dtype=np.int32), len(cid)))
-                out_sum.append(sums.reshape(-1))
-        return pd.DataFrame({
-            "_id": np.concatenate(out_ids),
-            "_lab": np.concatenate(out_lab),
-            "_cluster": np.concatenate(out_cl),
-            "_sum": np.concatenate(out_sum),
-        })
+        left, right = pdf[pdf["_side"] == 0], pdf[pdf["_side"] == 1]
+        columns = [f"_f{i}" for i in range(n_features)]
+        xl, xr, ids = left[columns].to_numpy(float), right[columns].to_numpy(float), left["_id"].to_numpy()
+        present = [np.unique(right[f"_l{i}"].to_numpy(np.int64), return_inverse=True) for i in range(n_labellings)]
+        order = [np.argsort(code, kind="stable") for _, code in present]
+        starts = [np.searchsorted(code[o], np.arange(len(names))) for (names, code), o in zip(present, order)]
+        out = [pd.DataFrame({"_id": ids[:0], "_lab": np.zeros(0, np.int32), "_cluster": ids[:0], "_sum": np.zeros(0)})]
+        for at in range(0, len(xl) if len(xr) else 0, STEP_ROWS):
+            part = xl[at : at + STEP_ROWS]
+            distance = np.sqrt(sum(np.subtract.outer(part[:, i], xr[:, i]) ** 2 for i in range(n_features)))
+            for i, (names, _) in enumerate(present):
+                sums = np.add.reduceat(distance[:, order[i]], starts[i], axis=1)
+                out.append(pd.DataFrame({
+                    "_id": np.repeat(ids[at : at + STEP_ROWS], len(names)), "_lab": np.int32(i),
+                    "_cluster": np.tile(names, len(part)), "_sum": sums.ravel(),
+                }))
+        return pd.concat(out)
 
     return block_sums
 
 
-def silhouettes(df: DataFrame, features: list[str], label_cols: list[str], id_col: str = "customer_id",
-                block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Exact mean silhouette of several labellings of the same points in one distance pass.
-
-    Returns (labelling, n_labels, silhouette) with labelling the column name.
-    """
-    coded, ks = encode_labels(df.select(id_col, *features, *label_cols), label_cols)
-    coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
-    n = coded.count()
-    n_blocks = max(1, math.ceil(n / block_rows))
-    points = coded.select(
+def _silhouettes(df: DataFrame, features: list[str], label_cols: list[str], id_col: str, block_rows: int,
+                 sampled: F.Column | None = None) -> DataFrame:
+    """(labelling, n_labels, silhouette, scored) from one distance pass; ``sampled`` picks the points that are scored."""
+    labels = [F.xxhash64(F.col(c).cast("string")).alias(f"_l{i}") for i, c in enumerate(label_cols)]
+    points = settled(df.select(
         F.col(id_col).cast("long").alias("_id"),
         *[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(features)],
-        *[F.col(f"_code{i}").alias(f"_l{i}") for i in range(len(label_cols))],
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_blocks)).cast("int").alias("_block"),
-    )
-    others = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    as_left = points.select("*", F.lit(0).alias("_side"), F.col("_block").alias("_bl"), others.alias("_br"))
-    as_right = points.select("*", F.lit(1).alias("_side"), others.alias("_bl"), F.col("_block").alias("_br"))
+        *labels,
+    ))
+    n = points.count()
     sums = (
-        as_left.unionByName(as_right)
+        _block_pairs(points, max(1, math.ceil(n / block_rows)), sampled)
         .groupBy("_bl", "_br")
-        .applyInPandas(_make_block_fn(len(features), ks), _block_sums_schema(len(label_cols)))
+        .applyInPandas(_distance_sums(len(features), len(label_cols)), "_id bigint, _lab int, _cluster bigint, _sum double")
         .groupBy("_id", "_lab", "_cluster")
         .agg(F.sum("_sum").alias("_sum"))
     )
-    own = points.select(
-        "_id", F.explode(F.array(*[F.struct(F.lit(i).alias("_lab"), F.col(f"_l{i}").alias("_own"))
-                                   for i in range(len(label_cols))])).alias("_o")
-    ).select("_id", "_o._lab", "_o._own")
-    sizes = small_side(
-        own.groupBy("_lab", F.col("_own").alias("_cluster")).agg(F.count(F.lit(1)).alias("_size"))
-    )
-    per = sums.join(sizes, ["_lab", "_cluster"]).join(own, ["_id", "_lab"])
-    per_point = per.groupBy("_id", "_lab").agg(
-        F.max(F.when(F.col("_cluster") == F.col("_own"), F.col("_sum"))).alias("_own_sum"),
-        F.max(F.when(F.col("_cluster") == F.col("_own"), F.col("_size"))).alias("_own_size"),
-        F.min(F.when(F.col("_cluster") != F.col("_own"), F.col("_sum") / F.col("_size"))).alias("_b"),
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("_lab"), F.col(f"_l{i}").alias("_own")) for i in range(len(label_cols))]))
+    own = (points if sampled is None else points.where(sampled)).select("_id", each.alias("_o")).select("_id", "_o.*")
+    sizes = points.select(each.alias("_o")).groupBy("_o._lab", F.col("_o._own").alias("_cluster")).agg(F.count(F.lit(1)).alias("_size"))
+    is_own = F.col("_cluster") == F.col("_own")
+    per_point = sums.join(sizes, ["_lab", "_cluster"]).join(own, ["_id", "_lab"]).groupBy("_id", "_lab").agg(
+        F.max(F.when(is_own, F.col("_sum"))).alias("_own_sum"),
+        F.max(F.when(is_own, F.col("_size"))).alias("_own_size"),
+        F.min(F.when(~is_own, F.col("_sum") / F.col("_size"))).alias("_b"),
     )
-    a = F.col("_own_sum") / (F.col("_own_size") - 1)
-    b = F.col("_b")
-    s = (
-        F.when(F.col("_own_size") <= 1, F.lit(0.0))
-        .when((a == 0) & (b == 0), F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
-    scored = per_point.groupBy("_lab").agg(F.avg(s).alias("silhouette"))
-    names = F.array(*[F.lit(c) for c in label_cols])
-    k_arr = F.array(*[F.lit(int(k)) for k in ks])
-    return scored.select(
-        F.element_at(names, F.col("_lab") + 1).alias("labelling"),
-        F.element_at(k_arr, F.col("_lab") + 1).cast("bigint").alias("n_labels"),
-        F.when((F.element_at(k_arr, F.col("_lab") + 1) < 2) | (F.element_at(k_arr, F.col("_lab") + 1) > n - 1), None)
-        .otherwise(F.col("silhouette")).cast("double").alias("silhouette"),
+    a, b = F.col("_own_sum") / (F.col("_own_size") - 1), F.col("_b")
+    s = F.when((F.col("_own_size") <= 1) | ((a == 0) & (b == 0)), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+    scored = per_point.groupBy("_lab").agg(F.avg(s).alias("silhouette"), F.count("*").alias("scored"))
+    k = F.col("n_labels")
+    return sizes.groupBy("_lab").agg(F.count("*").alias("n_labels")).join(scored, "_lab", "left").select(
+        F.element_at(F.array(*map(F.lit, label_cols)), F.col("_lab") + 1).alias("labelling"),
+        "n_labels",
+        F.when((k >= 2) & (k <= n - 1), F.col("silhouette")).cast("double").alias("silhouette"),
+        (F.coalesce("scored", F.lit(0)) < n).alias("is_estimate"),
     )
 
 
+def silhouettes(df: DataFrame, features: list[str], label_cols: list[str], id_col: str = "customer_id",
+                block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Exact mean silhouette of several labellings of the same points in one distance pass.
+
+    Returns (labelling, n_labels, silhouette) with labelling the column name.
+    """
+    return _silhouettes(df, features, label_cols, id_col, block_rows).drop("is_estimate")
+
+
 def silhouette(df: DataFrame, features: list[str], label_col: str = "label", id_col: str = "customer_id") -> DataFrame:
     """(n_labels, silhouette) of one labelling, exact over all pairs."""
     return silhouettes(df, features, [label_col], id_col).select("n_labels", "silhouette")
@@ -275,59 +231,12 @@ def silhouette(df: DataFrame, features: list[str], label_col: str = "label", id_
 
 def approx_silhouette(df: DataFrame, features: list[str], label_col: str = "label", id_col: str = "customer_id",
                       max_points: int = 20_000, seed: int = 7) -> DataFrame:
-    """Silhouette from a hash sample of points scored against all points' clusters.
+    """Silhouette averaged over a hash sample of about ``max_points`` points.
 
-    Tables up to ``max_points`` rows are scored exactly. Larger tables keep a
-    deterministic hash sample of about ``max_points`` points as the left side
-    of the blocked pass, each still compared with every point, so a and b of a
-    sampled point are exact and only the average is estimated.
+    Each sampled point is compared with every point, so only the average is estimated.
+    ``is_estimate`` tells whether a point was left out of it.
     """
-    n = df.count()
-    n_labels = df.select(F.count_distinct(label_col)).scalar()
-    if n <= max_points:
-        exact = silhouette(df, features, label_col, id_col)
-        return exact.select("n_labels", "silhouette", F.lit(False).alias("is_estimate"))
-    fraction = max_points / n
-    sample_flag = (F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000))
-    est = _sampled_silhouette(df, features, label_col, id_col, sample_flag)
-    return est.select(n_labels.alias("n_labels"), "silhouette", F.lit(True).alias("is_estimate"))
-
-
-def _sampled_silhouette(df: DataFrame, features: list[str], label_col: str, id_col: str, flag: F.Column) -> DataFrame:
-    coded, ks = encode_labels(df.select(id_col, *features, label_col), [label_col])
-    n = coded.count()
-    n_blocks = max(1, math.ceil(n / BLOCK_ROWS))
-    points = coded.select(
-        F.col(id_col).cast("long").alias("_id"),
-        *[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(features)],
-        F.col("_code0").alias("_l0"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_blocks)).cast("int").alias("_block"),
-        flag.alias("_sampled"),
-    )
-    sampled = points.where("_sampled")
-    n_left_blocks = max(1, math.ceil(sampled.count() / BLOCK_ROWS))
-    others_r = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    others_l = F.explode(F.sequence(F.lit(0), F.lit(n_left_blocks - 1)))
-    as_left = sampled.select("*", F.lit(0).alias("_side"),
-                             F.pmod(F.col("_block"), F.lit(n_left_blocks)).alias("_bl"), others_r.alias("_br"))
-    as_right = points.select("*", F.lit(1).alias("_side"), others_l.alias("_bl"), F.col("_block").alias("_br"))
-    sums = (
-        as_left.unionByName(as_right).drop("_sampled")
-        .groupBy("_bl", "_br")
-        .applyInPandas(_make_block_fn(len(features), ks), _block_sums_schema(1))
-        .groupBy("_id", "_cluster").agg(F.sum("_sum").alias("_sum"))
-    )
-    sizes = small_side(points.groupBy(F.col("_l0").alias("_cluster")).agg(F.count(F.lit(1)).alias("_size")))
-    own = sampled.select("_id", F.col("_l0").alias("_own"))
-    per = sums.join(sizes, "_cluster").join(own, "_id").groupBy("_id").agg(
-        F.max(F.when(F.col("_cluster") == F.col("_own"), F.col("_sum"))).alias("_own_sum"),
-        F.max(F.when(F.col("_cluster") == F.col("_own"), F.col("_size"))).alias("_own_size"),
-        F.min(F.when(F.col("_cluster") != F.col("_own"), F.col("_sum") / F.col("_size"))).alias("_b"),
-    )
-    a = F.col("_own_sum") / (F.col("_own_size") - 1)
-    b = F.col("_b")
-    s = F.when(F.col("_own_size") <= 1, 0.0).when((a == 0) & (b == 0), 0.0).otherwise((b - a) / F.greatest(a, b))
-    k = ks[0]
-    return per.agg(F.avg(s).alias("silhouette")).select(
-        F.when(F.lit(k < 2 or k > n - 1), None).otherwise(F.col("silhouette")).cast("double").alias("silhouette")
-    )
+    share = min(1.0, max_points / max(1, df.count()))
+    place = F.pmod(F.xxhash64("_id", F.lit(seed)), F.lit(1_000_000))
+    scored = _silhouettes(df, features, [label_col], id_col, BLOCK_ROWS, sampled=place < math.ceil(share * 1_000_000))
+    return scored.select("n_labels", "silhouette", "is_estimate")

@@ -1,48 +1,17 @@
 """Exact global ranks and rank-quantile buckets, without a single-task window.
 
-A window ordered over the whole table runs in one task. Instead, ranks are
-computed as follows, for any number of metrics at once:
-
-1. a bounded sample of (metric, value, customer_id) keys gives cut points,
-   so that every range of keys holds about the same number of rows, even when
-   one value is shared by a third of all customers (the customer number is part
-   of the key);
-2. each row gets its range by comparing with the cut points (a balanced
-   ``CASE`` tree, code-generated and deterministic, so a recomputed task puts
-   rows in the same range);
-3. the rows of each range are numbered by a window partitioned by range;
-4. the counts per range become offsets, joined back by range (the offsets
-   table has one row per range, a bound fixed by the cut points).
+A window ordered over the whole table runs in one task. Instead, rows are dealt into ranges of
+(metric, value, customer_id), so that a value shared by a third of all customers still spreads
+over many ranges. Each row stores the range it landed in; ranges are numbered on their own, and
+the rows counted in the ranges before become offsets.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 2_000_000
-SAMPLE_PER_RANGE = 64
-MAX_RANGES = 4096
-
-
-def _range_tree(keys: list[Column], cuts: list[tuple], lo: int, hi: int) -> Column:
-    """Index in [lo, hi] of the range holding ``keys``, by binary search over cuts."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    cut = cuts[mid - 1]
-    ge = _tuple_ge(keys, cut)
-    return F.when(ge, _range_tree(keys, cuts, mid, hi)).otherwise(_range_tree(keys, cuts, lo, mid - 1))
-
-
-def _tuple_ge(keys: list[Column], cut: tuple) -> Column:
-    """Lexicographic (keys) >= (cut), for non-null keys."""
-    expr = keys[-1] >= F.lit(cut[-1])
-    for k, v in zip(reversed(keys[:-1]), reversed(cut[:-1])):
-        expr = (k > F.lit(v)) | ((k == F.lit(v)) & expr)
-    return expr
+from rfmlens.session import settled
 
 
 def exact_ranks(long_df: DataFrame, group_col: str, value_col: str, id_col: str) -> DataFrame:
@@ -50,52 +19,19 @@ def exact_ranks(long_df: DataFrame, group_col: str, value_col: str, id_col: str)
 
     ``long_df`` has one row per (group, id) with a non-null value.
     """
-    total = long_df.count()
-    n_ranges = max(1, min(MAX_RANGES, math.ceil(total / ROWS_PER_RANGE)))
-    key_cols = [F.col(group_col), F.col(value_col), F.col(id_col)]
-    if n_ranges == 1:
-        ranged = long_df.withColumn("_range", F.lit(0))
-    else:
-        fraction = min(1.0, n_ranges * SAMPLE_PER_RANGE / total)
-        sample = (
-            long_df.sample(withReplacement=False, fraction=fraction, seed=17)
-            .select(group_col, value_col, id_col)
-            .orderBy(group_col, value_col, id_col)
-            .collect()
-        )
-        step = max(1, len(sample) // n_ranges)
-        cuts = sorted({tuple(r) for r in sample[step::step]})
-        ranged = long_df.withColumn("_range", _range_tree(key_cols, cuts, 0, len(cuts)))
-    w = Window.partitionBy("_range").orderBy(group_col, value_col, id_col)
-    numbered = ranged.withColumn("_pos", F.row_number().over(w))
-    counts = ranged.groupBy("_range", group_col).agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_cnt").over(
-                Window.partitionBy(group_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).withColumn("n", F.sum("_cnt").over(Window.partitionBy(group_col)))
-    # _pos counts rows of the range over all groups; subtract the earlier groups of the same range.
-    before = counts.withColumn(
-        "_group_offset",
-        F.coalesce(
-            F.sum("_cnt").over(
-                Window.partitionBy("_range").orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("_range", group_col, "_group_offset")
-    table = offsets.join(before, ["_range", group_col]).select(
-        "_range", group_col, "_offset", "_group_offset", "n"
-    )
-    return (
-        numbered.join(F.broadcast(table), ["_range", group_col])
-        .withColumn("rank", (F.col("_offset") + F.col("_pos") - F.col("_group_offset")).cast("bigint"))
-        .drop("_range", "_pos", "_offset", "_group_offset")
+    order = [group_col, value_col, id_col]
+    ranged = settled(long_df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    counts = ranged.groupBy(group_col, "_range").agg(F.count("*").alias("_held"))
+    ranges = Window.partitionBy(group_col)
+    offsets = counts.select(
+        group_col,
+        "_range",
+        (F.sum("_held").over(ranges.orderBy("_range")) - F.col("_held")).alias("_before"),
+        F.sum("_held").over(ranges).alias("n"),
     )
+    within = F.row_number().over(Window.partitionBy(group_col, "_range").orderBy(value_col, id_col))
+    ranked = ranged.withColumn("_within", within).join(offsets, [group_col, "_range"])
+    return ranked.withColumn("rank", (F.col("_before") + F.col("_within")).cast("bigint")).drop("_range", "_within", "_before")
 
 
 def bucket_of_rank(rank: Column, n: Column, q: int) -> Column:

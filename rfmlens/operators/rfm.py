@@ -10,27 +10,27 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmlens.functions.columns import floor_days_between
+from rfmlens.session import settled
 
 
 def one_day() -> Column:
     return F.expr("INTERVAL 1 DAY")
 
 
-def per_customer_activity(clean: DataFrame) -> DataFrame:
-    """(customer_id, last_purchase, frequency, monetary) before any snapshot is applied.
-
-    last_purchase is the latest non-null invoice time (null if none), frequency
-    the number of distinct invoice texts, monetary the exact decimal total.
-    """
-    per_invoice = clean.groupBy("customer_id", "invoice").agg(
+def per_invoice_totals(clean: DataFrame) -> DataFrame:
+    """(customer_id, invoice, last_ts, spend): what the customer features are summed from."""
+    return clean.groupBy("customer_id", "invoice").agg(
         F.max("invoice_date").alias("last_ts"),
-        F.sum("total_price").alias("spend"),
+        F.sum("total_price").cast("decimal(38,4)").alias("spend"),
     )
+
+
+def activity_of_invoices(per_invoice: DataFrame) -> DataFrame:
+    """Per-customer activity from invoice totals with one row per (customer, invoice)."""
     return per_invoice.groupBy("customer_id").agg(
         F.max("last_ts").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
@@ -38,6 +38,15 @@ def per_customer_activity(clean: DataFrame) -> DataFrame:
     )
 
 
+def per_customer_activity(clean: DataFrame) -> DataFrame:
+    """(customer_id, last_purchase, frequency, monetary) before any snapshot is applied.
+
+    last_purchase is the latest non-null invoice time (null if none), frequency
+    the number of distinct invoice texts, monetary the exact decimal total.
+    """
+    return activity_of_invoices(per_invoice_totals(clean))
+
+
 def snapshot_column(activity: DataFrame, snapshot: dt.datetime | str | None = None) -> Column:
     """The analysis time: the given one, else latest purchase + 24 hours.
 
@@ -69,13 +78,10 @@ def rfm_from_activity(activity: DataFrame, snapshot: dt.datetime | str | None =
 def compute_rfm(clean: DataFrame, snapshot: dt.datetime | str | None = None) -> DataFrame:
     """One row per customer: recency (floored days), frequency, monetary (decimal).
 
-    The per-customer activity is persisted so that the default snapshot (a
-    scalar subquery over it) and the result read one aggregation of the lines.
+    The per-customer activity is settled first, so that the default snapshot (a
+    scalar subquery over it) and every later use read one aggregation of the lines.
     """
-    activity = per_customer_activity(clean)
-    if snapshot is None:
-        activity = activity.persist(StorageLevel.MEMORY_AND_DISK)
-    return rfm_from_activity(activity, snapshot)
+    return rfm_from_activity(settled(per_customer_activity(clean)), snapshot)
 
 
 def log1p_or_null(c: Column) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,14 +111,8 @@ def segment_table(rfm_df: DataFrame, q: int = 5) -> DataFrame:
 
 def segment_customers_from_clean(clean: DataFrame, snapshot: dt.datetime | str | None = None,
                                  q: int = 5) -> DataFrame:
-    """Clean lines to the customer segment table (one row per customer).
-
-    The per-customer RFM table is persisted: it is read by the snapshot
-    subquery and by the ranking, and is orders of magnitude smaller than the
-    lines it comes from.
-    """
-    rfm_df = rfm.compute_rfm(clean, snapshot).persist(StorageLevel.MEMORY_AND_DISK)
-    return segment_table(rfm_df, q=q)
+    """Clean lines to the customer segment table (one row per customer)."""
+    return segment_table(rfm.compute_rfm(clean, snapshot), q=q)
 
 
 def segment_customers(raw: DataFrame, snapshot: dt.datetime | str | None = None, q: int = 5) -> DataFrame:

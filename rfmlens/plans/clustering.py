@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmlens.operators import dbscan as dbscan_ops
 from rfmlens.operators import features, kmeans, metrics
-from rfmlens.operators.reports import small_side
+from rfmlens.session import settled
 
 # Cluster names by rank of the cluster's mean R + F + M scores, best first.
 CLUSTER_NAMES = ["Champions", "Loyal Customers", "Need Attention", "At Risk", "Hibernating", "Lost"]
@@ -40,8 +39,8 @@ class DensitySearch:
 def kmeans_sweep(z: DataFrame, feats: list[str] | None = None, k_range: list[int] | None = None) -> KMeansSweep:
     feats = feats or features.z_columns()
     elbow, fits = kmeans.elbow(z, feats, k_range)
-    elbow = elbow.persist(StorageLevel.MEMORY_AND_DISK)
-    best = kmeans.optimal_k(elbow).persist(StorageLevel.MEMORY_AND_DISK)
+    elbow = settled(elbow)
+    best = kmeans.optimal_k(elbow)
     best_k = int(best.first()["best_k"])
     return KMeansSweep(elbow=elbow, best=best, best_k=best_k, fit=fits[best_k])
 
@@ -50,8 +49,8 @@ def density_search(z: DataFrame, feats: list[str] | None = None, eps_list: list[
                    ms_list: list[int] | None = None) -> DensitySearch:
     """All grid settings in one pass; the settings with two or more clusters are scored together."""
     feats = feats or features.z_columns()
-    labels = dbscan_ops.dbscan_grid_labels(z, feats, eps_list, ms_list).checkpoint()
-    summary = dbscan_ops.grid_summary(labels).persist(StorageLevel.MEMORY_AND_DISK)
+    labels = settled(dbscan_ops.dbscan_grid_labels(z, feats, eps_list, ms_list))
+    summary = settled(dbscan_ops.grid_summary(labels))
     kept = [int(r["grid_pos"]) for r in summary.where(F.col("n_clusters") >= 2).select("grid_pos").collect()]
     spark = z.sparkSession
     if kept:
@@ -62,10 +61,10 @@ def density_search(z: DataFrame, feats: list[str] | None = None, eps_list: list[
         sil = metrics.silhouettes(points, feats, [f"s{s}" for s in kept]).select(
             F.substring("labelling", 2, 10).cast("int").alias("grid_pos"), "silhouette"
         )
-        grid = summary.join(sil, "grid_pos").select(
+        grid = settled(summary.join(sil, "grid_pos").select(
             F.col("eps").cast("double"), F.col("min_samples").cast("int"), F.col("grid_pos").cast("int"),
             F.col("n_clusters").cast("bigint"), F.col("n_noise").cast("bigint"), "silhouette",
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        ))
     else:
         grid = spark.createDataFrame(
             [], "eps double, min_samples int, grid_pos int, n_clusters bigint, n_noise bigint, silhouette double"
@@ -79,6 +78,24 @@ def density_search(z: DataFrame, feats: list[str] | None = None, eps_list: list[
     return DensitySearch(labels=labels, grid=grid, best=best, best_labels=best_labels)
 
 
+def fit_report(z: DataFrame, sweep: KMeansSweep) -> DataFrame:
+    """One row per cluster of the chosen fit: customers, centre and spread, with the scores of the whole fit."""
+    feats = features.z_columns()
+    labelled = settled(z.join(sweep.fit.labels.withColumnRenamed("cluster", "label"), "customer_id"))
+    centres = metrics.label_centroids(labelled, feats)
+    gap = F.sqrt(sum((F.col(f) - F.col(f"_c_{f}")) ** 2 for f in feats))
+    spread = labelled.join(centres, "label").groupBy("label").agg(F.avg(gap).alias("spread"))
+    chosen = sweep.elbow.where(F.col("k") == sweep.best_k)
+    return centres.join(spread, "label").select(
+        F.col("label").alias("cluster"),
+        F.col("_size").alias("customers"),
+        *[F.col(f"_c_{f}").alias(f.replace("z_", "centre_")) for f in feats],
+        "spread",
+        *[chosen.select(c).scalar().alias(c) for c in ("inertia", "silhouette", "calinski_harabasz")],
+        metrics.davies_bouldin(labelled, feats).select("davies_bouldin").scalar().alias("davies_bouldin"),
+    )
+
+
 def compare_methods(sweep: KMeansSweep, search: DensitySearch) -> DataFrame:
     km = sweep.best.select(
         F.lit("K-Means").alias("method"), F.col("best_k").cast("bigint").alias("clusters"),
@@ -129,7 +146,7 @@ def label_clusters(scores: DataFrame, labels: DataFrame) -> DataFrame:
         F.element_at(names, F.least(F.floor(F.col("_i") * 6 / F.col("_k")), F.lit(5)).cast("int") + 1)
         .alias("cluster_label"),
     )
-    return labels.join(small_side(ranked), "cluster").select("customer_id", F.col("cluster").cast("int"),
+    return labels.join(ranked, "cluster").select("customer_id", F.col("cluster").cast("int"),
                                                               "cluster_label")
 
 

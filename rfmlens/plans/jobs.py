@@ -7,14 +7,13 @@ Jobs that also write stage tables or models live in ``rfmlens.plans.runs``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.operators import chart_data, cleaning, features, metrics, profiling, ranking, reports, rfm, segments
 from rfmlens.operators import dbscan as dbscan_ops
 from rfmlens.plans import clustering
-from rfmlens.session import ensure_checkpoint_dir
+from rfmlens.session import settled
 from rfmlens.sources import tables
 
 
@@ -30,8 +29,8 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-customer recency, frequency and decimal spend, persisted for reuse."""
-    return rfm.compute_rfm(clean_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Per-customer recency, frequency and decimal spend."""
+    return rfm.compute_rfm(clean_lines(spark, data_dir))
 
 
 def segment_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +38,8 @@ def segment_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_customers(raw_lines(spark, data_dir))
 
 
-def persisted_segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_customer_table(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+def settled_segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return settled(segment_customer_table(spark, data_dir))
 
 
 # ---------------------------------------------------------------- scans and cleaning steps
@@ -78,10 +77,6 @@ def add_total_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.add_total_price(raw_lines(spark, data_dir))
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_lines(spark, data_dir)
-
-
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_funnel(raw_lines(spark, data_dir))
 
@@ -161,12 +156,8 @@ def log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.log_transform(rfm_table(spark, data_dir))
 
 
-def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_customer_table(spark, data_dir)
-
-
 def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.rfm_summary(persisted_segment_table(spark, data_dir))
+    return profiling.rfm_summary(settled_segment_table(spark, data_dir))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +197,7 @@ def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chart_data.rfm_heatmap(persisted_segment_table(spark, data_dir))
+    return chart_data.rfm_heatmap(settled_segment_table(spark, data_dir))
 
 
 def rfm_quartile_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +205,7 @@ def rfm_quartile_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snake_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chart_data.snake_profile(persisted_segment_table(spark, data_dir))
+    return chart_data.snake_profile(settled_segment_table(spark, data_dir))
 
 
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,14 +226,9 @@ def scaled_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     actions over them, and a short lineage keeps each one cheap to plan and
     safe to recompute after a lost executor.
     """
-    ensure_checkpoint_dir(spark)
-    seg = segment_customer_table(spark, data_dir).checkpoint()
+    seg = settled_segment_table(spark, data_dir)
     z, stats = features.scale_features(seg)
-    return seg, z.checkpoint(), stats
-
-
-def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scaled_features(spark, data_dir)[1]
+    return seg, settled(z), stats
 
 
 def _segment_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,22 +269,18 @@ def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
     return dbscan_ops.dbscan(z, features.z_columns(), eps=0.7, min_samples=5)
 
 
-def _density(spark: SparkSession, data_dir: str) -> clustering.DensitySearch:
+def density_search(spark: SparkSession, data_dir: str) -> clustering.DensitySearch:
     _, z, _ = scaled_features(spark, data_dir)
     return clustering.density_search(z)
 
 
-def _sweep(spark: SparkSession, data_dir: str) -> clustering.KMeansSweep:
+def kmeans_sweep(spark: SparkSession, data_dir: str) -> clustering.KMeansSweep:
     _, z, _ = scaled_features(spark, data_dir)
     return clustering.kmeans_sweep(z)
 
 
-def dbscan_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _density(spark, data_dir).grid
-
-
 def best_dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _density(spark, data_dir).best
+    return density_search(spark, data_dir).best
 
 
 def _default_dbscan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +289,7 @@ def _default_dbscan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    seg = persisted_segment_table(spark, data_dir)
+    seg = settled_segment_table(spark, data_dir)
     return clustering.cluster_profiles(seg, _default_dbscan_labels(spark, data_dir))
 
 
@@ -316,7 +298,7 @@ def cluster_radar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    seg = persisted_segment_table(spark, data_dir)
+    seg = settled_segment_table(spark, data_dir)
     return clustering.label_clusters(seg, _default_dbscan_labels(spark, data_dir))
 
 
@@ -324,15 +306,11 @@ def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sweep(spark, data_dir).elbow
+    return kmeans_sweep(spark, data_dir).elbow
 
 
 def optimal_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sweep(spark, data_dir).best
-
-
-def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sweep(spark, data_dir).fit.labels
+    return kmeans_sweep(spark, data_dir).best
 
 
 def attach_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,10 +319,6 @@ def attach_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.attach_clusters(seg, sweep.fit.labels)
 
 
-def segments_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attach_clusters(spark, data_dir).orderBy("customer_id").limit(50)
-
-
 def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     _, z, _ = scaled_features(spark, data_dir)
     return clustering.compare_methods(clustering.kmeans_sweep(z), clustering.density_search(z))

@@ -8,7 +8,6 @@ Each function takes (spark, data_dir) and returns the rows the job stands for.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from rfmlens.operators import (
     snapshots,
 )
 from rfmlens.plans import clustering, jobs
+from rfmlens.session import settled
 from rfmlens.sources import schemas, stages, tables
 
 
@@ -59,6 +59,18 @@ def clean_and_save_transactions(spark: SparkSession, data_dir: str) -> DataFrame
     return stored
 
 
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw lines and save them as the clean stage, in place of an earlier one."""
+    path = stages.write_version(jobs.clean_lines(spark, data_dir), clean_stage_root(spark, data_dir))
+    return spark.read.schema(schemas.CLEAN_LINES).parquet(path)
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the customer segment table from raw lines and save it, in place of an earlier one."""
+    path = _save(jobs.segment_customer_table(spark, data_dir), spark, data_dir, "segment_table", "invoice_lines")
+    return spark.read.schema(schemas.SEGMENT_TABLE).parquet(path)
+
+
 def read_clean_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest complete clean stage of this input; built first if none exists."""
     stored = stages.read_latest(spark, clean_stage_root(spark, data_dir), schemas.CLEAN_LINES)
@@ -84,9 +96,14 @@ def export_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_stage_features(spark: SparkSession, data_dir: str, run: int | None = None) -> DataFrame:
     """Rows of one saved run (default: the latest), read under the declared stage schema.
 
-    The declared schema is enforced by the Parquet reader: a stored type that
-    does not fit fails the read instead of turning into nulls.
+    The stored columns must be those declared; a missing one or another type is an
+    error, not a column of nulls.
     """
+    stored = tables.read_table(spark, data_dir, "feature_snapshots").schema
+    found = {field.name: field.dataType for field in stored}
+    wrong = [field.name for field in schemas.FEATURE_SNAPSHOTS if found.get(field.name) != field.dataType]
+    if wrong:
+        raise ValueError(f"feature_snapshots does not fit its declared schema in: {', '.join(wrong)}")
     return tables.latest_run(tables.read_feature_snapshots(spark, data_dir), run)
 
 
@@ -97,15 +114,50 @@ def _sample(attached: DataFrame) -> DataFrame:
     return attached.orderBy("customer_id").limit(50)
 
 
+def segments_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 customers with the lowest numbers, also written as one text file with a header."""
+    sample = settled(_sample(jobs.attach_clusters(spark, data_dir)))
+    stages.write_csv_version(sample, _root(spark, data_dir, "segments_sample", "invoice_lines"), single_file=True)
+    return sample
+
+
+def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised features; the fitted mean and deviation of each are saved."""
+    _, z, stats = jobs.scaled_features(spark, data_dir)
+    _save(stats, spark, data_dir, "scaler", "invoice_lines")
+    return z
+
+
+def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of the best K-Means fit; its centroids are saved."""
+    fit = jobs.kmeans_sweep(spark, data_dir).fit
+    _save(fit.centroids, spark, data_dir, "kmeans_centroids", "invoice_lines")
+    return fit.labels
+
+
+def dbscan_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the density settings with two or more clusters; their labels are saved."""
+    search = jobs.density_search(spark, data_dir)
+    kept = search.labels.join(search.grid.select(F.col("grid_pos").alias("setting")), "setting", "left_semi")
+    _save(kept, spark, data_dir, "dbscan_labels", "invoice_lines")
+    return search.grid
+
+
+def kmeans_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, centre and spread of each cluster of the best K-Means fit, beside the scores of the whole fit."""
+    _, z, _ = jobs.scaled_features(spark, data_dir)
+    return clustering.fit_report(z, clustering.kmeans_sweep(z))
+
+
 def batch_segmentation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, profile, clean, segment, sweep K-Means, search DBSCAN, compare; write every output."""
     raw = tables.read_raw_lines(spark, data_dir)
     _save(profiling.data_info(raw), spark, data_dir, "data_info", "invoice_lines")
     clean = clean_and_save_transactions(spark, data_dir)
     seg_path = _save(segments.segment_customers_from_clean(clean), spark, data_dir, "segment_table", "invoice_lines")
-    seg = spark.read.schema(schemas.SEGMENT_TABLE).parquet(seg_path).persist(StorageLevel.MEMORY_AND_DISK)
+    seg = spark.read.schema(schemas.SEGMENT_TABLE).parquet(seg_path)
     z, stats = features.scale_features(seg)
-    z = z.persist(StorageLevel.MEMORY_AND_DISK)
+    z = settled(z)
     _save(stats, spark, data_dir, "scaler", "invoice_lines")
     sweep = clustering.kmeans_sweep(z)
     _save(sweep.elbow, spark, data_dir, "kmeans_elbow", "invoice_lines")
@@ -151,7 +203,7 @@ def clustering_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _prepared_latest(spark: SparkSession, data_dir: str, run: int | None = None):
     rows = tables.latest_run(tables.read_feature_snapshots(spark, data_dir), run)
     prepared, quarantined = snapshots.prepared_run(rows)
-    return prepared.persist(StorageLevel.MEMORY_AND_DISK), quarantined
+    return settled(prepared), quarantined
 
 
 def cluster_saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +211,7 @@ def cluster_saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared, quarantined = _prepared_latest(spark, data_dir)
     _save(quarantined, spark, data_dir, "snapshot_quarantine", "feature_snapshots")
     z, _ = features.scale_features(prepared)
-    z = z.persist(StorageLevel.MEMORY_AND_DISK)
+    z = settled(z)
     return _clustering_outputs(spark, data_dir, prepared, z, "saved_features", "feature_snapshots")
 
 
@@ -171,7 +223,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError("kmeans_assign needs at least two saved runs")
     earlier, _ = _prepared_latest(spark, data_dir, previous)
     z_prev, stats_df = features.scale_features(earlier)
-    sweep = clustering.kmeans_sweep(z_prev.persist(StorageLevel.MEMORY_AND_DISK))
+    sweep = clustering.kmeans_sweep(settled(z_prev))
     model = stats_df.select(F.lit("scaler").alias("part"), "feature", "mean", "std",
                             F.lit(None).cast("int").alias("cluster"),
                             *[F.lit(None).cast("double").alias(c) for c in features.z_columns()])
@@ -208,7 +260,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = tables.read_raw_lines(spark, data_dir)
     later = tables.read_raw_lines(spark, data_dir, "late_lines")
-    fresh = deliveries.new_lines(earlier, later).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = settled(deliveries.new_lines(earlier, later))
     resent = later.count() - fresh.count()
     counts = later.agg(F.count(F.lit(1)).alias("delivered")).select(
         "delivered", F.lit(resent).cast("bigint").alias("resent"))
@@ -217,28 +269,59 @@ def new_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment table over earlier plus new later lines, upserted into the stored customer table."""
-    earlier = tables.read_raw_lines(spark, data_dir)
-    later = tables.read_raw_lines(spark, data_dir, "late_lines")
-    merged = segments.segment_customers(deliveries.combined_lines(earlier, later))
-    root = _root(spark, data_dir, "customer_table", "invoice_lines")
-    current = stages.read_latest(spark, root, schemas.SEGMENT_TABLE)
-    stages.write_version(deliveries.upsert_by_key(current, merged), root)
+    """Add a later delivery to the customer segment table; deliveries add up, and a repeated one changes nothing.
+
+    New lines of each delivery are kept beside per-invoice totals of the first lines, which are
+    cleaned and summed once. The raw lines are read again only to recognise re-sent rows.
+    """
+    root = _root(spark, data_dir, "deliveries", "invoice_lines")
+    first = tables.read_raw_lines(spark, data_dir)
+    accepted = stages.committed_versions(spark, f"{root}/lines")
+    known = first.unionByName(spark.read.schema(schemas.RAW_LINES).parquet(*accepted)) if accepted else first
+    fresh = settled(deliveries.new_lines(known, tables.read_raw_lines(spark, data_dir, "late_lines")))
+    if not fresh.isEmpty():
+        accepted.append(stages.write_version(fresh, f"{root}/lines"))
+    if stages.latest_version(spark, f"{root}/invoice_totals") is None:
+        stages.write_version(rfm.per_invoice_totals(cleaning.clean_pipeline(first)), f"{root}/invoice_totals")
+    totals = stages.read_latest(spark, f"{root}/invoice_totals")
+    if accepted:
+        later = cleaning.clean_pipeline(spark.read.schema(schemas.RAW_LINES).parquet(*accepted))
+        both = totals.unionByName(rfm.per_invoice_totals(later)).groupBy("customer_id", "invoice")
+        totals = both.agg(F.max("last_ts").alias("last_ts"), F.sum("spend").alias("spend"))
+    merged = settled(segments.segment_table(rfm.rfm_from_activity(settled(rfm.activity_of_invoices(totals)))))
+    current = stages.read_latest(spark, f"{root}/customers", schemas.SEGMENT_TABLE)
+    stages.write_version(deliveries.upsert_by_key(current, merged), f"{root}/customers")
     return merged
 
 
 # ---------------------------------------------------------------- dashboard
 
 
+def _clustering_tables(seg: DataFrame) -> dict[str, DataFrame]:
+    """The k sweep, the clusters with their profiles and radar, and the comparison of methods."""
+    z = settled(features.scale_features(seg)[0])
+    sweep = clustering.kmeans_sweep(z)
+    profiles = clustering.cluster_profiles(seg, sweep.fit.labels)
+    return {
+        "kmeans_elbow": sweep.elbow,
+        "kmeans_clusters": clustering.attach_clusters(seg, sweep.fit.labels),
+        "kmeans_fit_report": clustering.fit_report(z, sweep),
+        "cluster_profiles": profiles,
+        "cluster_radar": clustering.cluster_radar(profiles),
+        "cluster_names": clustering.label_clusters(seg, sweep.fit.labels),
+        "compare_methods": clustering.compare_methods(sweep, clustering.density_search(z)),
+    }
+
+
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh every table the dashboard shows and return (table_name, rows) for each written table."""
     raw = tables.read_raw_lines(spark, data_dir)
     clean = cleaning.clean_pipeline(raw)
-    seg = jobs.persisted_segment_table(spark, data_dir)
+    seg = jobs.settled_segment_table(spark, data_dir)
     catalog = tables.read_segment_catalog(spark, data_dir)
     requests = tables.read_lookup_requests(spark, data_dir)
     parsed = reports.parse_lookup_requests(requests)
-    rfm_df = rfm.compute_rfm(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    rfm_df = rfm.compute_rfm(clean)
     built = {
         "kpi_overview": profiling.kpi_overview(clean, seg),
         "segment_distribution": chart_data.segment_distribution(seg),
@@ -255,6 +338,7 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "recent_transactions": reports.recent_transactions(clean),
         "rfm_summary": profiling.rfm_summary(seg),
         "rfm_describe": profiling.rfm_describe(rfm_df),
+        **_clustering_tables(seg),
     }
     spark_rows = []
     for name, df in built.items():

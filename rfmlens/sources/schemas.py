@@ -22,19 +22,6 @@ RAW_LINES = T.StructType(
 
 RAW_COLUMNS = [f.name for f in RAW_LINES.fields]
 
-TYPED_LINES = T.StructType(
-    [
-        T.StructField("invoice", T.StringType()),
-        T.StructField("stock_code", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("invoice_date", T.TimestampNTZType()),
-        T.StructField("price", T.DecimalType(18, 4)),
-        T.StructField("customer_id", T.DoubleType()),
-        T.StructField("country", T.StringType()),
-    ]
-)
-
 CLEAN_LINES = T.StructType(
     [
         T.StructField("invoice", T.StringType()),

@@ -27,15 +27,24 @@ def _fs(spark: SparkSession, path: str):
 
 
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short digest of input paths, sizes and modification times, naming stages built from them."""
+    """A short digest of every input file's path, size and modification time, naming stages built from them."""
     parts = []
     for p in paths:
+        parts.append(p)
         jpath, fs = _fs(spark, p)
-        if fs.exists(jpath):
-            st = fs.getFileStatus(jpath)
-            parts.append(f"{p}|{st.getLen()}|{st.getModificationTime()}")
-        else:
-            parts.append(p)
+        files = fs.listFiles(jpath, True) if fs.exists(jpath) else None
+        while files is not None and files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+    return _digest(sorted(parts))
+
+
+def path_name(*paths: str) -> str:
+    """A short name for input paths that stays the same while the input grows."""
+    return _digest(list(paths))
+
+
+def _digest(parts: list[str]) -> str:
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from rfmlens.operators import dbscan, kmeans, metrics
+from rfmlens.plans import clustering
 
 FEATS = ["a", "b", "c"]
 
@@ -121,3 +122,76 @@ def test_kmeans_recovers_blobs(spark, blobs):
     cents = np.array([[r[f] for f in FEATS] for r in fit.centroids.orderBy("cluster").collect()])
     nearest = np.argmin(((X[:, None] - cents[None]) ** 2).sum(-1), axis=1)
     assert (nearest == got).all()
+
+
+def test_no_customer_can_improve_the_fit(spark):
+    X = np.random.default_rng(5).normal(size=(90, 3))
+    fits = kmeans.fit_all(_points(spark, X), list(range(2, 11)), FEATS)
+    for k, fit in fits.items():
+        label = np.array([r["cluster"] for r in fit.labels.orderBy("customer_id").collect()])
+        assert sorted(set(label)) == list(range(k))
+        assert [int(np.flatnonzero(label == c)[0]) for c in range(k)] == sorted(int(np.flatnonzero(label == c)[0]) for c in range(k))
+        size = np.bincount(label)
+        means = np.array([X[label == c].mean(axis=0) for c in range(k)])
+        gap = ((X[:, None] - means[None]) ** 2).sum(-1)
+        own = gap[np.arange(len(X)), label]
+        assert fit.inertia == pytest.approx(own.sum(), rel=1e-6)
+        leave = np.where(size[label] > 1, own * size[label] / np.maximum(size[label] - 1, 1), 0)
+        join = gap * size / (size + 1)
+        join[np.arange(len(X)), label] = np.inf
+        assert (leave - join.min(axis=1)).max() <= kmeans.TOLERANCE + 1e-9
+
+
+def test_fewer_points_than_clusters(spark):
+    X = np.array([[0.0, 0, 0], [0, 0, 0], [1, 1, 1]])
+    labels = kmeans.fit_kmeans(_points(spark, X), 5, FEATS).labels.orderBy("customer_id").collect()
+    assert [r["cluster"] for r in labels] == [0, 0, 1]
+
+
+def test_more_than_ten_thousand_labels(spark):
+    n = 10_500
+    points = spark.range(n * 2).selectExpr(
+        "id as customer_id", "cast(id div 2 as double) as a", "cast(id % 2 as double) as b", "0.0D as c", "id div 2 as label"
+    )
+    row = metrics.davies_bouldin(points, FEATS).first()
+    assert row["n_labels"] == n and row["davies_bouldin"] == pytest.approx(1.0)
+
+
+def test_sampled_silhouette(spark, blobs):
+    X, lab = blobs
+    whole = metrics.approx_silhouette(_points(spark, X, lab), FEATS).first()
+    assert not whole["is_estimate"] and whole["silhouette"] == pytest.approx(brute_silhouette(X, lab))
+    part = metrics.approx_silhouette(_points(spark, X, lab), FEATS, max_points=60).first()
+    assert part["is_estimate"] and part["silhouette"] == pytest.approx(brute_silhouette(X, lab), abs=0.1)
+
+
+def test_profiles_names_and_comparison(spark):
+    table = spark.createDataFrame(
+        [(1, 10, 1, 5.0, 1, 1, 1), (2, 20, 3, 7.0, 1, 2, 1), (3, 1, 9, 90.0, 5, 5, 5), (4, None, 1, 1.0, None, 1, 1)],
+        "customer_id long, recency long, frequency long, monetary double, r_score int, f_score int, m_score int",
+    )
+    labels = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, -1)], "customer_id long, cluster int")
+    profiles = clustering.cluster_profiles(table, labels)
+    assert sorted(map(tuple, profiles.collect()))[1:] == [(0, 15.0, 2.0, 6.0, 2, 50.0), (1, 1.0, 9.0, 90.0, 1, 25.0)]
+    radar = {(r["name"], r["metric"]): r["value"] for r in clustering.cluster_radar(profiles).collect()}
+    assert radar[("0", "Monetary")] == 6.0 and radar[("-1", "Recency")] == 0.0
+    named = {r["customer_id"]: r["cluster_label"] for r in clustering.label_clusters(table, labels).collect()}
+    assert named == {3: "Champions", 1: "Need Attention", 2: "Need Attention", 4: "Hibernating"}
+    attached = clustering.attach_clusters(table, labels.where("cluster >= 0"))
+    assert {r["customer_id"]: r["kmeans_cluster"] for r in attached.collect()} == {1: 0, 2: 0, 3: 1, 4: None}
+
+
+def test_assignment_to_saved_centroids(spark):
+    centroids = spark.createDataFrame([(0, 0.0, 0.0, 0.0), (1, 2.0, 0.0, 0.0)], "cluster int, a double, b double, c double")
+    found = kmeans.assign_nearest(_points(spark, np.array([[0.9, 0, 0], [1.0, 0, 0], [1.1, 0, 0]])), centroids, FEATS)
+    assert [r["cluster"] for r in found.orderBy("customer_id").collect()] == [0, 0, 1]
+
+
+def test_best_settings_are_chosen(spark, blobs):
+    X, _ = blobs
+    z = _points(spark, X)
+    sweep = clustering.kmeans_sweep(z, FEATS, [2, 3, 4])
+    search = clustering.density_search(z, FEATS, [0.3, 1.0], [5])
+    assert sweep.best_k == 3 and search.best.first()["eps"] == 1.0
+    compared = {r["method"]: (r["clusters"], r["noise_points"]) for r in clustering.compare_methods(sweep, search).collect()}
+    assert compared["K-Means"] == (3, 0) and compared["DBSCAN"][0] == 3

@@ -47,9 +47,14 @@ def test_matches_brute_force(spark, values, q):
     assert spark_buckets(spark, values, q) == expected_buckets(values, q)
 
 
-def test_many_ranges_equal_one_range(spark, monkeypatch):
+def test_many_ranges_equal_one_range(spark):
     values = [i % 13 for i in range(500)]
-    whole = spark_buckets(spark, values, 5)
-    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 37)
-    split = spark_buckets(spark, values, 5)
-    assert split == whole == expected_buckets(values, 5)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    for ranges in ("1", "37"):
+        spark.conf.set("spark.sql.shuffle.partitions", ranges)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found.append(spark_buckets(spark, values, 5))
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found[0] == found[1] == expected_buckets(values, 5)

@@ -59,7 +59,7 @@ def test_incremental_merge_twice_changes_nothing(spark, small_dir):
     from rfmlens.sources import schemas, stages
 
     first = _sorted(runs.rfm_incremental_merge(spark, small_dir))
-    root = runs._root(spark, small_dir, "customer_table", "invoice_lines")
+    root = runs._root(spark, small_dir, "deliveries", "invoice_lines") + "/customers"
     stored_once = _sorted(stages.read_latest(spark, root, schemas.SEGMENT_TABLE))
     second = _sorted(runs.rfm_incremental_merge(spark, small_dir))
     stored_twice = _sorted(stages.read_latest(spark, root, schemas.SEGMENT_TABLE))
