@@ -20,7 +20,7 @@ ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # optional fraction and optional exponent (the text accepted by ``float``,
 # without the non-finite spellings). Digits are ASCII after normalisation.
 NUMBER_TEXT_PATTERN = (
-    r"^[+-]?[0-9]+(_[0-9]+)*(\.([0-9]+(_[0-9]+)*)?)?([eE][+-]?[0-9]+(_[0-9]+)*)?$"
+    r"^[+-]?([0-9]+(_[0-9]+)*(\.([0-9]+(_[0-9]+)*)?)?|\.[0-9]+(_[0-9]+)*)([eE][+-]?[0-9]+(_[0-9]+)*)?$"
 )
 
 

@@ -4,7 +4,7 @@ n AS (SELECT request_id, typed_id,
              translate(regexp_replace(typed_id, '^[\s\p{Z}\x{0b}\x{85}]+|[\s\p{Z}\x{0b}\x{85}]+$', '', 'g'), '{unicode_digits_src}', '{unicode_digits_dst}') AS t
       FROM lookup_requests),
 v AS (SELECT request_id, typed_id,
-             CASE WHEN regexp_full_match(t, '[+-]?[0-9]+(_[0-9]+)*(\.([0-9]+(_[0-9]+)*)?)?([eE][+-]?[0-9]+(_[0-9]+)*)?')
+             CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(_[0-9]+)*(\.([0-9]+(_[0-9]+)*)?)?|\.[0-9]+(_[0-9]+)*)([eE][+-]?[0-9]+(_[0-9]+)*)?')
                   THEN TRY_CAST(replace(t, '_', '') AS DOUBLE) END AS x
       FROM n),
 p AS (SELECT request_id, typed_id, TRY_CAST(trunc(x) AS BIGINT) AS customer_id FROM v WHERE isfinite(x))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.operators import chart_data, cleaning, features, metrics, profiling, ranking, reports, rfm, segments
+from rfmlens.operators import chart_data, cleaning, features, history, metrics, profiling, ranking, reports, rfm, segments
 from rfmlens.operators import dbscan as dbscan_ops
 from rfmlens.plans import clustering
 from rfmlens.session import settled
@@ -164,6 +164,21 @@ def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_data.segment_distribution(segment_customer_table(spark, data_dir))
 
 
+# ---------------------------------------------------------------- history
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.cohort_retention(clean_lines(spark, data_dir))
+
+
+def segment_counts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.segment_counts_by_country(clean_lines(spark, data_dir), segment_customer_table(spark, data_dir))
+
+
+def monthly_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_segment_history(clean_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reports and lookups
 
 

@@ -37,16 +37,16 @@ def read_raw_lines(spark: SparkSession, data_dir: str, name: str = "invoice_line
 def read_raw_lines_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines from CSV text with a header, under the declared raw schema.
 
-    Quoted fields may hold commas and doubled quotes; an empty field is null.
+    Each invoice line is one line of text, so large files are read in parts. Quoted
+    fields may hold commas and doubled quotes; an empty field is null.
     """
-    return (
-        spark.read.schema(schemas.RAW_LINES)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    read = spark.read.schema(schemas.RAW_LINES).options(header=True, escape='"', mode="FAILFAST").csv(path)
+    return read.select([F.nullif(c, F.lit("")).alias(c) if kind == "string" else c for c, kind in read.dtypes])
+
+
+def load_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Typed invoice lines of all text exports that ``path`` matches; repeats are kept."""
+    return type_raw_lines(read_raw_lines_csv(spark, path))
 
 
 def type_raw_lines(raw: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def test_latest_committed_version_wins(spark, tmp_path):
 
 @pytest.mark.parametrize("text,expected", [
     ("12345", 12345), ("12345.0", 12345), (" 12345 ", 12345), ("1.2345e4", 12345), ("12345.7", 12345),
-    ("１２３", 123), ("1_000", 1000), ("-5", -5), ("+7", 7),
+    ("１２３", 123), ("1_000", 1000), ("-5", -5), (".5", 0), (".", None), ("+7", 7),
     ("abc", None), ("nan", None), ("inf", None), ("0x1F", None), ("1,234", None), ("", None), (None, None),
     ("1e400", None), ("1__0", None),
 ])
