@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.session import work_root
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
