@@ -16,7 +16,7 @@ from rfmlens.llm.near_duplicates import near_duplicate_groups
 from rfmlens.llm.packing import pack_documents
 from rfmlens.llm.quality import THRESHOLD, documents_quality_model, quality_score
 from rfmlens.llm.repeated_lines import without_repeated_lines
-from rfmlens.llm.secrets import find_secrets, redact_secrets
+from rfmlens.llm.secrets import redact_secrets
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -47,8 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every credential found in a text, encoded ones included, by a marker."""
-    text = F.col("text")
-    return _with_length(docs.withColumn("text", redact_secrets(text, find_secrets(text))))
+    return _with_length(docs.withColumn("text", redact_secrets(F.col("text"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

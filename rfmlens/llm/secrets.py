@@ -158,16 +158,14 @@ def _find_all(texts: pa.Array) -> pa.Array:
     return pa.array([[dict(zip(_FINDING.names, f)) for f in find(text.as_py() or "")] for text in texts], pa.list_(_FINDING))
 
 
-def _redact(texts: pa.Array, findings: pa.Array, marker: pa.Array) -> pa.Array:
-    out = []
-    for text, spans, mark in zip(texts, findings, marker):
-        whole, at, parts = text.as_py(), 0, []
-        for span in spans.as_py() or ():
-            if span["start"] >= at:
-                parts += [whole[at : span["start"]], mark.as_py()]
-            at = max(at, span["end"])
-        out.append("".join([*parts, whole[at:]]) if parts else whole)
-    return pa.array(out, pa.string())
+def redacted(text: str, marker: str) -> str:
+    """The text with every found span replaced by ``marker``; overlapping spans share one."""
+    parts, at = [], 0
+    for _, start, end, _ in find(text):
+        if start >= at:
+            parts += [text[at:start], marker]
+        at = max(at, end)
+    return "".join([*parts, text[at:]]) if parts else text
 
 
 def find_secrets(text: Column) -> Column:
@@ -180,9 +178,16 @@ def find_secrets(text: Column) -> Column:
     return F.arrow_udf(_find_all, FINDINGS)(text)
 
 
-def redact_secrets(text: Column, findings: Column, marker: str = "[SECRET]") -> Column:
-    """The text with every found span replaced by ``marker``; overlapping spans share one."""
-    return F.arrow_udf(_redact, "string")(text, findings, F.lit(marker))
+def redact_secrets(text: Column, marker: str = "[SECRET]") -> Column:
+    """A text column with its secrets, encoded ones included, replaced by ``marker``; a null text stays null.
+
+    Finding and replacing share one function, so that each task needs one Python worker.
+    """
+
+    def redact(texts: pa.Array) -> pa.Array:
+        return pa.array([redacted(text.as_py(), marker) if text.is_valid else None for text in texts], pa.string())
+
+    return F.arrow_udf(redact, "string")(text)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

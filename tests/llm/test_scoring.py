@@ -57,7 +57,7 @@ def test_cycles_end():
 def test_redaction_and_odd_rows(spark):
     docs = spark.createDataFrame([(f"x {SECRET} y token=abcdefg",), (None,), ("",), ("clean",)], "text string")
     text = F.col("text")
-    assert [r[0] for r in docs.select(redact_secrets(text, find_secrets(text))).collect()] == ['x [SECRET]" y [SECRET]', None, "", "clean"]
+    assert [r[0] for r in docs.select(redact_secrets(text)).collect()] == ['x [SECRET]" y [SECRET]', None, "", "clean"]
 
 
 def test_document_secrets(spark, tmp_path):
