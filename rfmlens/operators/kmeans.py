@@ -25,6 +25,8 @@ SEED = 42
 TOLERANCE = 1e-4
 # Means that moved less than this stand still.
 STILL = 1e-6
+# Rounds after which a fit from the fixed start ends, still or not.
+FIXED_START_ROUNDS = 300
 # Customers, by smallest hash, among which the first centroids are chosen.
 START_SAMPLE = 10_000
 
@@ -121,6 +123,39 @@ def fit_centroids(z: DataFrame, k_range: list[int], features: list[str], seed: i
     return done
 
 
+def fit_from_fixed_start(z: DataFrame, k_range: list[int], features: list[str], id_col: str = "customer_id") -> dict[int, np.ndarray]:
+    """Centroids of every k that any run repeats exactly; a k above the number of customers is left out.
+
+    They start at the customers with the smallest MD5 of their number and move to the mean of
+    their customers, rounded to 9 decimals so that the order of summing leaves no trace. One job
+    per round moves those of every k. One without customers stays where it is.
+    """
+    by_digest = F.md5(F.col(id_col).cast("string").cast("binary"))
+    start = z.orderBy(by_digest).limit(max(k_range)).select(*features).toPandas().to_numpy(float)
+    centroids = {k: start[:k] for k in k_range if k <= len(start)}
+    moving = dict(centroids)
+    totals = [F.sum(F.col("total")[i]).alias(f"t{i}") for i in range(len(features))]
+    for _ in range(FIXED_START_ROUNDS):
+        if not moving:
+            break
+        held = {k: np.ones(k) for k in moving}
+        sums = z.select(*features).mapInPandas(_round_sums(moving, held, features), _SUMS)
+        after = {k: c.copy() for k, c in moving.items()}
+        for k, cluster, n, *total in sums.groupBy("k", "cluster").agg(F.sum("n"), *totals).collect():
+            after[k][cluster] = np.round(np.array(total) / n, 9)
+        centroids |= after
+        moving = {k: c for k, c in after.items() if (c != moving[k]).any()}
+    return centroids
+
+
+def label_every_k(z: DataFrame, centroids: DataFrame, fitted: dict[int, np.ndarray], features: list[str], id_col: str = "customer_id") -> DataFrame:
+    """The nearest centroid of every customer for each k, with the columns of ``centroids`` (k, cluster, ...)."""
+    nearest = [F.struct(F.lit(k).alias("k"), nearest_cluster(c, features).alias("cluster")) for k, c in fitted.items()]
+    labels = z.select(id_col, F.explode(F.array(*nearest) if nearest else F.lit([]).cast("array<struct<k: int, cluster: int>>")).alias("at"))
+    # At most the sum of all k rows, whatever the number of customers.
+    return labels.select("at.k", id_col, "at.cluster").join(F.broadcast(centroids), ["k", "cluster"])
+
+
 def nearest_cluster(centroids: np.ndarray, features: list[str]) -> Column:
     """Number of the closest centroid; ties go to the lower number."""
     gaps = [

@@ -8,15 +8,19 @@ Each function takes (spark, data_dir) and returns the rows the job stands for.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.operators import (
     approx,
+    campaigns,
     chart_data,
     cleaning,
     deliveries,
     features,
+    forecast,
     kmeans,
     profiling,
     reports,
@@ -135,6 +139,19 @@ def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.labels
 
 
+def kmeans_deterministic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters for k from 2 to 10 that every run repeats exactly; the centroids are saved."""
+    _, z, _ = jobs.scaled_features(spark, data_dir)
+    names = features.z_columns()
+    fitted = kmeans.fit_from_fixed_start(z, kmeans.K_RANGE, names)
+    centres = [name.replace("z_", "centre_") for name in names]
+    rows = [(k, c, *map(float, centre)) for k, found in fitted.items() for c, centre in enumerate(found)]
+    centroids = spark.createDataFrame(rows, ", ".join(["k int", "cluster int", *(f"{c} double" for c in centres)]))
+    path = _save(centroids, spark, data_dir, "kmeans_deterministic_centroids", "invoice_lines")
+    labels = kmeans.label_every_k(z, spark.read.parquet(path), fitted, names)
+    return labels.select("k", "customer_id", "cluster", *centres)
+
+
 def dbscan_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the density settings with two or more clusters; their labels are saved."""
     search = jobs.density_search(spark, data_dir)
@@ -374,3 +391,40 @@ def customer_lookup_with_quarantine(spark: SparkSession, data_dir: str) -> DataF
     parsed = reports.parse_lookup_requests(tables.read_lookup_requests(spark, data_dir))
     _save(reports.quarantined_requests(parsed), spark, data_dir, "lookup_quarantine", "lookup_requests")
     return reports.answer_lookups(parsed, jobs.segment_customer_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- campaigns and forecasts
+
+
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a campaign over the last 90 days brought per segment; who took part in which group is saved.
+
+    The lines name no campaign, so customers with an even number stand for the treated ones.
+    """
+    clean = jobs.clean_lines(spark, data_dir)
+    end = rfm.analysis_date(clean).first()["snapshot"]
+    start = end and end - forecast.HORIZON
+    assignment = campaigns.assign_customers(clean, start, F.col("customer_id") % 2 == 0)
+    path = _save(assignment, spark, data_dir, "campaign_assignment", "invoice_lines")
+    return campaigns.uplift_by_segment(clean, spark.read.parquet(path), start)
+
+
+def forecast_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's expected spend over the next 90 days, and the same made 90 days ago beside what was spent.
+
+    The fitted models and the error of the earlier forecasts are saved.
+    """
+    clean = jobs.clean_lines(spark, data_dir)
+    end = rfm.analysis_date(clean).first()["snapshot"] or dt.datetime(1970, 1, 1)
+    times = [end - 2 * forecast.HORIZON, end - forecast.HORIZON, end]
+    known = settled(forecast.features_as_of(clean, times))
+    at = [known.where(F.col("as_of") == F.lit(t).cast("timestamp_ntz")) for t in times]
+    models = [forecast.fit_spend_model(rows) for rows in at[:2]]
+    past = forecast.forecast_spend(at[1], models[0])
+    coming = forecast.forecast_spend(at[2].withColumn("actual_spend", F.lit(None).cast("decimal(38,4)")), models[1])
+    fields = [*forecast.TERMS, "scale"]
+    table = [(t, *(float(m[f]) for f in fields)) for t, m in zip(times[1:], models)]
+    columns = ", ".join(["as_of timestamp_ntz", *(f"{f} double" for f in fields)])
+    _save(spark.createDataFrame(table, columns), spark, data_dir, "spend_model", "invoice_lines")
+    _save(forecast.backtest_error(past), spark, data_dir, "spend_backtest", "invoice_lines")
+    return past.unionByName(coming)
