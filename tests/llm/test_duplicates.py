@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rfmlens.llm.common import connected_components
@@ -106,6 +107,24 @@ def test_embedding_groups_equal_brute_force(spark):
     assert embedding_duplicate_groups(empty).count() == 0
 
 
+def test_no_link_is_lost_among_crowded_embeddings(spark):
+    draw = np.random.default_rng(6)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    own = unit(draw.standard_normal((12_000, 256)))
+    own[6_000:] = unit(0.45 * own[:6_000] + 0.893 * own[6_000:])
+    rows = unit(0.92 * unit(draw.standard_normal((1, 256))) + 0.392 * own)
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": pa.FixedSizeListArray.from_arrays(rows.ravel(), 256).cast(pa.list_(pa.float64()))})
+    linked = np.concatenate([rows[i : i + 1000] @ rows.T >= 0.9 for i in range(0, len(rows), 1000)])
+    links = {i: set(np.flatnonzero(x).tolist()) - {i} for i, x in enumerate(linked)}
+    found = embedding_duplicate_groups(spark.createDataFrame(table)).collect()
+    assert sum(map(len, links.values())) > 6_000
+    assert {r["vec_id"]: r["n_links"] for r in found} == {i: len(x) for i, x in links.items()}
+    assert {r["vec_id"]: r["component_id"] for r in found} == groups_by_search(links)
+
+
 def test_passages_equal_brute_force(spark):
     draw = random.Random(8)
     shared = [draw.choices(WORDS, k=n) for n in (49, 50, 51, 120)]
