@@ -16,44 +16,37 @@ from pyspark.sql import functions as F
 
 from rfmlens.llm.common import read_table, stored
 
-#: Shorter runs, such as a lone "Yes.", repeat by chance and stay.
-LEAST_CHARACTERS = 30
-
 _PLACE = ["doc_id", "version", "at"]
 
 
-def repeated_line_runs(docs: DataFrame, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
+def repeated_line_runs(docs: DataFrame) -> DataFrame:
     """Maximal runs of lines that stood together at an earlier place (smaller ``doc_id``, then line).
 
     Among the runs of 1, 2, 4, 8, ... lines that begin at an earlier place too, neighbours whose
-    first places are neighbours as well join into one run. Joined runs of fewer than
-    ``least_characters`` characters are left out. Returns ``doc_id``, ``version`` (a hash of the
+    first places are neighbours as well join into one run. Runs of nothing but blank lines are
+    left out, however long; any other run counts, however short. Returns ``doc_id``, ``version`` (a hash of the
     text, which tells rows with a repeated ``doc_id`` apart), ``at`` and ``n_lines``.
     """
     line = F.col("line")
     places = docs.where("doc_id is not null").select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line")
     )
-    characters = F.length(line).cast("long")
-    places = places.select(
-        *_PLACE, F.xxhash64(line).alias("run"), F.hash(line).alias("check"), characters.alias("first_line"), characters.alias("characters")
-    )
+    places = places.select(*_PLACE, F.xxhash64(line).alias("run"), F.hash(line).alias("check"), line.rlike(r"\S").alias("filled"))
     found, length = None, 1
     while True:
         shared = stored(_shared(places))
-        later = _joined(shared.where(F.struct(*_PLACE) > F.col("first")), length).where(F.col("characters") >= least_characters)
-        found = later.drop("characters") if found is None else found.unionByName(later.drop("characters"))
+        later = _joined(shared.where(F.struct(*_PLACE) > F.col("first")), length).where("filled").drop("filled")
+        found = later if found is None else found.unionByName(later)
         if shared.isEmpty():
             return found
         ahead = Window.partitionBy("doc_id", "version").orderBy("at").rangeBetween(length, length)
-        second = F.first(F.struct("run", "check", "characters")).over(ahead)
+        second = F.first(F.struct("run", "check", "filled")).over(ahead)
         places = shared.withColumn("second", second).where("second is not null")
         places = places.select(
             *_PLACE,
             F.xxhash64("run", "second.run").alias("run"),
             F.hash("check", "second.check").alias("check"),
-            "first_line",
-            (F.col("characters") + F.col("second.characters")).alias("characters"),
+            (F.col("filled") | F.col("second.filled")).alias("filled"),
         )
         length *= 2
 
@@ -69,9 +62,8 @@ def _joined(later: DataFrame, length: int) -> DataFrame:
         & (before["first"]["version"] == F.col("first.version"))
     )
     marked = later.withColumn("starts", F.when(follows, 0).otherwise(1)).withColumn("number", F.sum("starts").over(in_order))
-    rest = F.max_by(F.col("characters") - F.col("first_line"), "at")
     return marked.groupBy("doc_id", "version", "number").agg(
-        F.min("at").alias("at"), (F.count("*") + length - 1).cast("int").alias("n_lines"), (F.sum("first_line") + rest).alias("characters")
+        F.min("at").alias("at"), (F.count("*") + length - 1).cast("int").alias("n_lines"), F.max("filled").alias("filled")
     ).drop("number")
 
 
@@ -94,20 +86,22 @@ def _without_runs(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Ar
         np.add.at(covered, begin, 1)
         np.add.at(covered, begin + count, -1)
         stays = np.cumsum(covered)[:-1] == 0
+        if not any(lines[i].strip() for i in np.flatnonzero(stays).tolist()):
+            stays[:] = False
         kept.append("\n".join([lines[i] for i in np.flatnonzero(stays).tolist()]))
         removed.append(len(lines) - int(stays.sum()))
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
 
-def without_repeated_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """All documents with later copies of repeated line runs deleted from ``text``.
 
     Returns every input row as ``document`` (a struct of its columns, with the shortened text)
     and ``removed_lines``. A text that is null or shares no run is unchanged; a text made up of
-    copies becomes empty. Rows repeated in full are shortened alike; a row without ``doc_id`` is
+    copies and blank lines becomes empty. Rows repeated in full are shortened alike; a row without ``doc_id`` is
     neither changed nor a source. An empty table gives no rows.
     """
-    runs = repeated_line_runs(docs.select("doc_id", "text"), least_characters)
+    runs = repeated_line_runs(docs.select("doc_id", "text"))
     listed = runs.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "n_lines")).alias("runs"))
     rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("version"))
     joined = rows.join(listed.hint("shuffle_hash"), ["doc_id", "version"], "left")

@@ -166,12 +166,30 @@ def test_repeated_lines(spark):
     found = sorted(((r["document"]["doc_id"], r["document"]["text"], r["document"]["runs"]) for r in without_repeated_lines(docs).collect()), key=str)
     expected = [
         rows[0],
-        (2, "Other words.\nYes.", "b"),
+        (2, "Other words.", "b"),
         rows[2],
-        (4, f"Four.\n{first}", "d"),
+        (4, "Four.", "d"),
         (5, "", "e"),
         *rows[5:8],
         (4, "The same number.", "i"),
     ]
     assert found == sorted(expected, key=str)
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_repeated_lines_go_and_blank_lines_stay(spark):
+    rows = [
+        (1, "One.\n\nAll rights reserved."),
+        (2, "Two.\n\nMore of two.\n\nAll rights reserved."),
+        (3, "a\nb\n\n\n\n\n\nc"),
+        (4, "Four.\nb\n\n\n\n\n\nc\nEnd."),
+        (5, "\n\n\n\n\nc"),
+    ]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["document"]["doc_id"]: r["document"]["text"] for r in found} == {
+        1: rows[0][1],
+        2: "Two.\n\nMore of two.",
+        3: rows[2][1],
+        4: "Four.\nEnd.",
+        5: "",
+    }
