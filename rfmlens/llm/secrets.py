@@ -32,6 +32,9 @@ LEAST_VALUE = 6
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U000[0-9a-fA-F]{5}|\\U0010[0-9a-fA-F]{4}|\\x[0-9a-fA-F]{2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Lines of base64 that follow each other, as mail and command-line tools wrap it.
+_WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[^\S\n]*\n[^\S\n]*[A-Za-z0-9+/_-]+)+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 #: Guards a worker's memory against compressed bytes made to swell without end.
 MOST_INFLATED = 64 << 20
 
@@ -81,8 +84,37 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
         yield from _rewritten(layer, _PERCENT, _percent_text)
     if "\\" in layer.text:
         yield from _rewritten(layer, _ESCAPE, _escape_text)
+    joined = 0
+    wrapped = _wrapped_blobs(layer.text)
+    lines = next(wrapped, None)
     for blob in _BASE64.finditer(layer.text):
-        yield from _base64_layers(layer, *blob.span())
+        while lines and lines[0][0] < blob.start():
+            lines = next(wrapped, None)
+        if blob.start() < joined:
+            continue
+        if lines and lines[0][0] == blob.start():
+            for spans in (lines, lines[:-1]):
+                inner = list(_base64_layers(layer, spans)) if len(spans) > 1 else []
+                if inner:
+                    joined = spans[-1][1]
+                    yield from inner
+                    break
+        if blob.start() >= joined:
+            yield from _base64_layers(layer, [blob.span()])
+
+
+def _wrapped_blobs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Spans of the lines of every wrapped blob: all are equally wide, but the last may be shorter."""
+    for block in _WRAPPED.finditer(text):
+        lines: list[tuple[int, int]] = []
+        for line in _LINE.finditer(text, *block.span()):
+            start, end = line.span()
+            width = lines[0][1] - lines[0][0] if lines else 0
+            if lines and (end - start > width or lines[-1][1] - lines[-1][0] < width):
+                yield lines
+                lines = []
+            lines.append((start, end))
+        yield lines
 
 
 def _percent_text(escapes: str) -> tuple[str, np.ndarray] | None:
@@ -123,8 +155,9 @@ def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Iterator[Layer]:
         yield Layer("".join(texts) + layer.text[at:], np.concatenate([*starts, all_starts[at:]]), np.concatenate([*ends, all_ends[at:]]), layer.depth + 1)
 
 
-def _base64_layers(layer: Layer, start: int, end: int) -> Iterator[Layer]:
-    written = layer.text[start:end].rstrip("=").replace("-", "+").replace("_", "/")
+def _base64_layers(layer: Layer, spans: list[tuple[int, int]]) -> Iterator[Layer]:
+    """What the base64 in these spans of the layer holds, read as one blob."""
+    written = "".join(layer.text[start:end] for start, end in spans).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(written + "=" * (-len(written) % 4))
     except binascii.Error:
@@ -137,10 +170,10 @@ def _base64_layers(layer: Layer, start: int, end: int) -> Iterator[Layer]:
     if not text:
         return
     if packed is None:
-        edges = _byte_edges(text)
-        first, last = start + 8 * edges[:-1] // 6, start + (8 * edges[1:] + 5) // 6 - 1
+        edges, at = _byte_edges(text), np.concatenate([np.arange(*span) for span in spans])
+        first, last = at[8 * edges[:-1] // 6], at[(8 * edges[1:] + 5) // 6 - 1]
     else:
-        first, last = np.full(len(text), start), np.full(len(text), end - 1)
+        first, last = np.full(len(text), spans[0][0]), np.full(len(text), spans[-1][1] - 1)
     yield Layer(text, np.asarray(layer.starts)[first], np.asarray(layer.ends)[last], layer.depth + 1)
 
 

@@ -49,6 +49,19 @@ def test_plain_findings_keep_their_rules():
     assert find("") == []
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("end", ["", "\nRegards, A."])
+def test_secrets_in_wrapped_base64(pack, end):
+    # The credential is made up for this test.
+    plain = "".join(f"{i * i} lines of text, " for i in range(40)) + "password=madeup12345 and so on"
+    for shift in range(0, 57, 5):
+        blob = base64.encodebytes(pack(("x" * shift + " " + plain).encode())).decode().strip()
+        text = f"Mail:\n\n{blob}{end}"
+        found = find(text)
+        assert [(kind, depth) for kind, _, _, depth in found] == [("assign", 1)]
+        assert 7 <= found[0][1] < found[0][2] <= 7 + len(blob)
+
+
 def test_cycles_end():
     quoted = "%25" * 2000 + "41" * 50
     assert isinstance(find(quoted), list)
