@@ -2,14 +2,15 @@
 
 A text starts a worklist of layers. Each layer is scanned, then unwrapped in every way that
 applies: percent escapes, Unicode escapes, base64, and compressed bytes inside base64. New
-layers join the list until none is left; a layer seen before is not followed again, which ends
-cycles. Every character of a layer knows the span of the original text that it came from.
+layers are made one at a time and followed to their end; a layer seen before is not followed
+again, which ends cycles. Every character of a layer knows the span of the original text that it came from.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from collections.abc import Iterator
@@ -33,10 +34,12 @@ _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U000[0-9a-fA-F]{5}|\\U0010[0-9a-fA-F]{4}|\\x[0-9a-fA-F]{2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Lines of base64 that follow each other, as mail and command-line tools wrap it.
-_WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[^\S\n]*\n[^\S\n]*[A-Za-z0-9+/_-]+)+={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[^\S\n]*+\n[^\S\n]*+[A-Za-z0-9+/_-]++)++={0,2}")
 _LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
-#: Guards a worker's memory against compressed bytes made to swell without end.
-MOST_INFLATED = 64 << 20
+#: Compressed contents are read in pieces of this size, however long they are.
+PIECE_BYTES = 4 << 20
+#: No credential and no encoding holds such a character, so contents can be parted after it.
+_APART = re.compile(r"""[^A-Za-z0-9+/_.=%\\:"'\s-]""")
 
 FINDINGS = "array<struct<kind: string, start: int, end: int, depth: int>>"
 _FINDING = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("depth", pa.int32())])
@@ -66,15 +69,21 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
 def find(text: str) -> list[tuple[str, int, int, int]]:
     """All findings as (kind, start, end, depth) by start and kind; depth 0 stands in plain sight."""
     found: dict[tuple[int, int, int], int] = {}
-    waiting, seen = [Layer(text, range(len(text)), range(1, len(text) + 1), 0)], {(text, 0)}
+    waiting = [iter([Layer(text, range(len(text)), range(1, len(text) + 1), 0)])] if text else []
+    seen: dict[tuple[int, int, int], int] = {}
     while waiting:
-        layer = waiting.pop(0)
+        layer = next(waiting[-1], None)
+        if layer is None:
+            waiting.pop()
+            continue
+        key = hash(layer.text), len(layer.text), int(layer.starts[0])
+        if seen.get(key, layer.depth + 1) <= layer.depth:
+            continue
+        seen[key] = layer.depth
         for kind, start, end in scan(layer.text):
-            found.setdefault((int(layer.starts[start]), KINDS.index(kind), int(layer.ends[end - 1])), layer.depth)
-        for inner in unwrapped(layer):
-            if (inner.text, int(inner.starts[0])) not in seen:
-                seen.add((inner.text, int(inner.starts[0])))
-                waiting.append(inner)
+            place = int(layer.starts[start]), KINDS.index(kind), int(layer.ends[end - 1])
+            found[place] = min(layer.depth, found.get(place, layer.depth))
+        waiting.append(unwrapped(layer))
     return [(KINDS[kind], start, end, depth) for (start, kind, end), depth in sorted(found.items())]
 
 
@@ -94,10 +103,10 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
             continue
         if lines and lines[0][0] == blob.start():
             for spans in (lines, lines[:-1]):
-                inner = list(_base64_layers(layer, spans)) if len(spans) > 1 else []
-                if inner:
+                for inner in _base64_layers(layer, spans) if len(spans) > 1 else ():
                     joined = spans[-1][1]
-                    yield from inner
+                    yield inner
+                if joined > blob.start():
                     break
         if blob.start() >= joined:
             yield from _base64_layers(layer, [blob.span()])
@@ -162,29 +171,61 @@ def _base64_layers(layer: Layer, spans: list[tuple[int, int]]) -> Iterator[Layer
         data = base64.b64decode(written + "=" * (-len(written) % 4))
     except binascii.Error:
         return
-    packed = inflated(data)
+    start, end = layer.starts[spans[0][0]], layer.ends[spans[-1][1] - 1]
+    packed = False
+    for text in _inflated_texts(data):
+        packed = True
+        yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)), layer.depth + 1)
+    if packed:
+        return
     try:
-        text = (data if packed is None else packed).decode()
+        text = data.decode()
     except UnicodeDecodeError:
         return
     if not text:
         return
-    if packed is None:
-        edges, at = _byte_edges(text), np.concatenate([np.arange(*span) for span in spans])
-        first, last = at[8 * edges[:-1] // 6], at[(8 * edges[1:] + 5) // 6 - 1]
-    else:
-        first, last = np.full(len(text), spans[0][0]), np.full(len(text), spans[-1][1] - 1)
+    edges, at = _byte_edges(text), np.concatenate([np.arange(*span) for span in spans])
+    first, last = at[8 * edges[:-1] // 6], at[(8 * edges[1:] + 5) // 6 - 1]
     yield Layer(text, np.asarray(layer.starts)[first], np.asarray(layer.ends)[last], layer.depth + 1)
 
 
-def inflated(data: bytes) -> bytes | None:
-    """Contents of gzip or zlib bytes, or None for other bytes."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"x" and int.from_bytes(data[:2], "big") % 31 == 0):
-        return None
+def inflated(data: bytes) -> Iterator[bytes]:
+    """Contents of all members of gzip or zlib bytes in pieces, as far as they are sound; none for other bytes."""
+    while data[:2] == b"\x1f\x8b" or (data[:1] == b"x" and int.from_bytes(data[:2], "big") % 31 == 0):
+        member = zlib.decompressobj(wbits=47)
+        while not member.eof:
+            try:
+                piece = member.decompress(data, PIECE_BYTES)
+            except zlib.error:
+                return
+            data = member.unconsumed_tail
+            if piece:
+                yield piece
+            elif not data and not member.eof:
+                return
+        data = member.unused_data
+
+
+def _inflated_texts(data: bytes) -> Iterator[str]:
+    """Compressed text in parts that no credential or encoding crosses; none if the contents are not UTF-8."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
     try:
-        return zlib.decompressobj(wbits=47).decompress(data, MOST_INFLATED)
-    except zlib.error:
-        return None
+        for piece in inflated(data):
+            decoder.decode(piece)
+    except UnicodeDecodeError:
+        return
+    decoder.reset()
+    held: list[str] = []
+    for piece in inflated(data):
+        text = decoder.decode(piece)
+        apart = _APART.search(text[::-1]) if len(piece) == PIECE_BYTES else None
+        if apart:
+            cut = len(text) - apart.start()
+            yield "".join([*held, text[:cut]])
+            held, text = [], text[cut:]
+        held.append(text)
+    if any(held):
+        yield "".join(held)
 
 
 def _find_all(texts: pa.Array) -> pa.Array:
@@ -205,8 +246,8 @@ def find_secrets(text: Column) -> Column:
     """All findings of a text column, by start and kind, as structs of ``kind``, ``start``, ``end``, ``depth``.
 
     Positions count code points of the original text, ends are exclusive, and ``depth`` says how
-    many layers were unwrapped. A null or empty text has none. Compressed bytes are followed up
-    to 64 MB of contents.
+    many layers were unwrapped. A null or empty text has none. Compressed bytes are read to
+    their end.
     """
     return F.arrow_udf(_find_all, FINDINGS)(text)
 

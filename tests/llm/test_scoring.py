@@ -62,6 +62,15 @@ def test_secrets_in_wrapped_base64(pack, end):
         assert 7 <= found[0][1] < found[0][2] <= 7 + len(blob)
 
 
+def test_secrets_deep_in_compressed_text():
+    # The credentials are made up for this test.
+    late = gzip.compress(("é, " * (23 << 20) + "password=madeup12345").encode())
+    members = gzip.compress(b"nothing here, ") + gzip.compress(b"and token=madeup67890")
+    for data in (late, members):
+        blob = wrapped_in_base64(data)
+        assert find(blob) == [("assign", 0, len(blob.rstrip("=")) + blob.count("="), 1)]
+
+
 def test_cycles_end():
     quoted = "%25" * 2000 + "41" * 50
     assert isinstance(find(quoted), list)
