@@ -86,9 +86,12 @@ class MultiIndex:
     def scores(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return rows[:, : self.half] @ self.first.T, rows[:, self.half :] @ self.second.T
 
-    def walks(self, rows: np.ndarray, share: float) -> tuple[list[float], list[list[int]]]:
-        """For each query, the lowest cell score it accepts and the blocks that hold such cells."""
-        wanted, lowest, blocks = int(np.ceil(share * self.held.sum())), [], []
+    def walks(self, rows: np.ndarray, share: float, least: int) -> tuple[list[float], list[list[int]]]:
+        """For each query, the lowest cell score it accepts and the blocks that hold such cells.
+
+        A walk covers ``share`` of all vectors, and ``least`` vectors if there are as many.
+        """
+        wanted, lowest, blocks = max(int(np.ceil(share * self.held.sum())), least), [], []
         for a, b in zip(*self.scores(rows)):
             lowest.append(walk_threshold(a, b, self.held.reshape(len(a), -1), wanted))
             visited = ((a[:, None] + b).ravel() >= lowest[-1] - 1e-9 * abs(lowest[-1])) & (self.held > 0)
@@ -171,7 +174,7 @@ def nearest_vectors(
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                lowest, blocks = index.walks(matrix(batch["vector"]), visited_share)
+                lowest, blocks = index.walks(matrix(batch["vector"]), visited_share, neighbours + 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"], batch["vector"], pa.array(lowest), pa.array(blocks, pa.list_(pa.int64()))],
                     ["id", "vector", "lowest", "blocks"],

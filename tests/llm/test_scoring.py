@@ -156,3 +156,10 @@ def test_nearest_vectors_recall_and_order(spark):
         hits += len(set(np.argsort(-scores[query])[:20]) & set(rows.vec_id))
     assert found.query_id.nunique() == 75 and hits / (20 * 75) >= 0.9
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_small_tables_give_all_neighbours_due(spark):
+    rows = np.random.default_rng(3).standard_normal((30, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")
+    found = nearest_vectors(table, table).groupBy("query_id").count().collect()
+    assert sorted(map(tuple, found)) == [(i, 20) for i in range(30)]
