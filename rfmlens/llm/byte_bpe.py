@@ -32,9 +32,12 @@ CACHED_WORDS = 400_000
 #: Longer pre-tokens are merged with a heap instead of a matrix row.
 LONGEST_ROW = 1024
 NO_RANK = np.iinfo(np.int32).max
+#: Characters of white space from which a run is encoded apart from its text.
+LONG_SPACE = 1 << 16
 
 _SPACE_THEN_SPACE = re.compile(r" (?:\s|$)")
 _SPACE_THEN_WORD = re.compile(r" (?=\S)")
+_LONG_SPACE_RUN = regex.compile(rf"\s{{{LONG_SPACE},}}")
 split_text = regex.compile(SPLIT_PATTERN).findall
 
 
@@ -280,13 +283,34 @@ def split_word(word: str) -> list[str]:
     return split_text(word)
 
 
-@lru_cache(maxsize=2)
-def compiled_encoding(path: str) -> tiktoken.Encoding:
-    """The same vocabulary in a compiled library, for jobs that only need the ids."""
+@lru_cache(maxsize=4)
+def _compiled(path: str, pattern: str) -> tiktoken.Encoding:
     own = encoder(path)
     special = own.special
     ranks = {token: i for i, token in enumerate(own.tokens) if token and i not in special.values()}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+def compiled_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text by a compiled library, for jobs that need nothing else.
+
+    The library's pattern overflows its stack on very long runs of white space. Those are cut
+    out where the pattern would end its match, and merged as one piece each.
+    """
+    tokens = _compiled(path, SPLIT_PATTERN)
+    if len(text) < LONG_SPACE or not _LONG_SPACE_RUN.search(text):
+        return tokens.encode_to_numpy(text, allowed_special="all")
+    special = encoder(path).special_split
+    found = []
+    for part in special.split(text) if special else [text]:
+        at = 0
+        for run in _LONG_SPACE_RUN.finditer(part):
+            end = run.end() if run.end() == len(part) else run.end() - 1
+            found.append(tokens.encode_to_numpy(part[at : run.start()], allowed_special="all"))
+            found.append(_compiled(path, "(?s).+").encode_to_numpy(part[run.start() : end], disallowed_special=()))
+            at = end
+        found.append(tokens.encode_to_numpy(part[at:], allowed_special="all"))
+    return np.concatenate(found)
 
 
 def decode_column(ids: Column, vocabulary: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm.byte_bpe import compiled_encoding, tokenizer_file
+from rfmlens.llm.byte_bpe import compiled_ids, tokenizer_file
 from rfmlens.llm.common import read_table, slices
 
 SEQUENCE_LENGTH = 1024
@@ -83,19 +83,18 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = compiled_encoding(vocabulary)
         bins = OpenBins(sequence_length, open_sequences)
         first_sequence = TaskContext.get().partitionId() << 36
         for batch in batches:
             for part in slices(batch, "text", WINDOW_BYTES):
-                yield _pack_window(part, tokens, bins, first_sequence, end_id)
+                yield _pack_window(part, vocabulary, bins, first_sequence, end_id)
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
 
 
-def _pack_window(part: pa.RecordBatch, tokens, bins: OpenBins, first_sequence: int, end_id: int) -> pa.RecordBatch:
+def _pack_window(part: pa.RecordBatch, vocabulary: str, bins: OpenBins, first_sequence: int, end_id: int) -> pa.RecordBatch:
     size = bins.size
-    ids = [np.append(tokens.encode_to_numpy(t or "", allowed_special="all"), end_id).astype("<u4") for t in part["text"].to_pylist()]
+    ids = [np.append(compiled_ids(t or "", vocabulary), end_id).astype("<u4") for t in part["text"].to_pylist()]
     totals = np.fromiter(map(len, ids), np.int64, len(ids))
     counts = -(-totals // size)
     row = np.repeat(np.arange(len(ids)), counts)

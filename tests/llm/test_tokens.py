@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from rfmlens.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoder, encode_documents, encoder, tokenizer_file
+from rfmlens.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoder, compiled_ids, encode_documents, encoder, tokenizer_file
 from rfmlens.llm.packing import OpenBins, pack_documents
 from rfmlens.llm.token_counts import count_tokens
 
@@ -44,6 +44,13 @@ def test_ids_equal_those_of_the_json_file_library():
     assert BytePairEncoder(path).encode(texts) == [np.array(e.ids, "<i4").tobytes() for e in expected]
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "a", "\u3000\n"])
+def test_very_long_runs_are_encoded_like_short_ones(run):
+    path = tokenizer_file("byte_bpe_50k.json")
+    text = f"one{run * (3_000_000 // len(run))}<|endoftext|>{run * 100_000}two{run * 70_000}"
+    assert compiled_ids(text, path).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_encoding_round_trip(docs):
     rows = encode_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken")).collect()
     assert sorted(bytes(r["decoded"]) for r in rows) == sorted((r["text"] or "").encode() for r in docs.collect())
