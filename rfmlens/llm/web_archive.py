@@ -106,11 +106,12 @@ def mark_revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> Da
     Of equal payloads of at least ``least_bytes`` the one with the smallest ``page_id`` is a response,
     as are rows that repeat it; the others revisit it. A payload that only rows without ``page_id`` hold
     has no record to refer to, so all of them are responses. Only digests are shuffled to find repeated
-    payloads; Spark then broadcasts those if they are few, and splits the rows of a common one if not.
+    payloads. Those are stored, so that Spark knows their size: it broadcasts them if they are few and
+    pages stay where they are; if not, it splits the pages of a common payload.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     described = pages.select("page_id", "url", "html", F.octet_length(payload).cast("bigint").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest"))
-    repeated = (
+    repeated = stored(
         described.where(F.col("payload_bytes") >= least_bytes)
         .groupBy("payload_digest")
         .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
