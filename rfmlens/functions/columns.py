@@ -6,6 +6,7 @@ whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 import unicodedata
 from functools import lru_cache
@@ -45,6 +46,11 @@ def parse_invoice_time(c: str | Column) -> Column:
     return F.when(c.rlike(ISO_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def time_literal(time: dt.datetime | str | None) -> Column:
+    """A given time as TIMESTAMP_NTZ. It travels as text, since Spark would move a datetime from the machine's time zone to the session's."""
+    return F.lit(None if time is None else str(time)).cast("timestamp_ntz")
+
+
 def price_decimal(c: str | Column) -> Column:
     """Unit price as DECIMAL(18,4); NaN becomes null."""
     return nan_to_null(c).cast("decimal(18,4)")

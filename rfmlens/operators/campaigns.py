@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rfmlens.functions.columns import time_literal
 from rfmlens.operators import segments
 
 
 def assign_customers(clean: DataFrame, start: dt.datetime | None, treated: Column) -> DataFrame:
     """Customers known before ``start``, with their segment at that time and whether they are treated."""
-    before = clean.where(F.col("invoice_date") < F.lit(start).cast("timestamp_ntz"))
+    before = clean.where(F.col("invoice_date") < time_literal(start))
     return segments.segment_customers_from_clean(before, start).select("customer_id", "segment", treated.alias("treated"))
 
 
@@ -22,7 +23,7 @@ def uplift_by_segment(clean: DataFrame, assignment: DataFrame, start: dt.datetim
     Customers who bought nothing count with 0. A mean is null for an empty group, and the
     standard error where a group has fewer than two customers.
     """
-    after = clean.where(F.col("invoice_date") >= F.lit(start).cast("timestamp_ntz"))
+    after = clean.where(F.col("invoice_date") >= time_literal(start))
     spend = after.groupBy("customer_id").agg(F.sum("total_price").cast("double").alias("spend"))
     outcome = F.coalesce("spend", F.lit(0.0))
     groups = {"treated": F.when(F.col("treated"), outcome), "control": F.when(~F.col("treated"), outcome)}

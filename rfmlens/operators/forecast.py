@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rfmlens.functions.columns import floor_days_between
+from rfmlens.functions.columns import floor_days_between, time_literal
 
 HORIZON = dt.timedelta(days=90)
 TERMS = ["one", "recency", "frequency", "monetary"]
@@ -27,7 +27,7 @@ def features_as_of(clean: DataFrame, times: list[dt.datetime]) -> DataFrame:
     date = F.col("invoice_date")
     by_invoice, by_customer, rows = [], [], []
     for i, time in enumerate(times):
-        now, end = (F.lit(t).cast("timestamp_ntz") for t in (time, time + HORIZON))
+        now, end = (time_literal(t) for t in (time, time + HORIZON))
         by_invoice += [
             F.max(F.when(date < now, date)).alias(f"last{i}"),
             F.sum(F.when(date < now, F.col("total_price"))).alias(f"spend{i}"),

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rfmlens.functions.columns import floor_days_between
+from rfmlens.functions.columns import floor_days_between, time_literal
 from rfmlens.session import settled
 
 
@@ -54,14 +54,14 @@ def snapshot_column(activity: DataFrame, snapshot: dt.datetime | str | None = No
     lines are not scanned a second time.
     """
     if snapshot is not None:
-        return F.lit(snapshot).cast("timestamp_ntz")
+        return time_literal(snapshot)
     return activity.select(F.max("last_purchase") + one_day()).scalar()
 
 
 def analysis_date(clean: DataFrame, snapshot: dt.datetime | str | None = None) -> DataFrame:
     """One row holding the snapshot time recency is measured against."""
     if snapshot is not None:
-        return clean.sparkSession.range(1).select(F.lit(snapshot).cast("timestamp_ntz").alias("snapshot"))
+        return clean.sparkSession.range(1).select(time_literal(snapshot).alias("snapshot"))
     return clean.agg((F.max("invoice_date") + one_day()).cast("timestamp_ntz").alias("snapshot"))
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rfmlens.functions.columns import time_literal
 from rfmlens.operators import (
     approx,
     campaigns,
@@ -418,7 +419,7 @@ def forecast_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     end = rfm.analysis_date(clean).first()["snapshot"] or dt.datetime(1970, 1, 1)
     times = [end - 2 * forecast.HORIZON, end - forecast.HORIZON, end]
     known = settled(forecast.features_as_of(clean, times))
-    at = [known.where(F.col("as_of") == F.lit(t).cast("timestamp_ntz")) for t in times]
+    at = [known.where(F.col("as_of") == time_literal(t)) for t in times]
     models = [forecast.fit_spend_model(rows) for rows in at[:2]]
     past = forecast.forecast_spend(at[1], models[0])
     coming = forecast.forecast_spend(at[2].withColumn("actual_spend", F.lit(None).cast("decimal(38,4)")), models[1])

@@ -2,11 +2,12 @@
 
 import datetime as dt
 import hashlib
+import time
 
 import numpy as np
 import pytest
 
-from rfmlens.operators import features, segments
+from rfmlens.operators import features, rfm, segments
 from rfmlens.plans import jobs, runs
 
 QUARTER = dt.timedelta(days=90)
@@ -79,3 +80,28 @@ def test_kmeans_from_a_fixed_start(spark, small_dir):
         rows = got[got.k == k].set_index("customer_id").loc[z.customer_id]
         assert rows.cluster.tolist() == own.tolist()
         assert np.allclose(rows[["centre_recency", "centre_frequency", "centre_monetary"]], centres[own], atol=2e-9)
+
+
+def test_results_do_not_depend_on_the_machines_time_zone(spark, small_dir, monkeypatch):
+    def results():
+        clean = jobs.clean_lines(spark, small_dir)
+        given = dt.datetime(2024, 6, 30, 23, 30)
+        return [
+            sorted(map(tuple, found.collect()), key=str)
+            for found in (
+                rfm.analysis_date(clean, given),
+                rfm.compute_rfm(clean, given),
+                runs.campaign_uplift(spark, small_dir),
+                runs.forecast_customer_spend(spark, small_dir).select("as_of", "customer_id", "recency", "frequency", "actual_spend"),
+            )
+        ]
+
+    usual = results()
+    assert usual[0] == [(dt.datetime(2024, 6, 30, 23, 30),)]
+    try:
+        monkeypatch.setenv("TZ", "Asia/Tokyo")
+        time.tzset()
+        assert results() == usual
+    finally:
+        monkeypatch.undo()
+        time.tzset()
