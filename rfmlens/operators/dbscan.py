@@ -1,228 +1,192 @@
-"""DBSCAN over the standardised features as Spark joins, groups and iterations.
-
-Neighbour search uses a grid of cells of side eps / sqrt(d) (Gan and Tao,
-SIGMOD 2015): every point of a cell lies within eps of every other, and a
-neighbour of a point lies at most ceil(sqrt(d)) cells away on each axis.
-
-1. Cells are gathered into blocks of ``BLOCK_CELLS`` cells per axis. The
-   candidates of a block are the points of the block widened by the neighbour
-   reach, so a point is copied to at most 2^d blocks. Both sides are split into
-   chunks of at most ``CHUNK_ROWS`` points by a hash of the customer number.
-2. Every (block chunk, candidate chunk) pair is one pandas group holding at
-   most two chunks. NumPy computes its distances and returns only per-point
-   neighbour counts, so no pair of points is ever a row.
-3. A second pass over the same groups, with counts attached, returns for each
-   pair of neighbouring cells the best core level of a linking pair (the
-   smallest neighbour count of the two points), and for each point the best
-   core level it can reach in each neighbouring cell. One pass serves every
-   ``min_samples`` value.
-4. Clusters are connected components of the graph of core cells, found by
-   min-label propagation with pointer jumping; every grid setting runs in the
-   same iterations, and labels are checkpointed to cut the lineage.
-5. Components are numbered by their smallest core customer number; a border
-   point joins the lowest-numbered cluster it reaches; the rest are noise (-1).
+"""DBSCAN over a few standardised features as Spark joins, aggregates and iterations.
+
+Customers at the same place are one spot, and spots fall into cells whose points all lie within eps
+of each other (Gan and Tao, SIGMOD 2015). That leaves little to measure:
+
+1. In a dense cell, one with as many customers as the largest ``min_samples``, everyone is core.
+   Only spots of the other cells look for neighbours, and a cell holds few of those.
+2. Two dense cells are linked if any of their points are within eps. Trees of tight boxes
+   (``rfmlens.operators.boxes``) settle most pairs without a distance; a linked pair is not looked
+   at again.
+3. Clusters are connected components of the graph of core cells, found by min-label propagation with
+   pointer jumping; every grid setting runs in the same iterations.
+4. Components are numbered by their smallest core customer number; a border point joins the
+   lowest-numbered cluster it reaches; the rest are noise (-1).
+
+``core_points`` needs every neighbour counted. The same trees add boxes that lie wholly within eps as
+one number.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rfmlens.session import ensure_checkpoint_dir, settled
+from rfmlens.operators import boxes
+from rfmlens.session import settled
 
 EPS_GRID = [0.3, 0.5, 0.7, 1.0, 1.5]
 MIN_SAMPLES_GRID = [3, 5, 10, 15]
-CHUNK_ROWS = 2048
-BLOCK_CELLS = 4
 CELL_BITS = 21
+#: Cells a neighbour can be away on one axis, for up to three features.
+REACH = 2
+#: Cells are this much smaller than eps allows, so that rounding never puts points farther apart into one.
+SHRINK = 1 - 1e-9
+#: Edges between cells that a task holds while it contracts them.
+HELD_EDGES = 1_000_000
 
 
-def _offsets(d: int) -> list[tuple[int, ...]]:
-    r = math.ceil(math.sqrt(d))
-    return list(itertools.product(range(-r, r + 1), repeat=d))
+def _axes(count: int) -> list[str]:
+    if count > 3:
+        raise ValueError("grid DBSCAN supports up to three features")
+    return [f"x{i}" for i in range(count)]
 
 
-def _pack(cols: list[F.Column]) -> F.Column:
-    """One BIGINT per cell (up to three axes, 21 bits each)."""
-    off = 1 << (CELL_BITS - 1)
-    packed = F.lit(0).cast("long")
-    for c in cols:
-        packed = F.shiftleft(packed, CELL_BITS).bitwiseOR(c + off)
-    return packed
+def _spots(z: DataFrame, features: list[str], id_col: str) -> DataFrame:
+    """Distinct places with their smallest customer (``id``) and how many are there (``weight``)."""
+    at = [F.col(f).cast("double").alias(x) for f, x in zip(features, _axes(len(features)))]
+    return z.groupBy(*at).agg(F.min(id_col).cast("bigint").alias("id"), F.count("*").alias("weight"))
 
 
-def _points_per_eps(z: DataFrame, features: list[str], eps_list: list[float], id_col: str) -> DataFrame:
-    """(e, _id, _x0.., _c0.., _cell) for each eps index e: the point's cell on that eps's grid."""
-    d = len(features)
-    if d > 3:
-        raise ValueError("grid DBSCAN supports up to three features")
-    eps_arr = F.array(*[F.struct(F.lit(i).alias("e"), F.lit(float(v)).alias("eps")) for i, v in enumerate(eps_list)])
-    base = z.select(
-        F.col(id_col).cast("long").alias("_id"),
-        *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)],
-        F.explode(eps_arr).alias("_g"),
-    )
-    side = F.col("_g.eps") / F.lit(math.sqrt(d))
-    cells = [F.floor(F.col(f"_x{i}") / side).cast("long").alias(f"_c{i}") for i in range(d)]
-    out = base.select(F.col("_g.e").alias("e"), "_id", *[f"_x{i}" for i in range(d)], *cells)
-    return out.withColumn("_cell", _pack([F.col(f"_c{i}") for i in range(d)]))
+def _in_cells(spots: DataFrame, axes: list[str], eps_list: list[float]) -> DataFrame:
+    """Every spot once per eps (``e`` numbers them), with its cell packed into one BIGINT."""
+    cell = F.lit(0).cast("bigint")
+    for x in axes:
+        place = F.floor(F.col(x) / (F.col("eps") / math.sqrt(len(axes)) * SHRINK)).cast("bigint")
+        cell = F.shiftleft(cell, CELL_BITS).bitwiseOR(place + (1 << (CELL_BITS - 1)))
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("e"), F.lit(float(eps)).alias("eps")) for i, eps in enumerate(eps_list)]))
+    return spots.withColumn("_at", each).select("*", "_at.*").withColumn("cell", cell).drop("_at")
+
+
+def _around(dimensions: int) -> list[int]:
+    """What to add to a packed cell to get each cell that can hold neighbours of its points, but for itself."""
+    steps = itertools.product(range(-REACH, REACH + 1), repeat=dimensions)
+    packed = [sum(step << (CELL_BITS * i) for i, step in enumerate(reversed(offsets))) for offsets in steps]
+    return [delta for delta in packed if delta]
+
 
+def _neighbouring(cell: Column, deltas: list[int]) -> Column:
+    return F.explode(F.transform(F.array(*[F.lit(d).cast("bigint") for d in deltas]), lambda d: cell + d))
 
-def _reach(d: int) -> int:
-    """Cells a neighbour can be away on one axis."""
-    return math.ceil(math.sqrt(d))
 
+def _pairs_of_cells(tree: boxes.BoxTree, deltas: list[int], dimensions: int) -> DataFrame:
+    """First boxes of all cells that lie ``deltas`` apart and near enough to hold neighbours."""
+    roots = tree.nodes.where("path = ''")
+    a = boxes.boxed(roots, "a", ["cell"]).withColumn("cell_b", _neighbouring(F.col("cell_a"), deltas))
+    return a.join(boxes.boxed(roots, "b", ["cell"]), ["e", "eps", "cell_b"])
 
-def _pair_groups(points: DataFrame, d: int, extra: list[str]) -> DataFrame:
-    """Rows of every group: side 0 = points of a block of cells, 1 = candidates around it.
 
-    A block is ``BLOCK_CELLS`` cells per axis; its candidates are the points
-    of the block widened by the neighbour reach on every side, so each point
-    is a candidate of at most 2^d blocks. Both sides are split into chunks of
-    at most ``CHUNK_ROWS`` points. Group key (e, _gblock, _ga, _gb).
+def _linked_dense_cells(spots: DataFrame, axes: list[str]) -> DataFrame:
+    """(e, cell, other) for pairs of cells, ``other`` the larger, that hold two points within eps."""
+    tree = boxes.grow_trees(spots, ["e", "eps", "cell"], axes)
+    shared, d = ["e", "eps"], len(axes)
+    pairs, linked = _pairs_of_cells(tree, [delta for delta in _around(d) if delta > 0], d), None
+    while True:
+        measured = pairs.where(boxes.nearest_gap(d) <= F.col("eps")).withColumn("within", boxes.farthest_gap(d) <= F.col("eps"))
+        measured = settled(measured.withColumn("within", F.max("within").over(Window.partitionBy("e", "cell_a", "cell_b"))))
+        leaves = F.col("box_a.leaf") & F.col("box_b.leaf")
+        compared = boxes.compared_leaves(measured.where(~F.col("within") & leaves), tree, shared, d, F.col("eps"))
+        found = measured.where("within").unionByName(compared.where(F.exists("near", lambda n: n > 0)), allowMissingColumns=True)
+        found = settled(found.select("e", "cell_a", "cell_b").distinct())
+        linked = found if linked is None else linked.unionByName(found)
+        unsettled = settled(measured.where(~leaves).join(found, ["e", "cell_a", "cell_b"], "left_anti").drop("within"))
+        if unsettled.isEmpty():
+            return linked.select("e", F.col("cell_a").alias("cell"), F.col("cell_b").alias("other"))
+        pairs = boxes.split_pairs(unsettled, tree, shared)
+
+
+def _neighbours_of_sparse(spots: DataFrame, axes: list[str]) -> DataFrame:
+    """For each spot of a sparse cell and each other cell: customers within eps, and the spots if that cell is sparse too.
+
+    Spots stream past the few of a sparse cell in a join; what is kept is a row per spot and cell.
     """
-    r = _reach(d)
-    g = BLOCK_CELLS
-    block = [F.floor(F.col(f"_c{i}") / g).cast("long") for i in range(d)]
-    keyed = points.withColumn("_block", _pack(block))
-    own_cnt = keyed.groupBy("e", "_block").agg(F.count(F.lit(1)).alias("_n_own"))
-    spans = []
-    for i in range(d):
-        lo = F.ceil((F.col(f"_c{i}") - (g - 1) - r) / g).cast("long")
-        hi = F.floor((F.col(f"_c{i}") + r) / g).cast("long")
-        spans.append(F.sequence(lo, hi))
-    cand = points
-    for i in range(d):
-        cand = cand.withColumn(f"_b{i}", F.explode(spans[i]))
-    cand = cand.withColumn("_block", _pack([F.col(f"_b{i}") for i in range(d)]))
-    cand_cnt = cand.groupBy("e", "_block").agg(F.count(F.lit(1)).alias("_n_cand"))
-    chunks = own_cnt.join(cand_cnt, ["e", "_block"]).select(
-        "e", "_block",
-        F.greatest(F.lit(1), F.ceil(F.col("_n_own") / F.lit(CHUNK_ROWS))).cast("int").alias("_chunks"),
-        F.greatest(F.lit(1), F.ceil(F.col("_n_cand") / F.lit(CHUNK_ROWS))).cast("int").alias("_cchunks"),
-    )
-    carried = ["_id", "_cell", *[f"_x{i}" for i in range(d)], *extra]
-    own = keyed.join(chunks, ["e", "_block"]).select(
-        "e", F.col("_block").alias("_gblock"),
-        F.pmod(F.xxhash64("_id"), F.col("_chunks")).cast("int").alias("_ga"),
-        F.explode(F.sequence(F.lit(0), F.col("_cchunks") - 1)).alias("_gb"),
-        F.lit(0).alias("_side"), *carried,
+    d = len(axes)
+    cells = settled(spots.groupBy("e", "eps", "cell", "dense").agg(F.array(*[F.min(x) for x in axes]).alias("lo"), F.array(*[F.max(x) for x in axes]).alias("hi")))
+    own = cells.where("not dense").select("e", "eps", "cell", F.struct("lo", "hi").alias("box_a")).withColumn("other", _neighbouring(F.col("cell"), _around(d)))
+    there = cells.select("e", F.col("cell").alias("other"), F.struct("lo", "hi").alias("box_b"))
+    pairs = own.join(there, ["e", "other"]).where(boxes.nearest_gap(d) <= F.col("eps")).select("e", "eps", "cell", "other")
+    sparse = spots.where("not dense").select("e", "id", "cell", *[F.col(x).alias(f"own_{x}") for x in axes])
+    near = spots.select("e", F.col("cell").alias("other"), *axes, "weight", F.when(~F.col("dense"), F.col("id")).alias("near_id"))
+    close = boxes.distance([F.col(f"own_{x}") for x in axes], [F.col(x) for x in axes]) <= F.col("eps")
+    return pairs.join(sparse, ["e", "cell"]).join(near, ["e", "other"]).where(close).groupBy("e", "id", "cell", "other").agg(
+        F.sum("weight").alias("held"), F.collect_list("near_id").alias("near_ids")
     )
-    cands = cand.join(chunks, ["e", "_block"]).select(
-        "e", F.col("_block").alias("_gblock"),
-        F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_ga"),
-        F.pmod(F.xxhash64("_id"), F.col("_cchunks")).cast("int").alias("_gb"),
-        F.lit(1).alias("_side"), *carried,
+
+
+def _core_levels_and_links(spots: DataFrame, axes: list[str], most: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What every ``min_samples`` up to ``most`` needs to know.
+
+    Returns the spots with ``level``, their neighbours counted up to ``most``; links (e, cell, other, level),
+    where ``level`` is the largest ``min_samples`` for which two core points link the cells; and reach (e, id,
+    other, level), the largest for which a spot of a sparse cell has a core point of that cell within eps.
+    """
+    held = spots.groupBy("e", "cell").agg(F.sum("weight").alias("in_cell"))
+    spots = settled(spots.join(held, ["e", "cell"]).withColumn("dense", F.col("in_cell") >= most))
+    near = settled(_neighbours_of_sparse(spots, axes))
+    around = near.groupBy("e", "id").agg(F.sum("held").alias("around"))
+    level = F.least(F.col("in_cell") + F.coalesce("around", F.lit(0)), F.lit(most))
+    levels = settled(spots.join(around, ["e", "id"], "left").select("e", "id", "cell", "dense", level.alias("level")))
+    sparse = levels.where("not dense")
+    # A cell without listed spots is dense: all of its points are core.
+    pairs = near.select("e", "id", "cell", "other", F.explode_outer("near_ids").alias("near_id"))
+    pairs = pairs.join(sparse.select("e", "id", F.col("level").alias("own")), ["e", "id"])
+    pairs = pairs.join(sparse.select("e", F.col("id").alias("near_id"), F.col("level").alias("their")), ["e", "near_id"], "left")
+    pairs = settled(pairs.withColumn("their", F.coalesce("their", F.lit(most))))
+    in_own = sparse.groupBy("e", "cell").agg(F.max("level").alias("level"))
+    reach = pairs.groupBy("e", "id", "other").agg(F.max("their").alias("level")).unionByName(
+        sparse.select("e", "id", "cell").join(in_own, ["e", "cell"]).select("e", "id", F.col("cell").alias("other"), "level")
     )
-    return own.unionByName(cands)
-
-
-def _count_fn(d: int, eps_list: list[float]):
-    def near_blocks(xo, xc, eps, step=512):
-        for s in range(0, len(xo), step):
-            diff = xo[s:s + step, None, :] - xc[None, :, :]
-            yield s, np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)) <= eps
-
-    def count(pdf: pd.DataFrame) -> pd.DataFrame:
-        own = pdf[pdf["_side"] == 0]
-        cand = pdf[pdf["_side"] == 1]
-        if own.empty or cand.empty:
-            return pd.DataFrame({"e": pd.Series([], dtype="int32"), "_id": pd.Series([], dtype="int64"),
-                                 "_n": pd.Series([], dtype="int64")})
-        eps = eps_list[int(pdf["e"].iloc[0])]
-        xo = own[[f"_x{i}" for i in range(d)]].to_numpy(np.float64)
-        xc = cand[[f"_x{i}" for i in range(d)]].to_numpy(np.float64)
-        counts = np.zeros(len(xo), dtype=np.int64)
-        for s, near in near_blocks(xo, xc, eps):
-            counts[s:s + near.shape[0]] = near.sum(axis=1)
-        return pd.DataFrame({"e": own["e"].to_numpy(np.int32), "_id": own["_id"].to_numpy(np.int64), "_n": counts})
-
-    return count
-
-
-def _link_fn(d: int, eps_list: list[float], max_min_samples: int):
-    def near_blocks(xo, xc, eps, step=512):
-        for s in range(0, len(xo), step):
-            diff = xo[s:s + step, None, :] - xc[None, :, :]
-            yield s, np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)) <= eps
-
-    empty = {"_kind": pd.Series([], dtype="int32"), "e": pd.Series([], dtype="int32"),
-             "_key": pd.Series([], dtype="int64"), "_other": pd.Series([], dtype="int64"),
-             "_level": pd.Series([], dtype="int64")}
-
-    def link(pdf: pd.DataFrame) -> pd.DataFrame:
-        own = pdf[pdf["_side"] == 0]
-        cand = pdf[pdf["_side"] == 1]
-        if own.empty or cand.empty:
-            return pd.DataFrame(empty)
-        e = int(pdf["e"].iloc[0])
-        eps = eps_list[e]
-        xo = own[[f"_x{i}" for i in range(d)]].to_numpy(np.float64)
-        xc = cand[[f"_x{i}" for i in range(d)]].to_numpy(np.float64)
-        no = own["_n"].to_numpy(np.int64)
-        nc = cand["_n"].to_numpy(np.int64)
-        ids = own["_id"].to_numpy(np.int64)
-        own_cells = own["_cell"].to_numpy(np.int64)
-        cand_cells = cand["_cell"].to_numpy(np.int64)
-        reach_parts, edge_parts = [], []
-        for s, near in near_blocks(xo, xc, eps):
-            ii, jj = np.nonzero(near)
-            ii = ii + s
-            if len(ii) == 0:
-                continue
-            pairs = pd.DataFrame({"i": ii, "oc": own_cells[ii], "cc": cand_cells[jj], "nc": nc[jj],
-                                  "lvl": np.minimum(no[ii], nc[jj])})
-            border = pairs[no[ii] < max_min_samples]
-            if len(border):
-                reach_parts.append(border.groupby(["i", "cc"], sort=False)["nc"].max().reset_index())
-            cross = pairs[pairs["oc"] != pairs["cc"]]
-            if len(cross):
-                edge_parts.append(cross.groupby(["oc", "cc"], sort=False)["lvl"].max().reset_index())
-        reach = pd.concat(reach_parts, ignore_index=True) if reach_parts else pd.DataFrame({"i": [], "cc": [], "nc": []})
-        edges = (pd.concat(edge_parts, ignore_index=True).groupby(["oc", "cc"], sort=False)["lvl"].max().reset_index()
-                 if edge_parts else pd.DataFrame({"oc": [], "cc": [], "lvl": []}))
-        kind = np.concatenate([np.ones(len(reach), np.int32), np.zeros(len(edges), np.int32)])
-        key = np.concatenate([ids[reach["i"].to_numpy(np.int64)], edges["oc"].to_numpy(np.int64)])
-        other = np.concatenate([reach["cc"].to_numpy(np.int64), edges["cc"].to_numpy(np.int64)])
-        level = np.concatenate([reach["nc"].to_numpy(np.int64), edges["lvl"].to_numpy(np.int64)])
-        return pd.DataFrame({"_kind": kind, "e": np.full(len(kind), e, np.int32), "_key": key,
-                             "_other": other, "_level": level})
-
-    return link
-
-
-COUNT_SCHEMA = T.StructType([
-    T.StructField("e", T.IntegerType()), T.StructField("_id", T.LongType()), T.StructField("_n", T.LongType()),
-])
-LINK_SCHEMA = T.StructType([
-    T.StructField("_kind", T.IntegerType()), T.StructField("e", T.IntegerType()),
-    T.StructField("_key", T.LongType()), T.StructField("_other", T.LongType()), T.StructField("_level", T.LongType()),
-])
-GROUP_KEY = ["e", "_gblock", "_ga", "_gb"]
-
-
-def neighbour_counts(z: DataFrame, features: list[str], eps_list: list[float],
-                     id_col: str = "customer_id") -> DataFrame:
-    """(e, _id, _cell, coordinates..., _n): neighbours within eps_list[e], the point itself included."""
-    d = len(features)
-    points = settled(_points_per_eps(z, features, eps_list, id_col))
-    groups = _pair_groups(points, d, [])
-    counts = groups.groupBy(*GROUP_KEY).applyInPandas(_count_fn(d, eps_list), COUNT_SCHEMA) \
-        .groupBy("e", "_id").agg(F.sum("_n").alias("_n"))
-    return points.join(counts, ["e", "_id"])
+    links = pairs.groupBy("e", "cell", "other").agg(F.max(F.least("own", "their")).alias("level"))
+    dense = _linked_dense_cells(spots.where("dense").drop("in_cell", "dense"), axes).withColumn("level", F.lit(most).cast("bigint"))
+    return levels, links.unionByName(dense), reach
+
+
+def _contracted(setting: np.ndarray, src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One edge from every vertex to the smallest vertex that these edges connect it with."""
+    ends = np.empty(2 * len(src), [("setting", np.int32), ("v", np.int64)])
+    ends["setting"], ends["v"] = np.tile(setting, 2), np.concatenate([src, dst])
+    vertices, place = np.unique(ends, return_inverse=True)
+    a, b = np.split(place, 2)
+    smallest = np.arange(len(vertices))
+    while True:
+        low, after = np.minimum(smallest[a], smallest[b]), smallest.copy()
+        np.minimum.at(after, smallest[a], low)
+        np.minimum.at(after, smallest[b], low)
+        after = after[after]
+        if (after == smallest).all():
+            linked = np.flatnonzero(smallest != np.arange(len(vertices)))
+            return vertices["setting"][linked], vertices["v"][linked], vertices["v"][smallest[linked]]
+        smallest = after
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract the edges of a task as they come, holding ``HELD_EDGES`` or a few more at most."""
+    names = ["setting", "src", "dst"]
+    held = [np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)]
+    for batch in batches:
+        held = _contracted(*(np.concatenate([old, batch[c].to_numpy()]) for old, c in zip(held, names)))
+        if len(held[0]) > HELD_EDGES:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names)
+            held = [c[:0] for c in held]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names)
 
 
 def _components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(setting, v, comp): the smallest vertex id of each vertex's connected component."""
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = vertices.select("setting", "v", F.col("v").alias("comp")).checkpoint()
+    """(setting, v, comp): the smallest vertex id of each vertex's connected component.
+
+    Tasks first contract the edges they hold to stars, before and after those of a setting meet. That
+    leaves an edge per vertex, or a few where a setting has very many, so labels have a short way to go.
+    """
+    for _ in range(2):
+        edges = edges.mapInArrow(_stars, "setting int, src bigint, dst bigint").repartition("setting")
+    edges = settled(edges.unionByName(edges.select("setting", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    labels = settled(vertices.select("setting", "v", F.col("v").alias("comp")))
     while True:
         nbr = edges.join(labels.withColumnRenamed("v", "dst").withColumnRenamed("comp", "_nc"), ["setting", "dst"]) \
             .groupBy("setting", F.col("src").alias("v")).agg(F.min("_nc").alias("_nmin"))
@@ -231,7 +195,8 @@ def _components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         )
         jump = step.join(
             step.select("setting", F.col("v").alias("comp"), F.col("comp").alias("_jc")), ["setting", "comp"], "left"
-        ).select("setting", "v", F.least("comp", F.coalesce("_jc", "comp")).alias("comp")).checkpoint()
+        ).select("setting", "v", F.least("comp", F.coalesce("_jc", "comp")).alias("comp"))
+        jump = settled(jump)
         changed = jump.join(labels.withColumnRenamed("comp", "_old"), ["setting", "v"]) \
             .where(F.col("comp") != F.col("_old")).limit(1).count()
         labels = jump
@@ -245,57 +210,41 @@ def dbscan_grid_labels(z: DataFrame, features: list[str], eps_list: list[float]
 
     ``setting`` is the eps-major grid position.
     """
-    eps_list = eps_list or EPS_GRID
-    ms_list = min_samples_list or MIN_SAMPLES_GRID
-    d = len(features)
-    ensure_checkpoint_dir(z.sparkSession)
-    counted = neighbour_counts(z, features, eps_list, id_col).checkpoint()
-    groups = _pair_groups(counted, d, ["_n"])
-    links = groups.groupBy(*GROUP_KEY).applyInPandas(_link_fn(d, eps_list, max(ms_list)), LINK_SCHEMA).checkpoint()
-    grid = F.array(*[
-        F.struct(F.lit(ei * len(ms_list) + mi).alias("setting"), F.lit(int(ms)).alias("ms"))
-        for ei in range(len(eps_list)) for mi, ms in enumerate(ms_list)
-    ])
-    n_ms = len(ms_list)
-    # Settings of each eps index: grid positions e * n_ms .. e * n_ms + n_ms - 1.
-    per_setting = F.filter(grid, lambda g: (g["setting"] >= F.col("e") * n_ms) & (g["setting"] < (F.col("e") + 1) * n_ms))
-    pts = counted.select("e", "_id", "_cell", "_n", F.explode(per_setting).alias("_s")).select(
-        "e", "_id", "_cell", "_n", F.col("_s.setting").alias("setting"), F.col("_s.ms").alias("ms")
-    ).withColumn("is_core", F.col("_n") >= F.col("ms")).checkpoint()
-    core = pts.where("is_core")
-    vertices = core.select("setting", F.col("_cell").alias("v")).distinct()
-    edge_rows = links.where(F.col("_kind") == 0).select("e", F.col("_key").alias("a"), F.col("_other").alias("b"),
-                                                        "_level")
-    edge_rows = edge_rows.unionByName(edge_rows.select("e", F.col("b").alias("a"), F.col("a").alias("b"), "_level"))
-    edges = edge_rows.select("e", "a", "b", F.explode(per_setting).alias("_s")) \
-        .where(F.col("_level") >= F.col("_s.ms")) \
-        .select(F.col("_s.setting").alias("setting"), F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
-    comps = _components(vertices.checkpoint(), edges.checkpoint())
-    first_core = core.join(comps.withColumnRenamed("v", "_cell"), ["setting", "_cell"]) \
-        .groupBy("setting", "comp").agg(F.min("_id").alias("_first"))
-    numbered = first_core.select(
-        "setting", "comp",
-        (F.row_number().over(Window.partitionBy("setting").orderBy("_first")) - 1).cast("int").alias("cluster"),
+    eps_list, ms_list = eps_list or EPS_GRID, min_samples_list or MIN_SAMPLES_GRID
+    axes = _axes(len(features))
+    found = settled(_spots(z, features, id_col))
+    levels, links, reach = _core_levels_and_links(_in_cells(found, axes, eps_list), axes, max(ms_list))
+    grid = [
+        F.struct(F.lit(e).alias("e"), F.lit(e * len(ms_list) + m).alias("setting"), F.lit(float(eps)).alias("eps"), F.lit(int(ms)).alias("ms"))
+        for e, eps in enumerate(eps_list) for m, ms in enumerate(ms_list)
+    ]
+    settings = F.explode(F.filter(F.array(*grid), lambda s: s["e"] == F.col("e")))
+    at = settled(levels.select("*", settings.alias("s")).select("id", "cell", "s.*", (F.col("level") >= F.col("s.ms")).alias("is_core")))
+    core = at.where("is_core")
+    edges = links.select("cell", "other", "level", settings.alias("s")).where("level >= s.ms").select("s.setting", F.col("cell").alias("src"), F.col("other").alias("dst"))
+    cells = core.groupBy("setting", F.col("cell").alias("v")).agg(F.min("id").alias("first"))
+    joined = _components(cells.select("setting", "v"), edges).join(cells, ["setting", "v"])
+    numbered = joined.groupBy("setting", "comp").agg(F.min("first").alias("first")).select(
+        "setting", "comp", (F.row_number().over(Window.partitionBy("setting").orderBy("first")) - 1).alias("cluster")
     )
-    cell_cluster = comps.join(numbered, ["setting", "comp"]).select("setting", F.col("v").alias("_cell"), "cluster")
-    core_labels = core.join(cell_cluster, ["setting", "_cell"]).select("setting", "_id", "cluster")
-    reach = links.where(F.col("_kind") == 1).select("e", F.col("_key").alias("_id"), F.col("_other").alias("_cell"),
-                                                    "_level")
-    border = pts.where(~F.col("is_core")).select("e", "_id", "setting", "ms") \
-        .join(reach, ["e", "_id"]).where(F.col("_level") >= F.col("ms")) \
-        .join(cell_cluster, ["setting", "_cell"]) \
-        .groupBy("setting", "_id").agg(F.min("cluster").alias("cluster"))
-    labelled = core_labels.unionByName(border)
-    eps_arr = F.array(*[F.lit(float(v)) for v in eps_list])
-    ms_arr = F.array(*[F.lit(int(v)) for v in ms_list])
-    out = pts.select("setting", "_id").join(labelled, ["setting", "_id"], "left").select(
-        F.col("setting").cast("int"),
-        F.element_at(eps_arr, (F.col("setting") / n_ms).cast("int") + 1).alias("eps"),
-        F.element_at(ms_arr, F.pmod(F.col("setting"), F.lit(n_ms)) + 1).cast("int").alias("min_samples"),
-        F.col("_id").alias(id_col),
-        F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"),
+    cluster_of = settled(joined.join(numbered, ["setting", "comp"]).select("setting", F.col("v").alias("cell"), "cluster"))
+    border = (
+        at.where("not is_core").select("e", "id", "setting", "ms").join(reach, ["e", "id"]).where("level >= ms")
+        .join(cluster_of.withColumnRenamed("cell", "other"), ["setting", "other"])
+        .groupBy("setting", "id").agg(F.min("cluster").alias("reached"))
     )
-    return out
+    own = F.when(F.col("is_core"), F.col("cluster")).otherwise(F.col("reached"))
+    of_spot = (
+        at.join(cluster_of, ["setting", "cell"], "left").join(border, ["setting", "id"], "left")
+        .groupBy("id").agg(F.collect_list(F.struct("setting", "eps", F.col("ms").alias("min_samples"), F.coalesce(own, F.lit(-1)).cast("int").alias("cluster"))).alias("s"))
+    )
+    return _customers(z, features, found.join(of_spot, "id"), id_col, F.explode("s").alias("s")).select("s.setting", "s.eps", "s.min_samples", id_col, "s.cluster")
+
+
+def _customers(z: DataFrame, features: list[str], spots: DataFrame, id_col: str, *found: Column) -> DataFrame:
+    """Give every customer what was found for its spot."""
+    axes = _axes(len(features))
+    return z.select(F.col(id_col).cast("bigint").alias(id_col), *[F.col(f).cast("double").alias(x) for f, x in zip(features, axes)]).join(spots, axes).select(id_col, *found)
 
 
 def dbscan(z: DataFrame, features: list[str], eps: float = 0.7, min_samples: int = 5,
@@ -305,13 +254,46 @@ def dbscan(z: DataFrame, features: list[str], eps: float = 0.7, min_samples: int
     return labels.select(id_col, "cluster")
 
 
+def neighbour_counts(spots: DataFrame, axes: list[str], eps: float) -> DataFrame:
+    """Spots with ``neighbours``, the customers within eps, those of the spot included.
+
+    A box that lies wholly within eps of another gives all points there its weight at once. Each round
+    splits the pairs of boxes that the distance still cuts through; pairs of leaves are measured.
+    """
+    tree = boxes.grow_trees(_in_cells(spots, axes, [eps]), ["e", "eps", "cell"], axes)
+    shared, d = ["e", "eps"], len(axes)
+    own_cell = tree.nodes.where("path = ''").select("cell", "path", "weight")
+    whole, measured = [own_cell], []
+    pairs = _pairs_of_cells(tree, _around(d), d)
+    while True:
+        pairs = settled(pairs.where(boxes.nearest_gap(d) <= F.col("eps")).withColumn("within", boxes.farthest_gap(d) <= F.col("eps")))
+        whole.append(pairs.where("within").select(F.col("cell_a").alias("cell"), F.col("path_a").alias("path"), F.col("box_b.weight").alias("weight")))
+        leaves = F.col("box_a.leaf") & F.col("box_b.leaf")
+        compared = boxes.compared_leaves(pairs.where(~F.col("within") & leaves), tree, shared, d, F.col("eps"))
+        each = F.posexplode("near").alias("i", "weight")
+        measured.append(settled(compared.select("at_a", each).select(*[F.col("at_a")[F.col("i") * d + i].alias(x) for i, x in enumerate(axes)], "weight").groupBy(*axes).agg(F.sum("weight").alias("weight"))))
+        unsettled = pairs.where(~F.col("within") & ~leaves).drop("within")
+        if unsettled.isEmpty():
+            break
+        pairs = boxes.split_pairs(unsettled, tree, shared)
+    of_box = _united(whole).groupBy("cell", "path").agg(F.sum("weight").alias("weight"))
+    boxes_of = F.explode(F.transform(F.sequence(F.lit(0), F.length("path")), lambda n: F.substring("path", F.lit(1), n)))
+    by_box = tree.points.select(*axes, "cell", boxes_of.alias("path")).join(of_box, ["cell", "path"]).select(*axes, "weight")
+    return _united([by_box, *measured]).groupBy(*axes).agg(F.sum("weight").alias("neighbours"))
+
+
+def _united(tables: list[DataFrame]) -> DataFrame:
+    first, *others = tables
+    for other in others:
+        first = first.unionByName(other)
+    return first
+
+
 def core_points(z: DataFrame, features: list[str], eps: float = 0.7, min_samples: int = 5,
                 id_col: str = "customer_id") -> DataFrame:
     """(customer_id, n_neighbors, is_core) for one eps and min_samples."""
-    counted = neighbour_counts(z, features, [eps], id_col)
-    return counted.select(
-        F.col("_id").alias(id_col), F.col("_n").alias("n_neighbors"), (F.col("_n") >= min_samples).alias("is_core")
-    )
+    counted = neighbour_counts(settled(_spots(z, features, id_col)), _axes(len(features)), eps)
+    return _customers(z, features, counted, id_col, F.col("neighbours").alias("n_neighbors"), (F.col("neighbours") >= min_samples).alias("is_core"))
 
 
 def grid_summary(labels: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rfmlens.operators import dbscan, kmeans, metrics
+from rfmlens.operators import boxes, dbscan, kmeans, metrics
 from rfmlens.plans import clustering
 
 FEATS = ["a", "b", "c"]
@@ -99,6 +100,31 @@ def test_dbscan_grid_matches_brute_force(spark):
         assert (got == brute_dbscan(X, eps, ms)).all(), (eps, ms)
 
 
+def test_split_boxes_give_what_brute_force_gives(spark, monkeypatch):
+    monkeypatch.setattr(boxes, "LEAF_POINTS", 4)
+    rng = np.random.default_rng(2)
+    X = np.vstack([rng.normal(scale=0.3, size=(150, 3)), rng.normal(loc=1.2, scale=0.2, size=(100, 3)), rng.uniform(-3, 3, size=(30, 3))]).round(1)
+    df = _points(spark, X)
+    gaps = np.sqrt(((X[:, None] - X[None]) ** 2).sum(-1))
+    for eps in (0.5, 1.1):
+        counts = dbscan.core_points(df, FEATS, eps, 6).orderBy("customer_id").collect()
+        assert [r["n_neighbors"] for r in counts] == (gaps <= eps).sum(axis=1).tolist()
+        labels = dbscan.dbscan(df, FEATS, eps, 6).orderBy("customer_id").collect()
+        assert [r["cluster"] for r in labels] == brute_dbscan(X, eps, 6).tolist()
+
+
+def test_a_dense_place_takes_no_distances(spark, monkeypatch):
+    spread = "cast((id * 7919 % 10007) / 10007.0 * 0.1 as double)"
+    dense = spark.range(40_000).selectExpr("id as customer_id", f"{spread} as a", f"{spread} * 0.5 as b", "0.05D as c")
+    far = spark.createDataFrame([(50_000 + i, 9.0, 9.0, 9.0 + i) for i in range(3)], dense.schema)
+    points = dense.unionByName(far)
+    monkeypatch.setattr(boxes, "compared_leaves", lambda pairs, *_: pairs.withColumn("near", F.lit(None).cast("array<bigint>")).withColumn("at_a", F.raise_error(F.lit("points were compared")).cast("array<double>")))
+    counts = dbscan.core_points(points, FEATS, eps=0.7).groupBy("n_neighbors").count().collect()
+    assert sorted(map(tuple, counts)) == [(1, 3), (40_000, 40_000)]
+    labels = dbscan.dbscan(points, FEATS, eps=0.7).groupBy("cluster").count().collect()
+    assert sorted(map(tuple, labels)) == [(-1, 3), (0, 40_000)]
+
+
 def test_points_exactly_eps_apart_are_neighbours(spark):
     X = np.array([[0.0, 0.0, 0.0], [0.5, 0.0, 0.0], [5.0, 5.0, 5.0]])
     counts = dbscan.core_points(_points(spark, X), FEATS, eps=0.5, min_samples=2).orderBy("customer_id").collect()
