@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rfmlens.operators import ranking
+from rfmlens.operators import selection
 from rfmlens.operators.quantiles import percentile_columns
 
 HIST_METRICS = ["recency", "frequency", "monetary"]
@@ -101,11 +101,11 @@ def rfm_quartile_heatmap(rfm_df: DataFrame) -> DataFrame:
         e = edges.get(metric)
         if e is None or len(set(e)) < len(e):
             raise ValueError(f"quartile edges of {metric} coincide ({e}); the bins are not defined")
-    f_bucket = ranking.quantile_bucket(base, "frequency", q=4).select("customer_id", F.col("label").alias("_f"))
+    f_q = selection.buckets_by_rank(base, {"f": "frequency"}, 4)["f"]
     r_q = (F.lit(5) - _quartile_bin(F.col("recency"), edges["recency"])).cast("int")
     m_q = _quartile_bin(F.col("monetary").cast("double"), edges["monetary"]).cast("int")
-    scored = base.join(f_bucket, "customer_id").select(
-        r_q.alias("r_quartile"), F.floor((F.col("_f") + m_q) / 2).cast("int").alias("fm_quartile")
+    scored = base.select(
+        r_q.alias("r_quartile"), F.floor((f_q + m_q) / 2).cast("int").alias("fm_quartile")
     )
     counts = scored.groupBy("r_quartile", "fm_quartile").agg(F.count(F.lit(1)).alias("customers"))
     quarts = F.sequence(F.lit(1), F.lit(4))

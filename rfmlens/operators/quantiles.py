@@ -1,10 +1,8 @@
-"""Exact interpolated percentiles that never buffer a whole column in one task.
+"""Exact interpolated percentiles that never buffer or sort a whole column.
 
-Spark's ``percentile`` keeps every value of a group in one task's memory. Here
-the values are ranked with the distributed ranking, only the (at most two)
-rows bracketing each target position are kept, and the percentile is the
-linear interpolation between them: the value at position (count - 1) * p of
-the sorted values.
+Spark's ``percentile`` keeps every value of a group in one task's memory. Here only the (at most two)
+values around each position are looked up, and the percentile is the linear interpolation between
+them: the value at position (count - 1) * p of the sorted values.
 """
 
 from __future__ import annotations
@@ -12,48 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rfmlens.operators.ranking import exact_ranks
-
-
-def exact_percentiles(long_df: DataFrame, probs: list[float], group_col: str = "metric",
-                      value_col: str = "value", id_col: str = "customer_id") -> DataFrame:
-    """(group, p, value) for every group and probability; nulls in value are ignored.
-
-    ``long_df`` has one row per (group, id); the id breaks ties and makes the
-    sorted order total, which does not change the value at a position.
-    """
-    base = long_df.select(
-        F.col(group_col).alias("_g"),
-        F.col(value_col).cast("double").alias("_v"),
-        F.col(id_col).alias("_id"),
-    ).where(F.col("_v").isNotNull())
-    ranked = exact_ranks(base, "_g", "_v", "_id")
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (
-        ranked.select("_g", "n").distinct()
-        .select("_g", "n", F.explode(prob_arr).alias("p"))
-        .withColumn("_pos", (F.col("n") - 1) * F.col("p"))
-        .withColumn("_lo", F.floor("_pos").cast("bigint") + 1)
-        .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("n")))
-        .withColumn("_frac", F.col("_pos") - (F.col("_lo") - 1))
-    )
-    wanted = targets.select("_g", F.explode(F.array("_lo", "_hi")).alias("rank")).distinct()
-    picked = ranked.join(F.broadcast(wanted), ["_g", "rank"]).select("_g", "rank", "_v")
-    lo = picked.select("_g", F.col("rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select("_g", F.col("rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    return (
-        targets.join(lo, ["_g", "_lo"]).join(hi, ["_g", "_hi"])
-        .select(
-            F.col("_g").alias(group_col),
-            "p",
-            (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("value"),
-        )
-    )
+from rfmlens.operators.selection import keys_at_ranks
 
 
 def percentile_columns(long_df: DataFrame, probs: dict[str, float], group_col: str = "metric",
                        value_col: str = "value", id_col: str = "customer_id") -> DataFrame:
-    """One row per group with a column per named probability."""
-    pct = exact_percentiles(long_df, list(probs.values()), group_col, value_col, id_col)
-    aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in probs.items()]
-    return pct.groupBy(group_col).agg(*aggs)
+    """One row per group with a column per named probability; null values are ignored.
+
+    ``long_df`` has one row per (group, id), and few groups. Without any value there is no row.
+    """
+    keys = long_df.select(F.col(group_col).alias("metric"), F.col(value_col).cast("double").alias("value"), F.col(id_col).alias("id"))
+
+    def around(n: int) -> set[int]:
+        lower = {int((n - 1) * p) + 1 for p in probs.values()}
+        return lower | {min(rank + 1, n) for rank in lower}
+
+    rows = []
+    for group, found in keys_at_ranks(keys, around).items():
+        row = [group]
+        for p in probs.values():
+            position = (found.count - 1) * p
+            rank = int(position) + 1
+            low, high = (found.keys[r][0] for r in (rank, min(rank + 1, found.count)))
+            row.append(low + (high - low) * (position - int(position)))
+        rows.append(tuple(row))
+    columns = ", ".join([f"{group_col} string", *(f"{name} double" for name in probs)])
+    return long_df.sparkSession.createDataFrame(rows, columns)

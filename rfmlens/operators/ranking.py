@@ -41,36 +41,6 @@ def bucket_of_rank(rank: Column, n: Column, q: int) -> Column:
     return F.coalesce(bucket, F.lit(1)).cast("int")
 
 
-def quantile_buckets(
-    df: DataFrame,
-    columns: dict[str, str],
-    q: int = 5,
-    id_col: str = "customer_id",
-) -> DataFrame:
-    """Rank-quantile buckets of several columns at once.
-
-    ``columns`` maps an output name to a column of ``df``; every column is
-    ranked on its own by (value, id). Returns (id, <name>_rank, <name>_n,
-    <name>_bucket, ...) for ids with at least one non-null value; names whose
-    value is null get null rank and bucket.
-    """
-    names = list(columns)
-    stack = ", ".join(f"'{name}', cast(`{col}` as decimal(38,4))" for name, col in columns.items())
-    long_df = df.selectExpr(id_col, f"stack({len(names)}, {stack}) as (_metric, _value)").where(
-        F.col("_value").isNotNull()
-    )
-    ranked = exact_ranks(long_df, "_metric", "_value", id_col)
-    ranked = ranked.withColumn("_bucket", bucket_of_rank(F.col("rank"), F.col("n"), q))
-    aggs = []
-    for name in names:
-        is_it = F.col("_metric") == F.lit(name)
-        aggs += [
-            F.max(F.when(is_it, F.col("rank"))).alias(f"{name}_rank"),
-            F.max(F.when(is_it, F.col("_bucket"))).alias(f"{name}_bucket"),
-        ]
-    return ranked.groupBy(id_col).agg(*aggs)
-
-
 def quantile_bucket(df: DataFrame, column: str = "monetary", q: int = 5, reversed_labels: bool = False,
                     id_col: str = "customer_id") -> DataFrame:
     """One metric cut into q rank buckets: (id, value, rank, label)."""

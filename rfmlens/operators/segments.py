@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rfmlens.operators import cleaning, ranking, rfm
+from rfmlens.operators import cleaning, rfm, selection
 
 # The eleven segment names produced by the scoring rules.
 SEGMENT_NAMES = [
@@ -45,18 +45,15 @@ SEGMENT_TABLE_COLUMNS = [
 def rfm_scores(rfm_df: DataFrame, q: int = 5, id_col: str = "customer_id") -> DataFrame:
     """Scores 1..q by rank quantiles: recency reversed, frequency and monetary ascending.
 
-    All three metrics are ranked in one distributed pass; customers with null
-    recency are left out of the recency ranking and get a null r_score.
+    The keys at the borders are looked up first, so ``rfm_df`` is read a few times; scoring itself is
+    narrow. Customers with null recency are left out of the recency ranking and get a null r_score.
     """
-    buckets = ranking.quantile_buckets(
-        rfm_df, {"r": "recency", "f": "frequency", "m": "monetary"}, q=q, id_col=id_col
-    )
-    scored = rfm_df.join(buckets, id_col, "left")
-    return scored.select(
+    bucket = selection.buckets_by_rank(rfm_df, {"r": "recency", "f": "frequency", "m": "monetary"}, q, id_col)
+    return rfm_df.select(
         *rfm_df.columns,
-        (F.lit(q + 1) - F.col("r_bucket")).cast("int").alias("r_score"),
-        F.col("f_bucket").cast("int").alias("f_score"),
-        F.col("m_bucket").cast("int").alias("m_score"),
+        (F.lit(q + 1) - bucket["r"]).cast("int").alias("r_score"),
+        bucket["f"].alias("f_score"),
+        bucket["m"].alias("m_score"),
     )
 
 
