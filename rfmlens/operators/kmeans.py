@@ -1,8 +1,9 @@
 """K-Means over the standardised features, for several k at once.
 
-One job per round moves the centroids of every k together: tasks return sums per cluster, never
-points. When the means stand still, single customers whose change of cluster would still lower
-the cost are moved, until no such customer is left. The fitted centroids form a small model
+A fit starts from one that has converged on a bounded sample, so few rounds over all customers are
+left. One job per round moves the centroids of every k together: tasks return sums per cluster, never
+points. When the means stand still, single customers whose change of cluster would still lower the
+cost are moved, until no such customer is left. The fitted centroids form a small model
 table that later runs reuse to assign new customers without refitting.
 """
 
@@ -27,7 +28,7 @@ TOLERANCE = 1e-4
 STILL = 1e-6
 # Rounds after which a fit from the fixed start ends, still or not.
 FIXED_START_ROUNDS = 300
-# Customers, by smallest hash, among which the first centroids are chosen.
+# Customers, by smallest hash, on which the centroids first converge.
 START_SAMPLE = 10_000
 
 
@@ -52,34 +53,73 @@ def spread_start(points: np.ndarray, k: int, seed: int) -> np.ndarray:
     return np.array(chosen)
 
 
+def _cluster_rows(x: np.ndarray, k: int, centres: np.ndarray, n: np.ndarray) -> list[tuple]:
+    """Per cluster of some points: sums, cost, the farthest point, and the best change of cluster."""
+    each = np.arange(len(x))
+    gap = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2)
+    own = gap.argmin(axis=1)
+    near = gap[each, own]
+    leave = np.where(n[own] > 1, near * n[own] / np.maximum(n[own] - 1, 1), 0)
+    join = gap * n / (n + 1)
+    join[each, own] = np.inf
+    gain, rows = leave - join.min(axis=1), []
+    for c in np.unique(own).tolist():
+        mine = np.flatnonzero(own == c)
+        far, mover = mine[near[mine].argmax()], mine[gain[mine].argmax()]
+        rows.append((
+            k, c, len(mine), x[mine].sum(axis=0).tolist(), float(near[mine].sum()),
+            {"gap": float(near[far]), "point": x[far].tolist()},
+            {"gain": float(gain[mover]), "point": x[mover].tolist(), "target": int(join[mover].argmin())},
+        ))
+    return rows
+
+
 def _round_sums(centroids: dict[int, np.ndarray], held: dict[int, np.ndarray], features: list[str]):
-    """Per k and cluster of a partition: sums, cost, the farthest point, and the best change of cluster."""
+    """The rows of ``_cluster_rows`` for every k and partition."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x, rows = batch[features].to_numpy(float), []
-            for k, centres in centroids.items():
-                gap = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2)
-                own = gap.argmin(axis=1)
-                near = gap[np.arange(len(x)), own]
-                n = held[k]
-                leave = np.where(n[own] > 1, near * n[own] / np.maximum(n[own] - 1, 1), 0)
-                join = gap * n / (n + 1)
-                join[np.arange(len(x)), own] = np.inf
-                gain = leave - join.min(axis=1)
-                for c in np.unique(own).tolist():
-                    mine = np.flatnonzero(own == c)
-                    far, mover = mine[near[mine].argmax()], mine[gain[mine].argmax()]
-                    rows.append((
-                        k, c, len(mine), x[mine].sum(axis=0).tolist(), float(near[mine].sum()),
-                        {"gap": float(near[far]), "point": x[far].tolist()},
-                        {"gain": float(gain[mover]), "point": x[mover].tolist(), "target": int(join[mover].argmin())},
-                    ))
+            x = batch[features].to_numpy(float)
+            rows = [row for k, centres in centroids.items() for row in _cluster_rows(x, k, centres, held[k])]
             yield pd.DataFrame(rows, columns=["k", "cluster", "n", "total", "cost", "far", "mover"])
 
     return measure
 
 
+def _advanced(before: np.ndarray, held: np.ndarray, rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, float | None]:
+    """Centroids and sizes after a round, and the cost once nothing is left to improve.
+
+    Centroids move to the means of their points; empty ones go to the farthest points. When the means stand
+    still, each cluster gives or takes at most one point, the best changes first, so that all of them pay off.
+    """
+    centres, n = before.copy(), np.zeros(len(before))
+    for _, c, count, total, *_ in rows:
+        n[c], centres[c] = count, np.array(total) / count
+    far = sorted((row[5]["gap"], row[5]["point"]) for row in rows)[::-1]
+    for c, (_, point) in zip(np.flatnonzero(n == 0), far):
+        centres[c] = point
+    if np.abs(centres - before).max() >= STILL or (n != held).any():
+        return centres, n, None
+    moves = sorted(((row[6]["gain"], row[1], row[6]["target"], row[6]["point"]) for row in rows if row[6]["gain"] > TOLERANCE), reverse=True)
+    if not moves:
+        return centres, n, sum(row[4] for row in rows)
+    changed: set[int] = set()
+    for _, a, target, point in moves:
+        if not changed & {a, target}:
+            changed |= {a, target}
+            centres[a] = (centres[a] * n[a] - point) / (n[a] - 1)
+            centres[target] = (centres[target] * n[target] + point) / (n[target] + 1)
+    return centres, n, None
+
+
+def _converged_on(sample: np.ndarray, k: int, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids and cluster sizes of a fit to the sample alone, from which the fit to all points starts."""
+    n, cost = np.ones(len(centres)), None
+    while cost is None:
+        centres, n, cost = _advanced(centres, n, _cluster_rows(sample, k, centres, n))
+    return centres, n
+
+
 _SUMS = """k int, cluster int, n bigint, total array<double>, cost double,
     far struct<gap: double, point: array<double>>, mover struct<gain: double, point: array<double>, target: int>"""
 
@@ -91,35 +131,18 @@ def fit_centroids(z: DataFrame, k_range: list[int], features: list[str], seed: i
     if distinct == 0:
         return {k: (np.zeros((0, len(features))), 0.0) for k in k_range}
     sample = points.orderBy(F.xxhash64(*features), *features).limit(START_SAMPLE).toPandas().to_numpy(float)
-    current = {k: spread_start(sample, min(k, distinct), seed) for k in k_range}
-    held = {k: np.ones(len(c)) for k, c in current.items()}
+    started = {k: _converged_on(sample, k, spread_start(sample, min(k, distinct), seed)) for k in k_range}
+    current, held = ({k: found[i] for k, found in started.items()} for i in (0, 1))
     done: dict[int, tuple[np.ndarray, float]] = {}
-    totals = [F.sum(F.col("total")[i]).alias(f"t{i}") for i in range(len(features))]
+    totals = F.array(*[F.sum(F.col("total")[i]) for i in range(len(features))]).alias("total")
     while len(done) < len(k_range):
         moving = {k: c for k, c in current.items() if k not in done}
         sums = points.mapInPandas(_round_sums(moving, held, features), _SUMS).groupBy("k", "cluster")
-        found = sums.agg(F.sum("n").alias("n"), *totals, F.sum("cost").alias("cost"), F.max("far").alias("far"), F.max("mover").alias("mover"))
-        rows = found.collect()
+        rows = sums.agg(F.sum("n").alias("n"), totals, F.sum("cost").alias("cost"), F.max("far").alias("far"), F.max("mover").alias("mover")).collect()
         for k, before in moving.items():
-            own = sorted((r for r in rows if r["k"] == k), key=lambda r: r["cluster"])
-            centres, n = before.copy(), np.zeros(len(before))
-            for r in own:
-                n[r["cluster"]] = r["n"]
-                centres[r["cluster"]] = np.array([r[f"t{i}"] for i in range(len(features))]) / r["n"]
-            far = sorted((r["far"] for r in own), reverse=True)
-            for c, r in zip(np.flatnonzero(n == 0), far):
-                centres[c] = r["point"]
-            still = np.abs(centres - before).max() < STILL and (n == held[k]).all()
-            if still:
-                best = max((r for r in own), key=lambda r: r["mover"]["gain"])
-                gain, point, target = best["mover"]
-                if gain <= TOLERANCE:
-                    done[k] = centres, sum(r["cost"] for r in own)
-                    continue
-                a, point = best["cluster"], np.array(point)
-                centres[a] = (centres[a] * n[a] - point) / (n[a] - 1)
-                centres[target] = (centres[target] * n[target] + point) / (n[target] + 1)
-            current[k], held[k] = centres, n
+            current[k], held[k], cost = _advanced(before, held[k], [tuple(r) for r in rows if r["k"] == k])
+            if cost is not None:
+                done[k] = current[k], cost
     return done
 
 

@@ -168,6 +168,17 @@ def test_no_customer_can_improve_the_fit(spark):
         assert (leave - join.min(axis=1)).max() <= kmeans.TOLERANCE + 1e-9
 
 
+def test_a_converged_start_saves_rounds(spark, monkeypatch):
+    X = np.random.default_rng(6).normal(size=(3000, 3))
+    rounds = []
+    monkeypatch.setattr(kmeans, "_round_sums", lambda *args, usual=kmeans._round_sums: rounds.append(1) or usual(*args))
+    kmeans.fit_centroids(_points(spark, X), [2, 5, 9], FEATS)
+    with_sample = len(rounds)
+    monkeypatch.setattr(kmeans, "_converged_on", lambda sample, k, centres: (centres, np.ones(len(centres))))
+    kmeans.fit_centroids(_points(spark, X[:1000]), [2, 5, 9], FEATS)
+    assert with_sample * 4 <= len(rounds) - with_sample
+
+
 def test_fewer_points_than_clusters(spark):
     X = np.array([[0.0, 0, 0], [0, 0, 0], [1, 1, 1]])
     labels = kmeans.fit_kmeans(_points(spark, X), 5, FEATS).labels.orderBy("customer_id").collect()
