@@ -113,21 +113,24 @@ def clean_pipeline(raw: DataFrame) -> DataFrame:
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
-    """Rows at the start and after each cleaning step, from one pass over the raw lines.
+    """Rows at the start and after each cleaning step, from one pass over the raw lines."""
+    return funnel_of_counts(raw.agg(*step_counts(raw)))
+
+
+def step_counts(raw: DataFrame) -> list[F.Column]:
+    """What the funnel is made of, for an aggregate or for an observation of lines on their way to somewhere.
 
     Every step acts on single rows, so the survivors of step k are the rows
     passing the first k predicates; one aggregate counts them all at once.
     """
-    typed = parse_dates(raw)
-    s2 = has_customer(typed)
+    s2 = has_customer(raw)
     s4 = s2 & not_cancelled_text()
-    s5 = s4 & positive_values(typed)
-    counts = typed.agg(
-        F.count(F.lit(1)).alias("c0"),
-        F.count_if(s2).alias("c2"),
-        F.count_if(s4).alias("c4"),
-        F.count_if(s5).alias("c5"),
-    )
+    s5 = s4 & positive_values(raw)
+    return [F.count(F.lit(1)).alias("c0"), F.count_if(s2).alias("c2"), F.count_if(s4).alias("c4"), F.count_if(s5).alias("c5")]
+
+
+def funnel_of_counts(counts: DataFrame) -> DataFrame:
+    """The funnel's rows from one row of ``step_counts``."""
     sources = {0: "c0", 1: "c0", 2: "c2", 3: "c2", 4: "c4", 5: "c5", 6: "c5"}
     stack = ", ".join(f"{no}, '{name}', {sources[no]}" for no, name in FUNNEL_STEPS)
     return counts.selectExpr(f"stack({len(FUNNEL_STEPS)}, {stack}) as (step_no, step, n_rows)").select(

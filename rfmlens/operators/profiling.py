@@ -90,9 +90,12 @@ def avg_order_value(clean: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Rows before and after cleaning, what remains, revenue and order value (2 places, half even)."""
-    raw_rows = raw.select(F.count(F.lit(1))).scalar()
+def cleaning_summary(raw: DataFrame | int, clean: DataFrame) -> DataFrame:
+    """Rows before and after cleaning, what remains, revenue and order value (2 places, half even).
+
+    ``raw`` is the raw lines, or their number where it is known.
+    """
+    raw_rows = F.lit(raw).cast("bigint") if isinstance(raw, int) else raw.select(F.count(F.lit(1))).scalar()
     orders = order_values(clean)
     per_order = orders.agg(
         F.sum("order_value").alias("revenue"),

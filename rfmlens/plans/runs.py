@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.functions.columns import time_literal
@@ -34,6 +34,10 @@ from rfmlens.session import settled
 from rfmlens.sources import schemas, stages, tables
 
 
+#: Row groups of the lookup table; a lookup reads one or a few.
+LOOKUP_ROW_GROUP_BYTES = 1 << 20
+
+
 def _fp(spark: SparkSession, data_dir: str, *names: str) -> str:
     return stages.input_fingerprint(spark, *[tables.table_path(data_dir, n) for n in names])
 
@@ -54,13 +58,17 @@ def clean_stage_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def clean_and_save_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read raw lines under the declared schema, clean, save the clean stage, report funnel and summary."""
-    raw = tables.read_raw_lines(spark, data_dir)
-    clean = cleaning.clean_pipeline(raw)
+    """Read raw lines under the declared schema, clean, save the clean stage, report funnel and summary.
+
+    The funnel is counted while the clean stage is written, so the raw lines are read once.
+    """
+    raw, passed = tables.read_raw_lines(spark, data_dir), Observation()
+    clean = cleaning.clean_pipeline(raw.observe(passed, *cleaning.step_counts(raw)))
     path = stages.write_version(clean, clean_stage_root(spark, data_dir))
     stored = spark.read.schema(schemas.CLEAN_LINES).parquet(path)
-    _save(cleaning.cleaning_funnel(raw), spark, data_dir, "cleaning_funnel", "invoice_lines")
-    _save(profiling.cleaning_summary(raw, stored), spark, data_dir, "cleaning_summary", "invoice_lines")
+    counts = spark.createDataFrame([tuple(passed.get.values())], ", ".join(f"{name} bigint" for name in passed.get))
+    _save(cleaning.funnel_of_counts(counts), spark, data_dir, "cleaning_funnel", "invoice_lines")
+    _save(profiling.cleaning_summary(passed.get["c0"], stored), spark, data_dir, "cleaning_summary", "invoice_lines")
     return stored
 
 
@@ -387,11 +395,34 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_rfm_scores(jobs.rfm_table(spark, data_dir))
 
 
+def stored_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer segment table laid out for lookups; built only if the invoice lines have changed.
+
+    Files are ranges of customer numbers, sorted, with small row groups and Bloom filters, so that a scan
+    for a few customers skips nearly all of them.
+    """
+    root = _root(spark, data_dir, "lookup_table", "invoice_lines")
+    if stages.latest_version(spark, root) is None:
+        table = jobs.settled_segment_table(spark, data_dir).repartitionByRange("customer_id").sortWithinPartitions("customer_id")
+        stages.write_version(table, root, **{"parquet.bloom.filter.enabled#customer_id": "true", "parquet.block.size": LOOKUP_ROW_GROUP_BYTES})
+    return stages.read_latest(spark, root, schemas.SEGMENT_TABLE)
+
+
+def look_up_customer(spark: SparkSession, data_dir: str, typed_id: str) -> DataFrame:
+    """One typed customer number looked up; no row for an unknown customer, an error for text that is no number."""
+    request = spark.createDataFrame([(typed_id,)], "typed_id string")
+    parsed = reports.parse_lookup_requests(request).first()
+    if parsed["_number"] is None:
+        raise ValueError(f"not a customer number: {typed_id!r}")
+    found = stored_lookup_table(spark, data_dir).where(F.col("customer_id") == F.lit(parsed["customer_id"]).cast("bigint"))
+    return found.select("customer_id", *reports.LOOKUP_COLUMNS)
+
+
 def customer_lookup_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookups answered; requests that are not numbers are written to a quarantine table with their text."""
     parsed = reports.parse_lookup_requests(tables.read_lookup_requests(spark, data_dir))
     _save(reports.quarantined_requests(parsed), spark, data_dir, "lookup_quarantine", "lookup_requests")
-    return reports.answer_lookups(parsed, jobs.segment_customer_table(spark, data_dir))
+    return reports.answer_lookups(parsed, stored_lookup_table(spark, data_dir))
 
 
 # ---------------------------------------------------------------- campaigns and forecasts

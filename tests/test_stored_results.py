@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rfmlens.operators import reports
 from rfmlens.plans import jobs, runs
 from rfmlens.sources import schemas, stages, tables
 from rfmlens.streaming import ingest
@@ -127,3 +128,31 @@ def test_csv_export_round_trip(spark, growing):
     folder, _ = growing
     assert rows(runs.export_stage_csv(spark, folder)) == rows(jobs.segment_customer_table(spark, folder))
     assert rows(runs.rfm_from_clean_stage(spark, folder)) == rows(jobs.segment_customer_table(spark, folder))
+
+
+def test_lookups_score_customers_only_when_lines_have_changed(spark, growing, monkeypatch):
+    folder, deliver = growing
+    scored = []
+    monkeypatch.setattr(jobs, "settled_segment_table", lambda *args, usual=jobs.settled_segment_table: scored.append(1) or usual(*args))
+    first = rows(runs.customer_lookup_with_quarantine(spark, folder))
+    assert rows(runs.customer_lookup_with_quarantine(spark, folder)) == first and len(scored) == 1
+    customer, segment = jobs.segment_customer_table(spark, folder).select("customer_id", "segment").orderBy("customer_id").first()
+    found = runs.look_up_customer(spark, folder, f" {customer}.0 ")
+    assert found.first()["segment"] == segment and len(scored) == 1
+    assert f"EqualTo(customer_id,{customer})" in found._jdf.queryExecution().executedPlan().toString()
+    assert runs.look_up_customer(spark, folder, "1e30").count() == runs.look_up_customer(spark, folder, "-5").count() == 0
+    with pytest.raises(ValueError, match="customer number"):
+        runs.look_up_customer(spark, folder, "abc")
+    deliver(1)
+    expected = reports.customer_lookup(tables.read_lookup_requests(spark, folder), jobs.segment_customer_table(spark, folder))
+    assert rows(runs.customer_lookup_with_quarantine(spark, folder)) == rows(expected) and len(scored) == 2
+
+
+def test_the_funnel_is_counted_while_the_stage_is_written(spark, growing, monkeypatch):
+    folder, _ = growing
+    expected = rows(jobs.cleaning_funnel(spark, folder)), rows(jobs.cleaning_summary(spark, folder)), rows(jobs.clean_lines(spark, folder))
+    read = []
+    monkeypatch.setattr(tables, "read_raw_lines", lambda *args, usual=tables.read_raw_lines: read.append(1) or usual(*args))
+    clean = rows(runs.clean_and_save_transactions(spark, folder))
+    stored = [rows(spark.read.parquet(latest(spark, folder, job))) for job in ("cleaning_funnel", "cleaning_summary")]
+    assert (*stored, clean) == expected and len(read) == 1
