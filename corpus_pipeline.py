@@ -37,11 +37,12 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every group of near duplicates.
 
-    Of rows that repeat a ``doc_id``, the one with the smallest text stays. Rows without one stay.
+    Of rows that repeat a ``doc_id``, the one with the smallest text stays, a null text only if there is
+    no other. Rows without a ``doc_id`` stay.
     """
     dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
     rows = docs.select(F.struct("*").alias("document"), "doc_id").join(dropped, "doc_id", "left_anti")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("document.text")))
     return rows.withColumn("copy", copy).where("copy = 1 or doc_id is null").select("document.*")
 
 

@@ -163,3 +163,9 @@ def test_small_tables_give_all_neighbours_due(spark):
     table = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")
     found = nearest_vectors(table, table).groupBy("query_id").count().collect()
     assert sorted(map(tuple, found)) == [(i, 20) for i in range(30)]
+
+
+def test_a_null_text_never_displaces_a_document(spark):
+    rows = [(1, None), (1, "a text that is kept"), (2, None), (None, "no number")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:], key=str)
