@@ -9,20 +9,6 @@ from pyspark.sql import functions as F
 
 from rfmlens.operators import cleaning, rfm, selection
 
-# The eleven segment names produced by the scoring rules.
-SEGMENT_NAMES = [
-    "Champions",
-    "Loyal Customers",
-    "Potential Loyalists",
-    "Recent Customers",
-    "Promising",
-    "Need Attention",
-    "About to Sleep",
-    "At Risk",
-    "Can't Lose",
-    "Hibernating",
-    "Lost",
-]
 OTHER_SEGMENT = "Other"
 
 SEGMENT_TABLE_COLUMNS = [

@@ -54,7 +54,6 @@ SEGMENT_TABLE = T.StructType(
     ]
 )
 
-SEGMENT_COLUMNS = [f.name for f in SEGMENT_TABLE.fields]
 
 FEATURE_SNAPSHOTS = T.StructType(
     [

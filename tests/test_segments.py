@@ -14,13 +14,28 @@ GRID = {
     (1, 1): "Lost", (1, 2): "Lost", (1, 3): "At Risk", (1, 4): "Can't Lose",
 }
 
+# The eleven segment names produced by the scoring rules.
+SEGMENT_NAMES = [
+    "Champions",
+    "Loyal Customers",
+    "Potential Loyalists",
+    "Recent Customers",
+    "Promising",
+    "Need Attention",
+    "About to Sleep",
+    "At Risk",
+    "Can't Lose",
+    "Hibernating",
+    "Lost",
+]
+
 
 def test_segment_grid_never_other(spark):
     rows = [(r, f, m) for r in range(1, 6) for f in range(1, 6) for m in range(1, 6)]
     df = spark.createDataFrame(rows, "r int, f int, m int")
     df = df.withColumn("fm", segments.fm_score(F.col("f"), F.col("m")))
     out = df.withColumn("segment", segments.segment_of(F.col("r"), F.col("fm"))).collect()
-    assert all(r["segment"] in segments.SEGMENT_NAMES for r in out)
+    assert all(r["segment"] in SEGMENT_NAMES for r in out)
     by_key = {(r["r"], r["fm"]): r["segment"] for r in out}
     for key, name in GRID.items():
         assert by_key[key] == name
