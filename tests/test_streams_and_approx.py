@@ -34,6 +34,22 @@ def test_customer_state_equals_batch_activity(spark, small_dir):
     assert _sorted(state) == _sorted(expected.select("customer_id", "last_purchase", "frequency", "monetary"))
 
 
+def test_stored_rows_are_replaced_and_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "MERGED_BATCHES", 3)
+    root, expected = str(tmp_path / "state"), {}
+    assert ingest._newest(spark, root, ["key"]) is None
+    for batch in range(8):
+        changed = {key: batch * 10 + key for key in range(batch, batch + 3)}
+        for _ in range(2 if batch == 5 else 1):
+            ingest._update(spark.createDataFrame(list(changed.items()), "key bigint, value bigint"), root, ["key"], batch)
+        expected |= changed
+        merged, since = ingest._current_versions(spark, root)
+        assert len(merged) == (batch >= 2) and len(since) == (batch + 1) % 3
+        found = ingest._newest(spark, root, ["key"])
+        assert {r["key"]: r["value"] for r in found.collect()} == expected
+    assert spark.read.parquet(merged[0]).count() == 8
+
+
 def test_approx_scores_within_one_near_boundaries(spark, small_dir):
     rfm_df = jobs.rfm_table(spark, small_dir)
     exact = segments.rfm_scores(rfm_df).select("customer_id", "r_score", "f_score", "m_score")
