@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.functions.columns import nan_to_null, parse_invoice_time, price_decimal
 from rfmlens.sources import schemas
+from rfmlens.sources.text_records import multiline_records
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,10 +38,15 @@ def read_raw_lines(spark: SparkSession, data_dir: str, name: str = "invoice_line
 def read_raw_lines_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines from CSV text with a header, under the declared raw schema.
 
-    Each invoice line is one line of text, so large files are read in parts. Quoted
-    fields may hold commas and doubled quotes; an empty field is null.
+    Quoted fields may hold commas, doubled quotes and line breaks; an empty field is null.
+    Large files are read in parts.
     """
-    read = spark.read.schema(schemas.RAW_LINES).options(header=True, escape='"', mode="FAILFAST").csv(path)
+    records = multiline_records(spark, path)
+    if records is None:
+        read = spark.read.schema(schemas.RAW_LINES).options(header=True, escape='"', mode="FAILFAST").csv(path)
+    else:
+        row = F.from_csv("record", schemas.RAW_LINES.simpleString()[len("struct<") : -1].replace(":", " "), {"escape": '"', "mode": "FAILFAST"})
+        read = records.select(row.alias("row")).select("row.*")
     return read.select([F.nullif(c, F.lit("")).alias(c) if kind == "string" else c for c, kind in read.dtypes])
 
 
