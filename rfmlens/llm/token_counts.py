@@ -3,7 +3,8 @@
 Documents are tallied in blocks. A block sends every distinct pre-token once, with the
 documents that hold it and how often. Rows of the same pre-token meet in one partition,
 where its pieces are counted once and joined to all those frequencies; sums per document
-return to the block. No ids are materialised.
+return to the block. Where many documents of a block hold a pre-token, as with " the", that
+block's row is counted by itself, so no common word gathers in one task. No ids are materialised.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from rfmlens.llm.common import read_table
 TOKEN_LIMIT = 512
 #: Documents of a block are numbered with 16 bits.
 BLOCK_DOCS = 1 << 15
+#: Documents of a block that make a pre-token common there.
+COMMON_DOCS = 256
 #: Sums held by a counting task before it passes them on.
 HELD_SUMS = 4_000_000
 
@@ -44,7 +47,8 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     frequencies = docs.select("doc_id", "text").mapInArrow(lambda b: _tally(b, vocabulary), FREQUENCIES)
     # Hashes bring equal pre-tokens together and sort faster than strings with common beginnings.
-    by_pretoken = frequencies.repartition(F.coalesce("pretoken", F.col("block").cast("string"))).sortWithinPartitions(F.xxhash64("pretoken"))
+    apart = F.col("pretoken").isNull() | (F.length("docs") >= COMMON_DOCS * np.dtype("<u2").itemsize)
+    by_pretoken = frequencies.repartition("pretoken", F.when(apart, F.col("block"))).sortWithinPartitions(F.xxhash64("pretoken"))
     sums = by_pretoken.mapInArrow(lambda b: _count_pieces(b, vocabulary), FREQUENCIES)
     by_block = sums.repartition("block").sortWithinPartitions("block")
     return by_block.mapInArrow(_add_up, "doc_id bigint, n_bytes bigint, n_tokens bigint")

@@ -65,6 +65,15 @@ def test_counts_equal_the_library(docs):
     assert count_tokens(docs.limit(0), path).count() == 0
 
 
+def test_words_common_to_many_documents_are_counted_in_every_block(spark):
+    path = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = [f"the unconventional the{' unconventional' * (i % 3)} word{i}" for i in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    expected = [(i, len(t), len(library.encode(t, add_special_tokens=False))) for i, t in enumerate(texts)]
+    assert sorted(map(tuple, count_tokens(docs, path).collect())) == expected
+
+
 def test_packed_pieces_restore_the_documents(docs):
     path = tokenizer_file("byte_bpe_50k.json")
     packed = pack_documents(docs.coalesce(1), path, sequence_length=64).toPandas()
