@@ -3,7 +3,8 @@
 The two halves of a vector are quantised separately, so a pair of short codebooks gives
 thousands of cells. A query walks cells from the best summed score of its halves downwards
 with a heap until it has covered a fixed share of all vectors, and every vector in the cells
-it passed is scored exactly.
+it passed is scored exactly. Vectors of a block are held cell by cell, so those of other cells
+cost nothing.
 """
 
 from __future__ import annotations
@@ -115,21 +116,40 @@ def _search(batches: Iterator[pa.RecordBatch], index: MultiIndex, neighbours: in
                 held.append((run["id"].to_numpy(), matrix(run["vector"])))
                 continue
             if data is None:
-                ids, rows = (np.concatenate(x) for x in zip(*held)) if held else (np.zeros(0, np.int64), None)
-                data = ids, rows, index.cells(rows) if held else None
+                data = _by_cell(*(np.concatenate(x) for x in zip(*held)), index) if held else (np.zeros(0, np.int64), None, None)
             if not len(data[0]):
                 continue
             for at in range(0, len(run), QUERY_STEP):
                 yield _best_in_block(run.slice(at, QUERY_STEP), *data, index, neighbours)
 
 
+def _by_cell(ids: np.ndarray, rows: np.ndarray, index: MultiIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    cells = index.cells(rows)
+    order = np.argsort(cells, kind="stable")
+    return ids[order], rows[order], cells[order]
+
+
+def visited_scores(queries: np.ndarray, rows: np.ndarray, cells: np.ndarray, visited: np.ndarray) -> np.ndarray:
+    """Inner products of queries with the rows of the cells that each visits, and -inf elsewhere.
+
+    ``rows`` stand in the order of their ``cells``; ``visited`` tells for every query and cell.
+    """
+    scores = np.full((len(queries), len(rows)), -np.inf)
+    edges = np.flatnonzero(np.diff(cells, prepend=-1, append=-1)).tolist()
+    for a, b in zip(edges[:-1], edges[1:]):
+        asking = np.flatnonzero(visited[:, cells[a]])
+        if len(asking):
+            scores[asking, a:b] = queries[asking] @ rows[a:b].T
+    return scores
+
+
 def _best_in_block(
     queries: pa.RecordBatch, ids: np.ndarray, rows: np.ndarray, cells: np.ndarray, index: MultiIndex, neighbours: int
 ) -> pa.RecordBatch:
     vectors, lowest = matrix(queries["vector"]), queries["lowest"].to_numpy()
     first, second = index.scores(vectors)
     visited = (first[:, :, None] + second[:, None, :]).reshape(len(vectors), -1) >= (lowest - 1e-9 * np.abs(lowest))[:, None]
-    scores = np.where(visited[:, cells], vectors @ rows.T, -np.inf)
+    scores = visited_scores(vectors, rows, cells, visited)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for query, vector, score in zip(queries["id"].to_pylist(), vectors, scores):
         score[ids == query] = -np.inf

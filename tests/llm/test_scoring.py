@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rfmlens.llm.nearest_vectors import nearest_vectors
+from rfmlens.llm.nearest_vectors import nearest_vectors, visited_scores
 from rfmlens.llm.quality import document_quality, fit_quality_model, quality_score
 from rfmlens.llm.secrets import document_secrets, find, find_secrets, redact_secrets
 
@@ -158,6 +158,15 @@ def test_nearest_vectors_recall_and_order(spark):
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_only_vectors_of_visited_cells_are_scored():
+    draw = np.random.default_rng(5)
+    queries, rows, cells = draw.standard_normal((7, 4)), draw.standard_normal((50, 4)), np.sort(draw.integers(0, 9, 50))
+    visited = draw.random((7, 9)) < 0.4
+    scores = visited_scores(queries, rows, cells, visited)
+    assert (np.isfinite(scores) == visited[:, cells]).all() and not visited[:, cells].all()
+    assert np.allclose(scores[visited[:, cells]], (queries @ rows.T)[visited[:, cells]])
+
+
 def test_small_tables_give_all_neighbours_due(spark):
     rows = np.random.default_rng(3).standard_normal((30, 8)).tolist()
     table = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")
