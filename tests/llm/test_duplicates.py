@@ -193,3 +193,19 @@ def test_short_repeated_lines_go_and_blank_lines_stay(spark):
         4: "Four.\nEnd.",
         5: "",
     }
+
+
+def test_only_first_copies_of_lines_stay_in_random_documents(spark):
+    draw = random.Random(11)
+    lines = ["", " ", *(f"line {i}" for i in range(60))]
+    shared = [draw.choices(lines, k=draw.randint(2, 9)) for _ in range(12)]
+    texts = {}
+    for i in range(150):
+        parts = [draw.choice(shared) if draw.random() < 0.5 else draw.choices([*lines, f"own {i}", f"own too {i}"], k=draw.randint(1, 4)) for _ in range(4)]
+        texts[i] = "\n".join(line for part in parts for line in part)
+    seen, expected = set(), {}
+    for i, text in texts.items():
+        expected[i] = [line for line in text.split("\n") if line.strip() and not (line in seen or seen.add(line))]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(5)
+    found = {r["document"]["doc_id"]: r["document"]["text"].split("\n") for r in without_repeated_lines(docs).collect()}
+    assert {i: [line for line in kept if line.strip()] for i, kept in found.items()} == expected

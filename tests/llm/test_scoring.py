@@ -3,6 +3,7 @@
 import base64
 import gzip
 import random
+import re
 import urllib.parse
 
 import numpy as np
@@ -49,6 +50,26 @@ def test_plain_findings_keep_their_rules():
     assert find("") == []
 
 
+def test_plain_findings_in_random_texts_equal_a_direct_search():
+    # The pieces are made up for the test and hold no real credential.
+    pieces = ["password", "Token", "api_key", "APIKEY", "secret", '"', "'", " ", "  ", ":", "=", "abc", "Zx9-/+", "AKIA", "AKIA" + "Q" * 12, "0af" * 5, "f" * 9, "\n", "\u00e9", "\u017fecret="]
+    kinds = {
+        "assign": (r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "access": (r"AKIA[A-Z0-9]+", 0, 20),
+        "hex": (r"[0-9a-f]+", 0, 24),
+    }
+    draw = random.Random(9)
+    for _ in range(4000):
+        text = "".join(draw.choices(pieces, k=draw.randint(1, 14)))
+        expected = {
+            (kind, m.start(), m.end())
+            for kind, (pattern, group, least) in kinds.items()
+            for m in re.finditer(pattern, text)
+            if len(m[group]) >= least
+        }
+        assert {(kind, a, b) for kind, a, b, depth in find(text) if depth == 0} == expected, text
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 @pytest.mark.parametrize("end", ["", "\nRegards, A."])
 def test_secrets_in_wrapped_base64(pack, end):
