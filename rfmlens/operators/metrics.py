@@ -4,11 +4,11 @@ Inputs are (id, feature columns..., label). Centroid statistics are one
 grouped aggregate; they are few (one row per label), so they reach the
 driver as a model and return as literals or a broadcast side of checked size.
 
-The exact silhouette needs every pairwise distance. Points are hashed into
-blocks; every (left block, right block) pair is one pandas group holding at
-most two blocks, where NumPy turns the block's distance matrix into
-per-(point, cluster) distance sums. Nothing but those sums leaves a group,
-and several labellings share one distance pass.
+The exact silhouette counts every pairwise distance. Space is cut into blocks
+of bounded size. Each block tells every other what it needs to know of its
+points: those at the border as they are, the rest as a few weighted places per
+box (``rfmlens.operators.distance_sums``). So a block scores its own points
+alone, for several labellings at once, and only their totals leave it.
 """
 
 from __future__ import annotations
@@ -20,11 +20,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rfmlens.operators import distance_sums
 from rfmlens.session import settled
 
 BLOCK_ROWS = 16_384
 #: Distances held at a time inside a block.
 STEP_ROWS = 128
+#: Places in a block of the silhouette, at most on average.
+SPACE_ROWS = 32_768
+#: Smaller tables are spread over this many blocks, if each gets ``LEAST_ROWS``.
+SPREAD = 64
+LEAST_ROWS = 2_048
+#: Places, by smallest hash, that decide where blocks are cut.
+CUT_SAMPLE = 50_000
 
 
 def _sqdist(features: list[str], prefix: str) -> F.Column:
@@ -139,85 +147,124 @@ def davies_bouldin(df: DataFrame, features: list[str], label_col: str = "label")
 # ------------------------------------------------------------------ silhouette
 
 
-def _block_pairs(points: DataFrame, blocks: int, sampled: F.Column | None = None) -> DataFrame:
-    """Every point once for each block it is compared with, on the left (``_side`` 0) and on the right.
-
-    ``points`` has an ``_id``; only ``sampled`` points stand on the left.
-    """
+def _block_pairs(points: DataFrame, blocks: int) -> DataFrame:
+    """Every point once for each block it is compared with, on the left (``_side`` 0) and on the right, by its ``_id``."""
     placed = points.withColumn("_own", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(blocks)).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = placed if sampled is None else placed.where(sampled)
-    left = left.select("*", F.lit(0).alias("_side"), F.col("_own").alias("_bl"), other.alias("_br"))
+    left = placed.select("*", F.lit(0).alias("_side"), F.col("_own").alias("_bl"), other.alias("_br"))
     right = placed.select("*", F.lit(1).alias("_side"), other.alias("_bl"), F.col("_own").alias("_br"))
     return left.unionByName(right).drop("_own")
 
 
-def _distance_sums(n_features: int, n_labellings: int):
-    """Per left point, labelling and cluster in the right block: the sum of its distances to that cluster."""
+def _cuts(sample: np.ndarray, blocks: int) -> list[tuple[int, int, float]]:
+    """Cuts of space into blocks with about equally many points: (block, axis, value); what lies above is the next block.
 
-    def block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        left, right = pdf[pdf["_side"] == 0], pdf[pdf["_side"] == 1]
-        columns = [f"_f{i}" for i in range(n_features)]
-        xl, xr, ids = left[columns].to_numpy(float), right[columns].to_numpy(float), left["_id"].to_numpy()
-        present = [np.unique(right[f"_l{i}"].to_numpy(np.int64), return_inverse=True) for i in range(n_labellings)]
-        order = [np.argsort(code, kind="stable") for _, code in present]
-        starts = [np.searchsorted(code[o], np.arange(len(names))) for (names, code), o in zip(present, order)]
-        out = [pd.DataFrame({"_id": ids[:0], "_lab": np.zeros(0, np.int32), "_cluster": ids[:0], "_sum": np.zeros(0)})]
-        for at in range(0, len(xl) if len(xr) else 0, STEP_ROWS):
-            part = xl[at : at + STEP_ROWS]
-            distance = np.sqrt(sum(np.subtract.outer(part[:, i], xr[:, i]) ** 2 for i in range(n_features)))
-            for i, (names, _) in enumerate(present):
-                sums = np.add.reduceat(distance[:, order[i]], starts[i], axis=1)
-                out.append(pd.DataFrame({
-                    "_id": np.repeat(ids[at : at + STEP_ROWS], len(names)), "_lab": np.int32(i),
-                    "_cluster": np.tile(names, len(part)), "_sum": sums.ravel(),
-                }))
-        return pd.concat(out)
-
-    return block_sums
+    Each cut parts the block that is fullest by then, across its longest side.
+    """
+    held, cuts = [sample], []
+    while len(held) < blocks:
+        fullest = max(range(len(held)), key=lambda i: len(held[i]))
+        points = held[fullest]
+        sides = np.ptp(points, axis=0) if len(points) else np.zeros(1)
+        if not sides.max() > 0:
+            break
+        axis = int(sides.argmax())
+        values = points[:, axis]
+        cut = float(np.median(values))
+        cut = cut if cut < values.max() else float(values[values < cut].max())
+        held[fullest] = points[values <= cut]
+        held.append(points[values > cut])
+        cuts.append((fullest, axis, cut))
+    return cuts
+
+
+def _block_of(cuts: list[tuple[int, int, float]]):
+    @F.pandas_udf("int")
+    def block(at: pd.DataFrame) -> pd.Series:
+        x, found = at.to_numpy(float), np.zeros(len(at), np.int32)
+        for made, (parted, axis, cut) in enumerate(cuts, start=1):
+            found[(found == parted) & (x[:, axis] > cut)] = made
+        return pd.Series(found)
+
+    return block
+
+
+def _point_scores(sums: np.ndarray, size: np.ndarray, own: np.ndarray, each: np.ndarray) -> np.ndarray:
+    """The silhouette of points from the sums of their distances to every cluster; ``own`` is their cluster."""
+    alone, means = size[own] <= 1, sums / size
+    a = sums[each, own] / np.where(alone, 1, size[own] - 1)
+    means[each, own] = np.inf
+    b = means.min(axis=1)
+    even = alone | ((a == 0) & (b == 0))
+    return np.where(even, 0.0, (b - a) / np.where(even, 1.0, np.maximum(a, b)))
 
 
 def _silhouettes(df: DataFrame, features: list[str], label_cols: list[str], id_col: str, block_rows: int,
                  sampled: F.Column | None = None) -> DataFrame:
-    """(labelling, n_labels, silhouette, scored) from one distance pass; ``sampled`` picks the points that are scored."""
-    labels = [F.xxhash64(F.col(c).cast("string")).alias(f"_l{i}") for i, c in enumerate(label_cols)]
-    points = settled(df.select(
+    """(labelling, n_labels, silhouette, is_estimate) from one pass; ``sampled`` picks the points that are scored."""
+    axes, own = [f"_f{i}" for i in range(len(features))], [f"_l{i}" for i in range(len(label_cols))]
+    points = df.select(
         F.col(id_col).cast("long").alias("_id"),
-        *[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(features)],
-        *labels,
-    ))
-    n = points.count()
-    sums = (
-        _block_pairs(points, max(1, math.ceil(n / block_rows)), sampled)
-        .groupBy("_bl", "_br")
-        .applyInPandas(_distance_sums(len(features), len(label_cols)), "_id bigint, _lab int, _cluster bigint, _sum double")
-        .groupBy("_id", "_lab", "_cluster")
-        .agg(F.sum("_sum").alias("_sum"))
-    )
-    each = F.explode(F.array(*[F.struct(F.lit(i).alias("_lab"), F.col(f"_l{i}").alias("_own")) for i in range(len(label_cols))]))
-    own = (points if sampled is None else points.where(sampled)).select("_id", each.alias("_o")).select("_id", "_o.*")
-    sizes = points.select(each.alias("_o")).groupBy("_o._lab", F.col("_o._own").alias("_cluster")).agg(F.count(F.lit(1)).alias("_size"))
-    is_own = F.col("_cluster") == F.col("_own")
-    per_point = sums.join(sizes, ["_lab", "_cluster"]).join(own, ["_id", "_lab"]).groupBy("_id", "_lab").agg(
-        F.max(F.when(is_own, F.col("_sum"))).alias("_own_sum"),
-        F.max(F.when(is_own, F.col("_size"))).alias("_own_size"),
-        F.min(F.when(~is_own, F.col("_sum") / F.col("_size"))).alias("_b"),
+        *[F.col(f).cast("double").alias(a) for f, a in zip(features, axes)],
+        *[F.xxhash64(F.col(c).cast("string")).alias(o) for c, o in zip(label_cols, own)],
     )
-    a, b = F.col("_own_sum") / (F.col("_own_size") - 1), F.col("_b")
-    s = F.when((F.col("_own_size") <= 1) | ((a == 0) & (b == 0)), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
-    scored = per_point.groupBy("_lab").agg(F.avg(s).alias("silhouette"), F.count("*").alias("scored"))
-    k = F.col("n_labels")
-    return sizes.groupBy("_lab").agg(F.count("*").alias("n_labels")).join(scored, "_lab", "left").select(
+    scored = F.lit(True) if sampled is None else sampled
+    spots = settled(points.groupBy(*axes, *own).agg(F.count("*").alias("_held"), F.count_if(scored).alias("_scored")))
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("_lab"), F.col(o).alias("_label")) for i, o in enumerate(own)]))
+    sizes = spots.select(each.alias("_o"), "_held").groupBy("_o._lab", "_o._label").agg(F.sum("_held").alias("_size")).orderBy("_lab", "_label").toPandas()
+    rows = spots.count()
+    sample = spots.select(*axes).orderBy(F.xxhash64(*axes), *axes).limit(CUT_SAMPLE).toPandas().to_numpy(float)
+    blocks = max(1, math.ceil(rows / min(block_rows, max(LEAST_ROWS, rows // SPREAD))))
+    placed = settled(spots.withColumn("_block", _block_of(_cuts(sample, blocks))(F.struct(*axes))).repartition(2 * blocks, "_block"))
+    ends = placed.groupBy("_block").agg(F.array(*[F.min(a) for a in axes]), F.array(*[F.max(a) for a in axes])).collect()
+    boxes = {block: (np.array(lo), np.array(hi)) for block, lo, hi in ends}
+    labels = [sizes.loc[sizes["_lab"] == i, "_label"].to_numpy() for i in range(len(own))]
+    starts = np.cumsum([0, *map(len, labels)])
+    size = sizes["_size"].to_numpy(float)
+
+    def grouped(pdf: pd.DataFrame) -> np.ndarray:
+        return np.column_stack([start + np.searchsorted(names, pdf[o]) for o, names, start in zip(own, labels, starts)])
+
+    def tree(pdf: pd.DataFrame) -> distance_sums.Box:
+        return distance_sums.grow(pdf[axes].to_numpy(float), grouped(pdf), pdf["_held"].to_numpy(float))
+
+    def sent(pdf: pd.DataFrame) -> pd.DataFrame:
+        here, box = pdf["_block"].iloc[0], tree(pdf)
+        seen = [
+            (block, m.at.ravel(), m.columns, m.weights.ravel())
+            for block, (lo, hi) in boxes.items() if block != here for m in distance_sums.seen_from(box, lo, hi)
+        ]
+        return pd.DataFrame(seen, columns=["_to", "at", "columns", "weights"])
+
+    def scores(pdf: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        asked = pdf[pdf["_scored"] > 0]
+        if asked.empty:
+            return pd.DataFrame({"_lab": [], "_total": [], "_scored": []})
+        sources = [tree(pdf)]
+        for at, columns, weights in zip(others["at"], others["columns"], others["weights"]):
+            sources.append(distance_sums.alone(distance_sums.Masses(at.reshape(-1, len(axes)), columns, weights.reshape(-1, len(columns)))))
+        groups, times, totals = grouped(asked), asked["_scored"].to_numpy(), np.zeros(len(own))
+        for leaf, sums in distance_sums.distance_sums(sources[0] if len(asked) == len(pdf) else tree(asked), sources, len(size)):
+            each = np.arange(len(sums))
+            for i, (start, end) in enumerate(zip(starts, starts[1:])):
+                mine = groups[leaf.rows, i]
+                totals[i] += _point_scores(sums[:, start:end], size[start:end], mine - start, each) @ times[leaf.rows]
+        return pd.DataFrame({"_lab": np.arange(len(own)), "_total": totals, "_scored": times.sum()})
+
+    told = placed.groupBy("_block").applyInPandas(sent, "_to int, at array<double>, columns array<bigint>, weights array<double>")
+    per_block = placed.groupBy("_block").cogroup(told.repartition(2 * blocks, "_to").groupBy("_to")).applyInPandas(scores, "_lab int, _total double, _scored bigint")
+    n, k = int(spots.agg(F.sum("_held")).first()[0] or 0), F.element_at(F.array(*[F.lit(len(names)) for names in labels]), F.col("_lab") + 1).cast("bigint")
+    return per_block.groupBy("_lab").agg(F.sum("_total").alias("_total"), F.sum("_scored").alias("_scored")).select(
         F.element_at(F.array(*map(F.lit, label_cols)), F.col("_lab") + 1).alias("labelling"),
-        "n_labels",
-        F.when((k >= 2) & (k <= n - 1), F.col("silhouette")).cast("double").alias("silhouette"),
-        (F.coalesce("scored", F.lit(0)) < n).alias("is_estimate"),
+        k.alias("n_labels"),
+        F.when((k >= 2) & (k <= n - 1), F.col("_total") / F.col("_scored")).alias("silhouette"),
+        (F.col("_scored") < n).alias("is_estimate"),
     )
 
 
 def silhouettes(df: DataFrame, features: list[str], label_cols: list[str], id_col: str = "customer_id",
-                block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Exact mean silhouette of several labellings of the same points in one distance pass.
+                block_rows: int = SPACE_ROWS) -> DataFrame:
+    """Mean silhouette of several labellings of the same points in one pass, over all pairs, to about nine digits.
 
     Returns (labelling, n_labels, silhouette) with labelling the column name.
     """
@@ -238,5 +285,5 @@ def approx_silhouette(df: DataFrame, features: list[str], label_col: str = "labe
     """
     share = min(1.0, max_points / max(1, df.count()))
     place = F.pmod(F.xxhash64("_id", F.lit(seed)), F.lit(1_000_000))
-    scored = _silhouettes(df, features, [label_col], id_col, BLOCK_ROWS, sampled=place < math.ceil(share * 1_000_000))
+    scored = _silhouettes(df, features, [label_col], id_col, SPACE_ROWS, sampled=place < math.ceil(share * 1_000_000))
     return scored.select("n_labels", "silhouette", "is_estimate")

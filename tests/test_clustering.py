@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rfmlens.operators import boxes, dbscan, kmeans, metrics
+from rfmlens.operators import boxes, dbscan, distance_sums, kmeans, metrics
 from rfmlens.plans import clustering
 
 FEATS = ["a", "b", "c"]
@@ -66,6 +66,39 @@ def test_silhouette_small_blocks_agree(spark, blobs):
     assert many == pytest.approx(brute_silhouette(X, lab), abs=1e-9)
 
 
+def test_silhouette_of_blocks_that_see_each_other_from_afar(spark):
+    X = np.random.default_rng(8).normal(size=(4000, 3)) * [3, 1, 0.2]
+    lab = (X[:, 0] > 0) + 2 * (X[:, 1] > 0.5)
+    found = metrics.silhouettes(_points(spark, X, lab), FEATS, ["label"], block_rows=700).first()["silhouette"]
+    assert found == pytest.approx(brute_silhouette(X, lab), abs=1e-9)
+
+
+def test_silhouette_of_no_points(spark):
+    assert metrics.silhouettes(_points(spark, np.zeros((1, 3)), [0]).where("label > 0"), FEATS, ["label"]).isEmpty()
+
+
+def test_distance_sums_compare_ever_fewer_of_all_pairs(monkeypatch):
+    add, compared = distance_sums._add_sums, []
+
+    def counted(sums, at, masses):
+        compared[-1] += len(at) * len(masses.at)
+        add(sums, at, masses)
+
+    monkeypatch.setattr(distance_sums, "_add_sums", counted)
+    for n in (10_000, 40_000):
+        X = np.random.default_rng(5).normal(size=(n, 3)) * [1, 1, 0]
+        groups, rows = (X[:, :1] > 0).astype(int), []
+        compared.append(0)
+        tree = distance_sums.grow(X, groups, np.ones(n))
+        for leaf, sums in distance_sums.distance_sums(tree, [tree], 2):
+            rows.extend(leaf.rows)
+            gaps = np.sqrt(((X[leaf.rows[0]] - X) ** 2).sum(axis=1))
+            assert sums[0] == pytest.approx([gaps[groups[:, 0] == g].sum() for g in (0, 1)], rel=1e-7)
+        assert sorted(rows) == list(range(n))
+    # Four times the points have sixteen times the pairs.
+    assert compared[1] < 6 * compared[0]
+
+
 def brute_dbscan(X, eps, ms):
     d = np.sqrt(((X[:, None] - X[None]) ** 2).sum(-1))
     nb = d <= eps
