@@ -272,7 +272,7 @@ def silhouettes(df: DataFrame, features: list[str], label_cols: list[str], id_co
 
 
 def silhouette(df: DataFrame, features: list[str], label_col: str = "label", id_col: str = "customer_id") -> DataFrame:
-    """(n_labels, silhouette) of one labelling, exact over all pairs."""
+    """(n_labels, silhouette) of one labelling, over all pairs, to about nine digits."""
     return silhouettes(df, features, [label_col], id_col).select("n_labels", "silhouette")
 
 
