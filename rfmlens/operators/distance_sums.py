@@ -1,8 +1,8 @@
 """Sums of distances from points to groups of points, every pair counted but few visited.
 
 Seen from afar, a box of points acts like a few weighted places in it: the distance to a far point is
-so smooth across the box that interpolation between Chebyshev places gives it to about nine digits
-(``DIGITS``). The weights of those places are sums over the points, one column per group. So a tree of
+so smooth across the box that it can be interpolated between Chebyshev places. That gives the sums of
+one point to seven digits or more, and means over many points to nine or more (``DIGITS``). The weights of those places are sums over the points, one column per group. So a tree of
 boxes answers for most pairs at once, and only points of boxes near each other are compared one by one.
 The work grows with the number of points times its logarithm, not with its square.
 """
