@@ -85,20 +85,18 @@ def calinski_harabasz(df: DataFrame, features: list[str], label_col: str = "labe
     return stats.select(k.alias("n_labels"), score.cast("double").alias("calinski_harabasz"))
 
 
-def inertia_and_ch_by_group(points: DataFrame, labels: DataFrame, features: list[str], group_col: str,
-                            id_col: str = "customer_id") -> DataFrame:
+def inertia_and_ch_by_group(points: DataFrame, labelled: DataFrame, features: list[str], group_col: str) -> DataFrame:
     """(group, n_labels, inertia, calinski_harabasz) for many labellings of the same points at once.
 
-    ``labels`` is long: (group, id, cluster). One grouped aggregate gives all
-    centroids; one join and aggregate gives every within-cluster sum.
+    ``labelled`` is long: (group, cluster, features...), every point once per group. One grouped aggregate
+    gives all centroids; a join with these few rows and an aggregate give every within-cluster sum.
     """
     overall = points.agg(*[F.avg(f).alias(f"_o_{f}") for f in features], F.count(F.lit(1)).alias("_n")).first()
     n = overall["_n"]
-    joined = labels.join(points.select(id_col, *features), id_col)
-    cents = joined.groupBy(group_col, "cluster").agg(
+    cents = labelled.groupBy(group_col, "cluster").agg(
         F.count(F.lit(1)).alias("_size"), *[F.avg(f).alias(f"_c_{f}") for f in features]
     )
-    w = joined.join(cents, [group_col, "cluster"]).groupBy(group_col).agg(
+    w = labelled.join(cents, [group_col, "cluster"]).groupBy(group_col).agg(
         F.sum(_sqdist(features, "_c_")).alias("inertia"))
     b_terms = None
     for f in features:

@@ -1,6 +1,7 @@
 """Metrics, DBSCAN and K-Means against brute-force NumPy versions on small made-up point sets."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,6 +213,21 @@ def test_a_converged_start_saves_rounds(spark, monkeypatch):
     assert with_sample * 4 <= len(rounds) - with_sample
 
 
+def test_few_jobs_fit_many_customers(spark, monkeypatch):
+    X = np.random.default_rng(8).normal(size=(30_000, 3)).round(2)
+    X[1::3] = X[::3]
+    z = spark.createDataFrame(pd.DataFrame(X, columns=FEATS))
+    rounds = []
+    monkeypatch.setattr(kmeans, "_round_sums", lambda *args, usual=kmeans._round_sums: rounds.append(1) or usual(*args))
+    fitted = kmeans.fit_centroids(z, [3, 7, 10], FEATS)
+    assert len(rounds) <= 12
+    for centres, cost in fitted.values():
+        gap = ((X[:, None] - centres[None]) ** 2).sum(-1)
+        own = gap.argmin(axis=1)
+        assert cost == pytest.approx(gap.min(axis=1).sum())
+        assert np.abs(np.array([X[own == c].mean(axis=0) for c in range(len(centres))]) - centres).max() < 1e-5
+
+
 def test_fewer_points_than_clusters(spark):
     X = np.array([[0.0, 0, 0], [0, 0, 0], [1, 1, 1]])
     labels = kmeans.fit_kmeans(_points(spark, X), 5, FEATS).labels.orderBy("customer_id").collect()
