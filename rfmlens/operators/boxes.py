@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from rfmlens.session import settled
 
 LEAF_POINTS = 512
+#: Pairs of leaves that Python holds at a time; a pair takes up to 28 kB for three features.
+HELD_PAIRS = 256
 
 
 @dataclass

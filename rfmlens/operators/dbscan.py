@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmlens.operators import boxes
-from rfmlens.session import settled
+from rfmlens.session import arrow_batches, settled
 
 EPS_GRID = [0.3, 0.5, 0.7, 1.0, 1.5]
 MIN_SAMPLES_GRID = [3, 5, 10, 15]
@@ -93,7 +93,8 @@ def _linked_dense_cells(spots: DataFrame, axes: list[str]) -> DataFrame:
         leaves = F.col("box_a.leaf") & F.col("box_b.leaf")
         compared = boxes.compared_leaves(measured.where(~F.col("within") & leaves), tree, shared, d, F.col("eps"))
         found = measured.where("within").unionByName(compared.where(F.exists("near", lambda n: n > 0)), allowMissingColumns=True)
-        found = settled(found.select("e", "cell_a", "cell_b").distinct())
+        with arrow_batches(spots.sparkSession, boxes.HELD_PAIRS):
+            found = settled(found.select("e", "cell_a", "cell_b").distinct())
         linked = found if linked is None else linked.unionByName(found)
         unsettled = settled(measured.where(~leaves).join(found, ["e", "cell_a", "cell_b"], "left_anti").drop("within"))
         if unsettled.isEmpty():
@@ -271,7 +272,9 @@ def neighbour_counts(spots: DataFrame, axes: list[str], eps: float) -> DataFrame
         leaves = F.col("box_a.leaf") & F.col("box_b.leaf")
         compared = boxes.compared_leaves(pairs.where(~F.col("within") & leaves), tree, shared, d, F.col("eps"))
         each = F.posexplode("near").alias("i", "weight")
-        measured.append(settled(compared.select("at_a", each).select(*[F.col("at_a")[F.col("i") * d + i].alias(x) for i, x in enumerate(axes)], "weight").groupBy(*axes).agg(F.sum("weight").alias("weight"))))
+        by_place = compared.select("at_a", each).select(*[F.col("at_a")[F.col("i") * d + i].alias(x) for i, x in enumerate(axes)], "weight").groupBy(*axes)
+        with arrow_batches(spots.sparkSession, boxes.HELD_PAIRS):
+            measured.append(settled(by_place.agg(F.sum("weight").alias("weight"))))
         unsettled = pairs.where(~F.col("within") & ~leaves).drop("within")
         if unsettled.isEmpty():
             break

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,6 +214,26 @@ def test_a_converged_start_saves_rounds(spark, monkeypatch):
     assert with_sample * 4 <= len(rounds) - with_sample
 
 
+def test_neighbours_are_counted_a_few_boxes_at_a_time(spark, monkeypatch):
+    X, usual = np.random.default_rng(9).normal(size=(300, 3)), boxes.near_weights
+
+    def watched(dimensions):
+        count = usual(dimensions).func
+
+        @F.arrow_udf("array<bigint>")
+        def near(a: pa.Array, b: pa.Array, weights: pa.Array, radius: pa.Array) -> pa.Array:
+            assert len(a) <= 5
+            return count(a, b, weights, radius)
+
+        return near
+
+    monkeypatch.setattr(boxes, "near_weights", watched)
+    monkeypatch.setattr(boxes, "HELD_PAIRS", 5, raising=False)
+    found = dbscan.core_points(_points(spark, X), FEATS).orderBy("customer_id").collect()
+    gap = np.sqrt(((X[:, None] - X[None]) ** 2).sum(-1))
+    assert [r["n_neighbors"] for r in found] == (gap <= 0.7).sum(axis=1).tolist()
+
+
 def test_few_jobs_fit_many_customers(spark, monkeypatch):
     X = np.random.default_rng(8).normal(size=(30_000, 3)).round(2)
     X[1::3] = X[::3]
