@@ -5,9 +5,9 @@ of each other (Gan and Tao, SIGMOD 2015). That leaves little to measure:
 
 1. In a dense cell, one with as many customers as the largest ``min_samples``, everyone is core.
    Only spots of the other cells look for neighbours, and a cell holds few of those.
-2. Two dense cells are linked if any of their points are within eps. Trees of tight boxes
-   (``rfmlens.operators.boxes``) settle most pairs without a distance; a linked pair is not looked
-   at again.
+2. Two dense cells are linked if any of their points are within eps. For most that are, their
+   outermost points show it. Only cells that no chain of links connects yet are compared further, by
+   trees of tight boxes (``rfmlens.operators.boxes``).
 3. Clusters are connected components of the graph of core cells, found by min-label propagation with
    pointer jumping; every grid setting runs in the same iterations.
 4. Components are numbered by their smallest core customer number; a border point joins the
@@ -82,11 +82,53 @@ def _pairs_of_cells(tree: boxes.BoxTree, deltas: list[int], dimensions: int) ->
     return a.join(boxes.boxed(roots, "b", ["cell"]), ["e", "eps", "cell_b"])
 
 
+def _unconnected(pairs: DataFrame, linked: DataFrame) -> DataFrame:
+    """The pairs of cells that no chain of links found so far connects; one link more between others tells nothing new."""
+    stars = _in_stars(linked.select(F.col("e").alias("setting"), F.col("cell_a").alias("src"), F.col("cell_b").alias("dst")))
+    first = settled(stars.groupBy(F.col("setting").alias("e"), "src").agg(F.min("dst").alias("first")))
+    for side in ("a", "b"):
+        pairs = pairs.join(first.select("e", F.col("src").alias(f"cell_{side}"), F.col("first").alias(f"first_{side}")), ["e", f"cell_{side}"], "left")
+    apart = F.coalesce("first_a", "cell_a") != F.coalesce("first_b", "cell_b")
+    return pairs.where(apart).drop("first_a", "first_b")
+
+
+def _linked_by_outermost(spots: DataFrame, axes: list[str]) -> DataFrame:
+    """Pairs of cells near enough to hold neighbours, and whether the outermost points of both (``linked``) already are."""
+    d = len(axes)
+    at = [F.struct(x, *[y for y in axes if y != x]) for x in axes]
+    outermost = [F.array(*[end[x] for x in axes]) for point in at for end in (F.min(point), F.max(point))]
+    box = F.struct(F.array(*[F.min(x) for x in axes]).alias("lo"), F.array(*[F.max(x) for x in axes]).alias("hi"), F.array(*outermost).alias("ends"))
+    cells = settled(spots.groupBy("e", "eps", "cell").agg(box.alias("box")))
+    own = cells.select("e", "eps", F.col("cell").alias("cell_a"), F.col("box").alias("box_a"))
+    own = own.withColumn("cell_b", _neighbouring(F.col("cell_a"), [delta for delta in _around(d) if delta > 0]))
+    pairs = own.join(cells.select("e", F.col("cell").alias("cell_b"), F.col("box").alias("box_b")), ["e", "cell_b"])
+
+    def near(p: Column, q: Column) -> Column:
+        return boxes.distance([p[i] for i in range(d)], [q[i] for i in range(d)]) <= F.col("eps")
+
+    linked = F.exists("box_a.ends", lambda p: F.exists("box_b.ends", lambda q: near(p, q)))
+    return pairs.where(boxes.nearest_gap(d) <= F.col("eps")).select("e", "cell_a", "cell_b", linked.alias("linked"))
+
+
 def _linked_dense_cells(spots: DataFrame, axes: list[str]) -> DataFrame:
-    """(e, cell, other) for pairs of cells, ``other`` the larger, that hold two points within eps."""
+    """(e, cell, other): links between cells that hold two points within eps, enough to connect all that are connected.
+
+    Most neighbours are linked by their outermost points. Trees are grown only for cells that those links leave apart.
+    """
+    known = settled(_linked_by_outermost(spots, axes))
+    linked = known.where("linked").drop("linked")
+    apart = settled(_unconnected(known.where("not linked").drop("linked"), linked))
+    if not apart.isEmpty():
+        asked = apart.select("e", F.explode(F.array("cell_a", "cell_b")).alias("cell")).distinct()
+        linked = _linked_by_trees(spots.join(asked, ["e", "cell"], "left_semi"), axes, apart, linked)
+    return linked.select("e", F.col("cell_a").alias("cell"), F.col("cell_b").alias("other"))
+
+
+def _linked_by_trees(spots: DataFrame, axes: list[str], apart: DataFrame, linked: DataFrame) -> DataFrame:
+    """The links and those found between the cells that are ``apart``, until every such pair is connected or too far."""
     tree = boxes.grow_trees(spots, ["e", "eps", "cell"], axes)
     shared, d = ["e", "eps"], len(axes)
-    pairs, linked = _pairs_of_cells(tree, [delta for delta in _around(d) if delta > 0], d), None
+    pairs = _pairs_of_cells(tree, [delta for delta in _around(d) if delta > 0], d).join(apart, ["e", "cell_a", "cell_b"], "left_semi")
     while True:
         measured = pairs.where(boxes.nearest_gap(d) <= F.col("eps")).withColumn("within", boxes.farthest_gap(d) <= F.col("eps"))
         measured = settled(measured.withColumn("within", F.max("within").over(Window.partitionBy("e", "cell_a", "cell_b"))))
@@ -95,10 +137,10 @@ def _linked_dense_cells(spots: DataFrame, axes: list[str]) -> DataFrame:
         found = measured.where("within").unionByName(compared.where(F.exists("near", lambda n: n > 0)), allowMissingColumns=True)
         with arrow_batches(spots.sparkSession, boxes.HELD_PAIRS):
             found = settled(found.select("e", "cell_a", "cell_b").distinct())
-        linked = found if linked is None else linked.unionByName(found)
-        unsettled = settled(measured.where(~leaves).join(found, ["e", "cell_a", "cell_b"], "left_anti").drop("within"))
+        linked = linked.unionByName(found)
+        unsettled = settled(_unconnected(measured.where(~leaves).drop("within"), linked))
         if unsettled.isEmpty():
-            return linked.select("e", F.col("cell_a").alias("cell"), F.col("cell_b").alias("other"))
+            return linked
         pairs = boxes.split_pairs(unsettled, tree, shared)
 
 
@@ -178,14 +220,22 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], names)
 
 
-def _components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(setting, v, comp): the smallest vertex id of each vertex's connected component.
+def _in_stars(edges: DataFrame) -> DataFrame:
+    """The edges contracted to stars inside tasks, before and after those of a setting meet.
 
-    Tasks first contract the edges they hold to stars, before and after those of a setting meet. That
-    leaves an edge per vertex, or a few where a setting has very many, so labels have a short way to go.
+    That leaves an edge per vertex, or a few where a setting has very many.
     """
     for _ in range(2):
         edges = edges.mapInArrow(_stars, "setting int, src bigint, dst bigint").repartition("setting")
+    return edges
+
+
+def _components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(setting, v, comp): the smallest vertex id of each vertex's connected component.
+
+    Edges are contracted to stars first, so labels have a short way to go.
+    """
+    edges = _in_stars(edges)
     edges = settled(edges.unionByName(edges.select("setting", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = settled(vertices.select("setting", "v", F.col("v").alias("comp")))
     while True:

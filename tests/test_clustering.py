@@ -160,6 +160,16 @@ def test_a_dense_place_takes_no_distances(spark, monkeypatch):
     assert sorted(map(tuple, labels)) == [(-1, 3), (0, 40_000)]
 
 
+def test_neighbouring_dense_cells_are_linked_without_trees(spark, monkeypatch):
+    def grown(*_):
+        raise AssertionError("a chain of links connects all cells already")
+
+    X = np.random.default_rng(8).uniform(0, 2, size=(600, 3))
+    df, expected = _points(spark, X), brute_dbscan(X, 1.0, 3)
+    monkeypatch.setattr(boxes, "grow_trees", grown)
+    assert [r["cluster"] for r in dbscan.dbscan(df, FEATS, 1.0, 3).orderBy("customer_id").collect()] == expected.tolist()
+
+
 def test_points_exactly_eps_apart_are_neighbours(spark):
     X = np.array([[0.0, 0.0, 0.0], [0.5, 0.0, 0.0], [5.0, 5.0, 5.0]])
     counts = dbscan.core_points(_points(spark, X), FEATS, eps=0.5, min_samples=2).orderBy("customer_id").collect()
