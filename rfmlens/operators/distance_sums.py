@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
-#: Points of the smallest boxes.
-LEAF_POINTS = 256
+#: Points of the smallest boxes. Fewer would leave more boxes to see from afar, more would leave more pairs to visit.
+LEAF_POINTS = 512
 #: Two boxes are far apart if their half diagonals add up to at most this share of the way between their centres.
 FAR = 0.6
 #: Accuracy of the interpolation, as a natural logarithm. A cube gets 8 places on each axis.
@@ -24,6 +25,16 @@ DIGITS = 13.0
 HELD = 1 << 15
 
 
+def _merged(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of a table, and which of them each of its columns is.
+
+    Labellings of the same points mostly agree within a box, so its columns are few.
+    """
+    seen: dict[bytes, int] = {}
+    which = np.array([seen.setdefault(column.tobytes(), len(seen)) for column in np.ascontiguousarray(table.T)], int)
+    return table[:, np.unique(which, return_index=True)[1]], which
+
+
 @dataclass
 class Masses:
     """Weighted places: ``weights`` has a row per place and a column for each of the groups ``columns``."""
@@ -32,6 +43,10 @@ class Masses:
     columns: np.ndarray
     weights: np.ndarray
 
+    @cached_property
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        return _merged(self.weights)
+
 
 @dataclass
 class Box:
@@ -104,7 +119,8 @@ def _from_afar(lo: np.ndarray, hi: np.ndarray, masses: Masses) -> tuple[Masses,
     places = _axis_places(lo, hi)
     if np.prod([float(len(p)) for p in places]) >= len(masses.at):
         return masses, None
-    return Masses(_grid(places), masses.columns, _shares(places, masses.at).T @ masses.weights), places
+    different, which = masses.merged
+    return Masses(_grid(places), masses.columns, (_shares(places, masses.at).T @ different)[:, which]), places
 
 
 def _as_masses(at: np.ndarray, groups: np.ndarray, count: np.ndarray) -> Masses:
@@ -137,13 +153,14 @@ def _add_sums(sums: np.ndarray, at: np.ndarray, masses: Masses) -> None:
     right = np.vstack([-2 * b.T, np.ones(len(b)), b_squares])
     # The product cancels digits where points almost meet, so those distances are taken from the differences.
     too_close = (a_squares.max() + b_squares.max()) * 1e-5
+    different, which = masses.merged
     step = max(1, HELD // len(b))
     for start in range(0, len(a), step):
         squares = left[start : start + step] @ right
         if squares.min() <= too_close:
             i, j = np.nonzero(squares <= too_close)
             squares[i, j] = ((at[start + i] - masses.at[j]) ** 2).sum(axis=1)
-        sums[start : start + step, masses.columns] += np.sqrt(squares, out=squares) @ masses.weights
+        sums[start : start + step, masses.columns] += (np.sqrt(squares, out=squares) @ different)[:, which]
 
 
 class FarField:
@@ -152,12 +169,13 @@ class FarField:
     def __init__(self, places: list[np.ndarray], masses: list[Masses], n_groups: int):
         self.places = places
         grid = _grid(places)
-        self.sums = np.zeros((len(grid), n_groups))
+        sums = np.zeros((len(grid), n_groups))
         for m in masses:
-            _add_sums(self.sums, grid, m)
+            _add_sums(sums, grid, m)
+        self.sums, self.which = _merged(sums)
 
     def at(self, points: np.ndarray) -> np.ndarray:
-        return _shares(self.places, points) @ self.sums
+        return (_shares(self.places, points) @ self.sums)[:, self.which]
 
 
 def distance_sums(box: Box, sources: list[Box], n_groups: int, fields: tuple[FarField, ...] = ()) -> Iterator[tuple[Box, np.ndarray]]:

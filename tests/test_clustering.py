@@ -170,6 +170,17 @@ def test_neighbouring_dense_cells_are_linked_without_trees(spark, monkeypatch):
     assert [r["cluster"] for r in dbscan.dbscan(df, FEATS, 1.0, 3).orderBy("customer_id").collect()] == expected.tolist()
 
 
+def test_equal_labellings_are_weighed_once():
+    X, label = np.random.default_rng(9).normal(size=(3000, 3)), np.arange(3000) % 2
+    groups = np.column_stack([label, label + 2, label + 4])
+    box, sums = distance_sums.grow(X, groups, np.ones(3000)), np.zeros((3000, 6))
+    assert box.seen.merged[0].shape[1] == 2
+    for leaf, found in distance_sums.distance_sums(box, [box], 6):
+        sums[leaf.rows] = found
+    gaps = np.sqrt(((X[:, None] - X[None]) ** 2).sum(-1))
+    assert np.allclose(sums, np.tile(np.column_stack([gaps[:, label == c].sum(axis=1) for c in (0, 1)]), 3), rtol=1e-6)
+
+
 def test_points_exactly_eps_apart_are_neighbours(spark):
     X = np.array([[0.0, 0.0, 0.0], [0.5, 0.0, 0.0], [5.0, 5.0, 5.0]])
     counts = dbscan.core_points(_points(spark, X), FEATS, eps=0.5, min_samples=2).orderBy("customer_id").collect()
