@@ -45,22 +45,35 @@ def kmeans_sweep(z: DataFrame, feats: list[str] | None = None, k_range: list[int
     return KMeansSweep(elbow=elbow, best=best, best_k=best_k, fit=fits[best_k])
 
 
+def _alike_settings(labels: DataFrame, kept: list[int]) -> dict[int, int]:
+    """For each of these settings, the first one with the same label for every customer, by a sum of hashes."""
+    mark = F.sum(F.xxhash64("customer_id", "cluster").cast("decimal(38,0)"))
+    marks = labels.where(F.col("setting").isin(kept)).groupBy("setting").agg(mark).collect()
+    first: dict = {}
+    return {setting: first.setdefault(found, setting) for setting, found in sorted(marks)}
+
+
 def density_search(z: DataFrame, feats: list[str] | None = None, eps_list: list[float] | None = None,
                    ms_list: list[int] | None = None) -> DensitySearch:
-    """All grid settings in one pass; the settings with two or more clusters are scored together."""
+    """All grid settings in one pass; the settings with two or more clusters are scored together.
+
+    Settings that give every customer the same label are scored once.
+    """
     feats = feats or features.z_columns()
     labels = settled(dbscan_ops.dbscan_grid_labels(z, feats, eps_list, ms_list))
     summary = settled(dbscan_ops.grid_summary(labels))
     kept = [int(r["grid_pos"]) for r in summary.where(F.col("n_clusters") >= 2).select("grid_pos").collect()]
     spark = z.sparkSession
     if kept:
-        wide = labels.where(F.col("setting").isin(kept)).groupBy("customer_id").pivot("setting", kept) \
+        alike = _alike_settings(labels, kept)
+        scored = sorted(set(alike.values()))
+        wide = labels.where(F.col("setting").isin(scored)).groupBy("customer_id").pivot("setting", scored) \
             .agg(F.first("cluster"))
-        wide = wide.select("customer_id", *[F.col(str(s)).alias(f"s{s}") for s in kept])
+        wide = wide.select("customer_id", *[F.col(str(s)).alias(f"s{s}") for s in scored])
         points = z.join(wide, "customer_id").checkpoint()
-        sil = metrics.silhouettes(points, feats, [f"s{s}" for s in kept]).select(
-            F.substring("labelling", 2, 10).cast("int").alias("grid_pos"), "silhouette"
-        )
+        sil = metrics.silhouettes(points, feats, [f"s{s}" for s in scored]).select(
+            F.substring("labelling", 2, 10).cast("int").alias("scored_pos"), "silhouette"
+        ).join(spark.createDataFrame(list(alike.items()), "grid_pos int, scored_pos int"), "scored_pos")
         grid = settled(summary.join(sil, "grid_pos").select(
             F.col("eps").cast("double"), F.col("min_samples").cast("int"), F.col("grid_pos").cast("int"),
             F.col("n_clusters").cast("bigint"), F.col("n_noise").cast("bigint"), "silhouette",

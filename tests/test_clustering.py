@@ -323,3 +323,20 @@ def test_best_settings_are_chosen(spark, blobs):
     assert sweep.best_k == 3 and search.best.first()["eps"] == 1.0
     compared = {r["method"]: (r["clusters"], r["noise_points"]) for r in clustering.compare_methods(sweep, search).collect()}
     assert compared["K-Means"] == (3, 0) and compared["DBSCAN"][0] == 3
+
+
+def test_equal_density_labellings_are_scored_once(spark, blobs, monkeypatch):
+    X, _ = blobs
+    asked, score = [], metrics.silhouettes
+
+    def noted(points, features, labellings, *rest):
+        asked.extend(labellings)
+        return score(points, features, labellings, *rest)
+
+    monkeypatch.setattr(metrics, "silhouettes", noted)
+    grid = clustering.density_search(_points(spark, X), FEATS, [0.9, 1.0], [3, 4]).grid.toPandas()
+    labels = {(eps, ms): brute_dbscan(X, eps, ms) for eps in (0.9, 1.0) for ms in (3, 4)}
+    kept = {setting: found for setting, found in labels.items() if found.max() >= 1}
+    assert len(asked) == len({found.tobytes() for found in kept.values()}) < len(kept) == len(grid)
+    for row in grid.itertuples():
+        assert row.silhouette == pytest.approx(brute_silhouette(X, kept[row.eps, row.min_samples]))
