@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.operators import metrics
@@ -37,6 +37,10 @@ CELLS = 48
 # Places near borders that a job returns for each k, about, and their largest share of all places.
 BORDER_PLACES = 20_000
 BORDER_SHARE = 0.1
+# Centroids that a job leaves this many times farther away than it could follow are travelling. They go on over
+# the cells first, so many times for each k at most.
+TRAVELLING = 1.25
+JOURNEYS = 8
 
 
 @dataclass
@@ -198,9 +202,9 @@ def _cell_means(places: DataFrame, sample: np.ndarray, features: list[str]) -> n
     return places.groupBy(*[c.alias(f"_cell{i}") for i, c in enumerate(cells)]).agg(*means, weight.alias("_weight")).select(*features, "_weight").toPandas().to_numpy(float)
 
 
-def _converged_on_cells(places: DataFrame, sample: np.ndarray, started: dict[int, tuple], features: list[str]) -> dict[int, tuple]:
+def _converged_on_cells(spark: SparkSession, cells: np.ndarray, started: dict[int, tuple]) -> dict[int, tuple]:
     """The started fits, converged on the cells of all places, a task for each k."""
-    cells, begun = _cell_means(places, sample, features), sorted(started.items())
+    begun = sorted(started.items())
 
     def converge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -209,9 +213,9 @@ def _converged_on_cells(places: DataFrame, sample: np.ndarray, started: dict[int
                 centres, n = _converged_on(cells, k, centres)
                 yield pd.DataFrame({"k": [k], "centres": [centres.ravel()], "n": [n]})
 
-    tasks = places.sparkSession.range(0, len(begun), 1, len(begun))
+    tasks = spark.range(0, len(begun), 1, len(begun))
     found = tasks.mapInPandas(converge, "k int, centres array<double>, n array<double>").collect()
-    return {k: (np.array(centres).reshape(-1, len(features)), np.array(n)) for k, centres, n in found}
+    return {k: (np.array(centres).reshape(len(n), -1), np.array(n)) for k, centres, n in found}
 
 
 def fit_centroids(z: DataFrame, k_range: list[int], features: list[str], seed: int = SEED) -> dict[int, tuple[np.ndarray, float]]:
@@ -223,10 +227,12 @@ def fit_centroids(z: DataFrame, k_range: list[int], features: list[str], seed: i
         return {k: (np.zeros((0, len(features))), 0.0) for k in k_range}
     sample = places.orderBy(F.xxhash64(*features), *features).limit(START_SAMPLE).select(*columns).toPandas().to_numpy(float)
     started = {k: _converged_on(sample, k, spread_start(sample[:, :-1], min(k, distinct), seed)) for k in k_range}
-    if distinct > len(sample):
-        started = _converged_on_cells(places, sample, started, features)
+    cells = _cell_means(places, sample, features) if distinct > len(sample) else None
+    if cells is not None:
+        started = _converged_on_cells(z.sparkSession, cells, started)
     current, held = ({k: found[i] for k, found in started.items()} for i in (0, 1))
     done: dict[int, tuple[np.ndarray, float]] = {}
+    journeys = dict.fromkeys(k_range, JOURNEYS if cells is not None else 0)
     totals = F.array(*[F.sum(F.col("total")[i]) for i in range(len(features))]).alias("total")
     border = F.flatten(F.collect_list("border")).alias("border")
     while len(done) < len(k_range):
@@ -238,6 +244,10 @@ def fit_centroids(z: DataFrame, k_range: list[int], features: list[str], seed: i
             current[k], held[k], cost = _followed(k, before, held[k], [tuple(r) for r in rows if r["k"] == k], reach[k])
             if cost is not None:
                 done[k] = current[k], cost
+        far = {k for k, before in moving.items() if k not in done and journeys[k] and np.sqrt(((current[k] - before) ** 2).sum(axis=1)).max() > TRAVELLING * reach[k]}
+        if far:
+            for k, (centres, n) in _converged_on_cells(z.sparkSession, cells, {k: (current[k], held[k]) for k in far}).items():
+                current[k], held[k], journeys[k] = centres, n, journeys[k] - 1
     return done
 
 

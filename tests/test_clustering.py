@@ -340,3 +340,24 @@ def test_equal_density_labellings_are_scored_once(spark, blobs, monkeypatch):
     assert len(asked) == len({found.tobytes() for found in kept.values()}) < len(kept) == len(grid)
     for row in grid.itertuples():
         assert row.silhouette == pytest.approx(brute_silhouette(X, kept[row.eps, row.min_samples]))
+
+def test_centroids_travel_over_cells(spark, monkeypatch):
+    """Centroids that start far from where they end take few jobs over all places."""
+    draw = np.random.default_rng(5)
+    X = draw.normal(size=(6000, 3))
+    monkeypatch.setattr(kmeans, "START_SAMPLE", 500)
+    monkeypatch.setattr(kmeans, "BORDER_PLACES", 60)
+    converge, follow, jobs = kmeans._converged_on_cells, kmeans._followed, []
+
+    def misled(*given):
+        found = converge(*given)
+        return found if jobs else {k: (centres * 0.2 + 1, n) for k, (centres, n) in found.items()}
+
+    def counted(*given):
+        jobs.append(given[0])
+        return follow(*given)
+
+    monkeypatch.setattr(kmeans, "_converged_on_cells", misled)
+    monkeypatch.setattr(kmeans, "_followed", counted)
+    kmeans.fit_centroids(_points(spark, X), [4], FEATS)
+    assert len(jobs) <= 12
