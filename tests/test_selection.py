@@ -51,3 +51,18 @@ def test_percentiles_interpolate(spark, limits):
     table = spark.createDataFrame([("x", float(v), i) for i, v in enumerate(values)], "metric string, value double, customer_id bigint")
     row = quantiles.percentile_columns(table, {"low": 0.0, "q1": 0.25, "odd": 0.333, "high": 1.0}).first()
     assert list(row)[1:] == pytest.approx(np.quantile(values, [0, 0.25, 0.333, 1]).tolist())
+
+
+def test_keys_are_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(selection, "HELD_KEYS", 60)
+    monkeypatch.setattr(selection, "SAMPLED_KEYS", 100)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    table = spark.range(3000).selectExpr("'a' as metric", "cast(id % 700 as double) as value", "id")
+    selection.keys_at_ranks(table.mapInArrow(counted, table.schema), lambda n: {n // 2})
+    assert seen.value == 3000
