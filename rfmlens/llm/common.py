@@ -10,9 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.session import work_root
+from rfmlens.session import arrow_batches, work_root
 
 SLICE_BYTES = 1 << 20
+#: Rows that are sent to Python at a time; whole texts can be long.
+SENT_ROWS = 1_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +28,8 @@ def stored(df: DataFrame) -> DataFrame:
     repeats the work above, and a table used twice is computed once.
     """
     path = f"{work_root(df.sparkSession)}/llm/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    with arrow_batches(df.sparkSession, SENT_ROWS):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

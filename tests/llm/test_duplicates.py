@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rfmlens.llm.common import connected_components
+from rfmlens.llm.common import SENT_ROWS, connected_components, stored
 from rfmlens.llm.embedding_duplicates import embedding_duplicate_groups
 from rfmlens.llm.near_duplicates import near_duplicate_groups, shared_shingles, similarity_sketches
 from rfmlens.llm.repeated_lines import without_repeated_lines
@@ -84,6 +84,15 @@ def test_shared_shingle_counts():
     assert all(common[a, b] == len(np.intersect1d(sets[a], sets[b])) for a in range(30) for b in range(30) if a != b)
 
 
+def test_few_rows_are_sent_to_python_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["sent"])
+
+    sent = [r["sent"] for r in stored(spark.range(0, 5 * SENT_ROWS, 1, 1).mapInArrow(sizes, "sent bigint")).collect()]
+    assert sum(sent) == 5 * SENT_ROWS and max(sent) == SENT_ROWS
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 199), (199, 200)]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
